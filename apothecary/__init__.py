@@ -13,3 +13,11 @@ incremental variants.
 """
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]
+
+# Python work inside Spark tasks (pandas UDFs, mapInPandas) is shipped by value, so executors
+# need no installed copy of this package.
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

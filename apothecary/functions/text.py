@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, StringType
 
 # Characters with the Unicode White_Space property, as a regex class body usable by both
 # Java regex (Spark) and RE2: tab to CR, space, NEL, NBSP, Ogham space, the en/em space block,
@@ -55,7 +56,7 @@ def normalise_header_text(name: str | None) -> str:
     return _NON_ALNUM.sub("", text.lower())
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _normalise_header_udf(names: pd.Series) -> pd.Series:
     return names.map(normalise_header_text)
 

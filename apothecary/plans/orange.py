@@ -252,3 +252,80 @@ def split_code_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _products(spark, data_dir)
     codes = split_code_list("te_code")
     return p.select("ord", codes.alias("codes"), F.get(codes, 0).alias("primary"))
+
+
+# Reference SQL (DuckDB, over views named like the delivered tables) stating what each
+# builder returns; the tests compare the DataFrame results with these.
+from apothecary.functions import sql as _s  # noqa: E402
+
+_P = ", ".join(f"{_s.clean(c)} AS {c}" for c in PRODUCT_FILE_COLUMNS)
+
+DIM_PRODUCT_SQL = f"""
+SELECT {_s.clean('appl_no')} AS ApplNo, {_s.clean('product_no')} AS ProductNo,
+       {_s.clean('trade_name')} AS TradeName, {_s.clean('ingredient')} AS ActiveIngredient,
+       {_s.clean('strength')} AS Strength, {_s.form('df_route')} AS DosageForm, {_s.route('df_route')} AS Route,
+       {_s.yes_no('rld')} AS ReferenceListedDrugFlag, {_s.yes_no('rs')} AS ReferenceStandardFlag,
+       {_s.clean('type')} AS MarketingStatus, {_s.split_code_list('te_code')}[1] AS TECode,
+       CAST(NULL AS VARCHAR) AS RxCUI_Ingredient, CAST(NULL AS VARCHAR) AS RxCUI_Product,
+       CAST(NULL AS DATE) AS LastUpdateDate
+FROM ob_products
+"""
+
+DIM_APPLICATION_SQL = f"""
+WITH p AS (SELECT ord, {_P} FROM ob_products)
+SELECT appl_no AS ApplNo,
+       arg_min(appl_type, ord) FILTER (WHERE appl_type IS NOT NULL) AS ApplType,
+       arg_min(applicant_full_name, ord) FILTER (WHERE applicant_full_name IS NOT NULL) AS ApplicantName,
+       CASE WHEN bool_or(upper(type) IN ('RX', 'OTC')) THEN 'Active' ELSE 'Discontinued' END AS ApplStatus,
+       min({_s.parse_dates('approval_date')}) AS FirstApprovalDate,
+       CAST(NULL AS DATE) AS LastUpdateDate
+FROM p WHERE appl_no IS NOT NULL GROUP BY appl_no
+"""
+
+DIM_TECODE_SQL = f"""
+SELECT DISTINCT unnest({_s.split_code_list('te_code')}) AS TECode, CAST(NULL AS VARCHAR) AS TEDescription
+FROM ob_products
+"""
+
+DIM_PRODUCT_TE_SQL = f"""
+WITH p AS (SELECT {_P} FROM ob_products)
+SELECT DISTINCT appl_no AS ApplNo, product_no AS ProductNo, unnest({_s.split_code_list('te_code')}) AS TECode
+FROM p WHERE appl_no IS NOT NULL AND product_no IS NOT NULL AND te_code IS NOT NULL
+"""
+
+FACT_EXCLUSIVITY_SQL = f"""
+SELECT DISTINCT {_s.clean('appl_no')} AS ApplNo, {_s.clean('product_no')} AS ProductNo,
+       {_s.clean('exclusivity_code')} AS ExclusivityCode, {_s.parse_dates('exclusivity_date')} AS ExclusivityEndDate,
+       {_s.clean('notes')} AS Notes, {_s.parse_dates('file_date')} AS FileDate
+FROM ob_exclusivity
+"""
+
+FACT_PATENT_SQL = f"""
+SELECT DISTINCT {_s.clean('appl_no')} AS ApplNo, {_s.clean('product_no')} AS ProductNo,
+       {_s.clean('patent_no')} AS PatentNo, {_s.parse_dates('patent_expire_date_text')} AS PatentExpiration,
+       {_s.yes_no('drug_substance_flag')} AS DrugSubstanceFlag, {_s.yes_no('drug_product_flag')} AS DrugProductFlag,
+       {_s.clean('patent_use_code')} AS PatentUseCode, {_s.yes_no('delist_flag')} AS DelistRequested,
+       {_s.yes_no('pediatric_extension')} AS PediatricExtension, {_s.parse_dates('submission_date')} AS FileDate
+FROM ob_patents
+"""
+
+APPLICATION_FROM_LISTING_SQL = f"""
+SELECT DISTINCT {_s.clean('application_number')} AS ApplNo, {_s.clean('application_type')} AS ApplType,
+       {_s.clean('sponsor')} AS ApplicantName, {_s.clean('status')} AS ApplStatus,
+       {_s.parse_dates('original_approval_date')} AS FirstApprovalDate,
+       {_s.parse_dates('update_date')} AS LastUpdateDate
+FROM ob_applications
+"""
+
+DISTINCT_PRODUCT_CELLS_SQL = f"SELECT DISTINCT {_P} FROM ob_products"
+
+PARSE_DATES_SQL = f"SELECT ord, approval_date AS raw, {_s.parse_dates('approval_date')} AS parsed FROM ob_products"
+
+YES_NO_SQL = f"SELECT ord, {_s.yes_no('rld')} AS rld_flag, {_s.yes_no('rs')} AS rs_flag FROM ob_products"
+
+SPLIT_FORM_ROUTE_SQL = f"SELECT ord, {_s.form('df_route')} AS DosageForm, {_s.route('df_route')} AS Route FROM ob_products"
+
+SPLIT_CODE_LIST_SQL = f"""
+SELECT ord, {_s.split_code_list('te_code')} AS codes, {_s.split_code_list('te_code')}[1] AS "primary"
+FROM ob_products
+"""

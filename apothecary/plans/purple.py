@@ -227,3 +227,77 @@ def dedupe_keep_first_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest row order per licence number (null licences form one group)."""
     d = data_rows(_rows(spark, data_dir))
     return d.groupBy("bla_number").agg(F.min("ord").alias("ord"))
+
+
+# Reference SQL (DuckDB, over a view ``pb_rows``) stating what each builder returns.
+from apothecary.functions import sql as _s  # noqa: E402
+
+_TEXT = ("nru", "bla_number", "applicant", "proprietary_name", "proper_name", "strength", "dosage_form",
+         "route", "approval_date", "ref_proprietary_name", "ref_proper_name", "licensure", "marketing_status",
+         "first_licensure_date", "exclusivity_exp_date", "first_interchangeable_excl_date",
+         "ref_product_excl_date", "orphan_excl_date")
+
+CLEAN_ROWS_SQL = "SELECT ord, src_file, " + ", ".join(f"{_s.clean(c)} AS {c}" for c in _TEXT) + " FROM pb_rows"
+
+_DATA = (
+    f"(SELECT * FROM ({CLEAN_ROWS_SQL}) "
+    f"WHERE NOT (coalesce(nru = '{HEADER_NRU}', false) AND coalesce(bla_number = '{HEADER_BLA}', false)))"
+)
+_REF = (
+    "coalesce(CASE WHEN upper(ref_proprietary_name) <> 'N/A' THEN ref_proprietary_name END, "
+    "CASE WHEN upper(ref_proper_name) <> 'N/A' THEN ref_proper_name END)"
+)
+_REF_FLAG = "CASE WHEN ref_proprietary_name IS NULL OR upper(ref_proprietary_name) = 'N/A' THEN 'Y' ELSE 'N' END"
+_IC_FLAG = "CASE WHEN first_interchangeable_excl_date IS NOT NULL THEN 'Y' ELSE 'N' END"
+
+COALESCE_SOURCES_SQL = f"SELECT ord, {_REF} AS ReferenceProductName, coalesce(licensure, marketing_status) AS Status FROM ({CLEAN_ROWS_SQL})"
+
+DIM_PRODUCT_SQL = f"""
+SELECT DISTINCT bla_number AS BLANumber, proper_name AS ProperName, proprietary_name AS ProprietaryName,
+       applicant AS Applicant, dosage_form AS DosageForm, route AS Route, strength AS Strength,
+       ref_proprietary_name AS ReferenceProductName, {_REF_FLAG} AS IsReferenceProductFlag,
+       {_s.parse_dates('approval_date')} AS BLAApprovalDate
+FROM {_DATA}
+"""
+
+DIM_BIOSIMILAR_SQL = f"""
+SELECT DISTINCT bla_number AS BLANumber, proprietary_name AS BiosimilarProprietaryName,
+       proper_name AS BiosimilarProperName, {_REF} AS ReferenceProductName,
+       CAST(NULL AS VARCHAR) AS ReferenceBLANumber, {_IC_FLAG} AS InterchangeabilityFlag,
+       {_s.parse_dates('coalesce(first_licensure_date, approval_date)')} AS LicensureDate
+FROM {_DATA} WHERE {_REF} IS NOT NULL
+"""
+
+FACT_EXCLUSIVITY_SQL = " UNION ".join(
+    f"""SELECT bla_number AS BLANumber,
+       CASE WHEN upper(ref_proprietary_name) = 'N/A' THEN NULL ELSE ref_proprietary_name END AS ReferenceProductName,
+       '{label}' AS ExclusivityType, {_s.parse_dates(column)} AS ExclusivityEndDate, CAST(NULL AS VARCHAR) AS Notes
+    FROM {_DATA} WHERE {column} IS NOT NULL AND upper({column}) <> 'N/A'"""
+    for column, label in EXCLUSIVITY_COLUMNS
+)
+
+_ORIGINAL = (
+    f"CASE WHEN (SELECT count({_s.parse_dates('first_licensure_date')}) FROM {_DATA}) > 0 "
+    f"THEN {_s.parse_dates('first_licensure_date')} ELSE {_s.parse_dates('approval_date')} END"
+)
+
+FALLBACK_EMPTY_COLUMN_SQL = f"SELECT ord, {_ORIGINAL} AS OriginalLicensureDate FROM {_DATA}"
+
+DIM_APPLICATION_SQL = f"""
+SELECT bla_number AS BLANumber,
+       arg_min_null(applicant, ord) AS Applicant,
+       arg_min_null(coalesce(licensure, marketing_status), ord) AS Status,
+       arg_min_null({_ORIGINAL}, ord) AS OriginalLicensureDate,
+       arg_min_null({_s.parse_dates("approval_date")}, ord) AS LastUpdateDate
+FROM {_DATA} GROUP BY bla_number
+"""
+
+DERIVE_PRESENCE_FLAGS_SQL = f"SELECT ord, {_REF_FLAG} AS IsReferenceProductFlag, {_IC_FLAG} AS InterchangeabilityFlag FROM {_DATA}"
+
+FILTER_ANY_POPULATED_SQL = (
+    f"SELECT ord, 'biosimilar' AS kind FROM {_DATA} WHERE {_REF} IS NOT NULL UNION ALL "
+    f"SELECT ord, 'exclusivity' AS kind FROM {_DATA} WHERE "
+    + " OR ".join(f"{c} IS NOT NULL" for c, _ in EXCLUSIVITY_COLUMNS)
+)
+
+DEDUPE_KEEP_FIRST_SQL = f"SELECT bla_number, min(ord) AS ord FROM {_DATA} GROUP BY bla_number"
