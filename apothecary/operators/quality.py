@@ -126,41 +126,54 @@ SAMPLE_SIZE = 3
 
 
 def foreign_keys(tables: Tables) -> DataFrame:
-    """Orphaned distinct child keys for every declared child-to-parent relation."""
+    """Orphaned distinct child keys for every declared child-to-parent relation.
+
+    Three Spark jobs in all, whatever the number of relations: the row census (to skip
+    relations with an empty side), one union of per-relation orphan counts, and one union of
+    per-relation three-smallest samples.
+    """
     spark = _spark(tables)
-    parts = []
-    for fk in FOREIGN_KEYS:
+    counts = {r["table_name"]: r["row_count"] for r in row_census(tables).collect()}
+    usable, stats, samples = [], [], []
+    for i, fk in enumerate(FOREIGN_KEYS):
         child, parent = tables.get(fk.child), tables.get(fk.parent)
         cols = list(fk.columns)
-        usable = (
-            child is not None and parent is not None
-            and all(c in child.columns for c in cols) and all(c in parent.columns for c in cols)
-            and not child.isEmpty() and not parent.isEmpty()
-        )
-        if not usable:
-            parts.append(spark.createDataFrame([(fk.child, fk.parent, None, None, None, None, None)], FK_SCHEMA))
+        if (
+            child is None or parent is None or not counts.get(fk.child) or not counts.get(fk.parent)
+            or not all(c in child.columns for c in cols) or not all(c in parent.columns for c in cols)
+        ):
             continue
+        usable.append(i)
         filled = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
         child_keys = child.select(*cols).where(filled).distinct()
         parent_keys = parent.select(*cols).where(filled).distinct().withColumn("_in_parent", F.lit(True))
         marked = child_keys.join(parent_keys, cols, "left")
-        counts = marked.agg(
-            F.count(F.lit(1)).alias("total"), F.count_if(F.col("_in_parent").isNull()).alias("orphans")
-        ).first()
-        smallest = (
-            marked.where(F.col("_in_parent").isNull())
-            .select(F.concat_ws("|", *cols).alias("s"), *cols)
-            .orderBy(*cols)
-            .limit(SAMPLE_SIZE)
-            .collect()
+        stats.append(marked.agg(
+            F.lit(i).alias("rel"),
+            F.count(F.lit(1)).cast("bigint").alias("total"),
+            F.count_if(F.col("_in_parent").isNull()).cast("bigint").alias("orphans"),
+        ))
+        samples.append(
+            marked.where(F.col("_in_parent").isNull()).orderBy(*cols).limit(SAMPLE_SIZE)
+            .select(F.lit(i).alias("rel"), F.concat_ws("|", *cols).alias("s"), F.array(*cols).alias("k"))
         )
-        total, orphans = int(counts["total"]), int(counts["orphans"])
+    by_rel = {}
+    if stats:
+        by_rel = {r["rel"]: (r["total"], r["orphans"]) for r in reduce(DataFrame.unionByName, stats).collect()}
+    picked: dict[int, list] = {}
+    if samples:
+        for r in reduce(DataFrame.unionByName, samples).collect():
+            picked.setdefault(r["rel"], []).append((tuple(r["k"]), r["s"]))
+    rows = []
+    for i, fk in enumerate(FOREIGN_KEYS):
+        if i not in usable:
+            rows.append((fk.child, fk.parent, None, None, None, None, None))
+            continue
+        total, orphans = by_rel[i]
         pct = math.floor(orphans * 1000.0 / total + 0.5) / 10 if total else None
-        parts.append(spark.createDataFrame(
-            [(fk.child, fk.parent, total, orphans, pct, [r["s"] for r in smallest], "WARN" if orphans else None)],
-            FK_SCHEMA,
-        ))
-    return _union(spark, parts, FK_SCHEMA)
+        sample = [s for _, s in sorted(picked.get(i, []), key=lambda x: x[0])]
+        rows.append((fk.child, fk.parent, total, orphans, pct, sample, "WARN" if orphans else None))
+    return spark.createDataFrame(rows, FK_SCHEMA)
 
 
 _FINDINGS_FIELDS = _parse_datatype_string(FINDINGS_SCHEMA).fields

@@ -322,7 +322,8 @@ class Expansion:
         }
 
 
-def expand(seeds: DataFrame, responses: DataFrame, persist: bool = False) -> Expansion:
+def expand(seeds: DataFrame, responses: DataFrame, persist: bool = True) -> Expansion:
+    """Run the whole expansion lazily; the flattened answers are persisted since every stage reuses them."""
     a = ConceptAnswers.from_responses(responses)
     if persist:
         a.persist()

@@ -98,7 +98,8 @@ def append_deliveries(deliveries: DataFrame, target: str) -> None:
 
 
 def _built(spark: SparkSession, data_dir: str) -> dict:
-    return curated.build_all(spark, data_dir)
+    """Freshly built curated tables, persisted because every check reads them several times."""
+    return {k: (v.persist() if v is not None else None) for k, v in curated.build_all(spark, data_dir).items()}
 
 
 def table_row_census(spark: SparkSession, data_dir: str) -> DataFrame:

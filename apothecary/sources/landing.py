@@ -265,12 +265,19 @@ def _aligned(cells: Column, n: Column) -> Column:
     ).otherwise(F.array().cast("array<string>"))
 
 
-def _split_table(text: Column, split_line, min_header: int) -> Column:
-    """struct(header, records) of a delimited text: long lines skipped, the rest kept in order."""
+def _split_table(text: Column, split_line, min_header: int, ctx: Column | None = None) -> Column:
+    """struct(header, records) of a delimited text: long lines skipped, the rest kept in order.
+
+    ``split_line(line, ctx)`` splits one line; ``ctx`` is a per-file value (such as a sniffed
+    delimiter) handed to it through the elements rather than referenced from the lambda.
+    """
+    ctx = F.lit(None).cast("string") if ctx is None else ctx
     lines = _non_blank(_lines(text))
-    header = F.transform(split_line(F.get(lines, 0)), lambda h: _trim(h))
+    with_ctx = _with_context(lines, ctx)
+    split = F.transform(with_ctx, lambda e: split_line(e["v"], e["c"]))
+    header = F.transform(F.get(split, 0), lambda h: _trim(h))
     n = F.size(header)
-    data = F.transform(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))), split_line)
+    data = F.slice(split, 2, F.greatest(F.size(split) - 1, F.lit(0)))
     kept = F.transform(F.filter(_with_context(data, n), lambda e: F.size(e["v"]) <= e["c"]), lambda e: e["v"])
     ok = (F.size(lines) >= 2) & (n >= min_header)
     return F.when(ok, F.struct(header.alias("header"), kept.alias("records")))
@@ -307,7 +314,7 @@ def scan_encoding_fallback(files: DataFrame) -> DataFrame:
 def tilde_tables(files: DataFrame) -> DataFrame:
     """(path, member, role, rec_no, header, cells) of every found tilde member."""
     t = tilde_members(files).withColumn(
-        "table", _split_table(F.col("text"), lambda l: F.split(l, "~", -1), 3)
+        "table", _split_table(F.col("text"), lambda l, _: F.split(l, "~", -1), 3)
     )
     return _explode_records(t, "table", "path", "member", "role")
 
@@ -500,7 +507,7 @@ def loose_text(files: DataFrame) -> DataFrame:
 def scan_sniffed_delimiter(files: DataFrame) -> DataFrame:
     t = loose_text(files).where(F.col("delimiter").isNotNull())
     pattern = F.concat(F.lit("\\Q"), F.col("delimiter"), F.lit("\\E"))
-    t = t.withColumn("table", _split_table(F.col("text"), lambda l: F.split(l, pattern, -1), 1))
+    t = t.withColumn("table", _split_table(F.col("text"), lambda l, p: F.split(l, p, -1), 1, pattern))
     return _explode_records(t, "table", "path", "delimiter")
 
 
