@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 
 from apothecary.functions.text import WHITE_SPACE, clean
 
-# Accepted spellings, tried in this order; the first that yields a real date wins.
+# Accepted spellings, tried in this order; the first that yields a real date wins. Each comes
+# with the shape a text must have before the (exception-raising) parser is tried at all.
 DATE_FORMATS = (
-    "yyyy-M-d",
-    "M/d/yyyy",
-    "yyyyMMdd",
-    "MMM d, yyyy",
-    "MMMM d, yyyy",
+    ("yyyy-M-d", r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"),
+    ("M/d/yyyy", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"),
+    ("yyyyMMdd", r"^[0-9]{8}$"),
+    ("MMM d, yyyy", r"^[A-Za-z]{3} [0-9]{1,2}, [0-9]{4}$"),
+    ("MMMM d, yyyy", r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}$"),
+)
+TIMESTAMP_FORMAT = ("yyyy-MM-dd HH:mm:ss", r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
+TWO_DIGIT_YEAR_FORMATS = (
+    ("M/d/yy", r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}$"),
+    ("d-MMM-yy", r"^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{2}$"),
 )
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
-TWO_DIGIT_YEAR_FORMATS = ("M/d/yy", "d-MMM-yy")
 
 # Two-digit years from 69 to 99 belong to the 1900s; 00 to 68 to the 2000s.
 PIVOT_YEAR = 2069
@@ -35,10 +39,12 @@ def parse_dates(c) -> Column:
     """Parse one registry date cell into a ``date``; unknown text and impossible days give null.
 
     Uses Spark's strict ``try_to_date`` per spelling, so ``02/30/2020`` is null rather than
-    rolled over, and month names match in any case.
+    rolled over, and month names match in any case. A spelling is only tried on texts of its
+    shape: a failed parse is costly, and most cells fit exactly one spelling.
     """
     s = strip_prior_to(F.col(c) if isinstance(c, str) else c)
-    attempts = [F.try_to_date(s, f) for f in DATE_FORMATS]
-    attempts.append(F.to_date(F.try_to_timestamp(s, F.lit(TIMESTAMP_FORMAT))))
-    attempts += [_pivot(F.try_to_date(s, f)) for f in TWO_DIGIT_YEAR_FORMATS]
+    attempts = [F.when(s.rlike(shape), F.try_to_date(s, f)) for f, shape in DATE_FORMATS]
+    f, shape = TIMESTAMP_FORMAT
+    attempts.append(F.when(s.rlike(shape), F.to_date(F.try_to_timestamp(s, F.lit(f)))))
+    attempts += [F.when(s.rlike(shape), _pivot(F.try_to_date(s, f))) for f, shape in TWO_DIGIT_YEAR_FORMATS]
     return F.coalesce(*attempts)

@@ -16,7 +16,12 @@ from pyspark.sql.types import ArrayType, StringType
 # line and paragraph separators, narrow NBSP, medium math space and ideographic space.
 WHITE_SPACE = r"\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 
-_EDGE_SPACE = f"^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$"
+# The same characters as a plain string, for Spark's character-set trim (no regex per cell).
+WHITE_SPACE_CHARS = "".join(
+    chr(c)
+    for c in (0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+              0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+)
 
 
 def _col(c) -> Column:
@@ -25,7 +30,7 @@ def _col(c) -> Column:
 
 def trim_space(c) -> Column:
     """Remove leading and trailing white space of any kind; keep inner text as is."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def clean(c) -> Column:

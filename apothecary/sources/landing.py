@@ -25,7 +25,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType
 
 from apothecary.contracts import CURATED_TABLES
-from apothecary.functions.text import WHITE_SPACE, normalise_header, normalise_header_text
+from apothecary.functions.text import WHITE_SPACE, normalise_header, normalise_header_text, trim_space
 from apothecary.sources import decoders
 
 RECORDS_SCHEMA = "path string, member string, rec_no bigint, header array<string>, cells array<string>"
@@ -57,7 +57,6 @@ EXPORT_HEADER_CELLS = ("n/r/u", "bla number", "applicant")
 # Delimiters a loose text file may use, in order of preference when counts tie.
 SNIFF_DELIMITERS = ("~", "|", ",", "\t", ";", "^", ":")
 
-_EDGE = f"^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$"
 
 
 def read_landing_zone(spark: SparkSession, path: str) -> DataFrame:
@@ -69,7 +68,7 @@ def read_landing_zone(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _trim(c: Column) -> Column:
-    return F.regexp_replace(c, _EDGE, "")
+    return trim_space(c)
 
 
 def _clean(c: Column) -> Column:
