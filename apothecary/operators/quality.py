@@ -176,13 +176,10 @@ def foreign_keys(tables: Tables) -> DataFrame:
     return spark.createDataFrame(rows, FK_SCHEMA)
 
 
-_FINDINGS_FIELDS = _parse_datatype_string(FINDINGS_SCHEMA).fields
-
-
 def _finding(df: DataFrame, **cols) -> DataFrame:
     """Project a check's rows onto the findings schema; unnamed columns are null."""
     out = []
-    for f in _FINDINGS_FIELDS:
+    for f in _parse_datatype_string(FINDINGS_SCHEMA).fields:
         expr = cols.get(f.name)
         if expr is None:
             expr = F.lit(None)
@@ -192,7 +189,8 @@ def _finding(df: DataFrame, **cols) -> DataFrame:
     return df.select(*out)
 
 
-EMPTY = F.array().cast("array<string>")
+def _empty():
+    return F.array().cast("array<string>")
 
 
 def quality_report(
@@ -208,7 +206,7 @@ def quality_report(
     if file_signatures is not None:
         parts.append(_finding(
             file_signatures, severity="severity", check=F.lit("check_file_signatures"), table_name="path",
-            columns=EMPTY, sample=F.array("signature"), n_bad=F.lit(1),
+            columns=_empty(), sample=F.array("signature"), n_bad=F.lit(1),
         ))
     if duplicate_headers is not None:
         parts.append(_finding(
@@ -218,22 +216,22 @@ def quality_report(
         ))
     parts.append(_finding(
         contract.where(F.col("status") == "error"), severity=F.lit("ERROR"), check=F.lit("check_table_contract"),
-        table_name="table_name", columns=F.coalesce(F.col("missing_columns"), EMPTY), n_total="row_count", sample=EMPTY,
+        table_name="table_name", columns=F.coalesce(F.col("missing_columns"), _empty()), n_total="row_count", sample=_empty(),
     ))
     parts.append(_finding(
         measures.where(F.col("surplus_rows") > 0), severity=F.lit("WARN"), check=F.lit("check_duplicate_keys"),
-        table_name="table_name", columns="key_columns", n_bad="surplus_rows", n_total="rows", sample=EMPTY,
+        table_name="table_name", columns="key_columns", n_bad="surplus_rows", n_total="rows", sample=_empty(),
     ))
     parts.append(_finding(
         measures.where(F.col("null_key_rows") > 0), severity=F.lit("WARN"), check=F.lit("check_null_keys"),
-        table_name="table_name", columns="key_columns", n_bad="null_key_rows", n_total="rows", sample=EMPTY,
+        table_name="table_name", columns="key_columns", n_bad="null_key_rows", n_total="rows", sample=_empty(),
     ))
     fks = foreign_keys(tables)
     key_cols = F.create_map(*[x for fk in FOREIGN_KEYS for x in (F.lit(fk.child + ">" + fk.parent), F.array(*map(F.lit, fk.columns)))])
     parts.append(_finding(
         fks.where(F.col("severity") == "WARN"), severity="severity", check=F.lit("check_foreign_keys"),
         table_name="child", columns=key_cols[F.concat_ws(">", "child", "parent")], n_bad="orphans",
-        n_total="total", pct="pct", sample=F.coalesce(F.col("sample"), EMPTY),
+        n_total="total", pct="pct", sample=F.coalesce(F.col("sample"), _empty()),
     ))
     return _union(spark, parts, FINDINGS_SCHEMA)
 
