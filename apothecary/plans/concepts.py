@@ -328,6 +328,8 @@ def expand(seeds: DataFrame, responses: DataFrame, persist: bool = True) -> Expa
     if persist:
         a.persist()
     resolved = resolve_seeds(seeds, a.name_index)
+    if persist:
+        resolved = resolved.persist()
     expanded = expand_prescribables(resolved, a.edges, a.name_hits)
     es = edge_summary(a.edges)
     ingredients = dim_ingredient(resolved, a.properties, es)

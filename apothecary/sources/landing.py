@@ -186,6 +186,12 @@ def classified_members(files: DataFrame) -> DataFrame:
     return m.withColumn("role", _member_role())
 
 
+def _members_with_extension(files: DataFrame, ext: str) -> DataFrame:
+    """(path, member, content) of every archive member with the given extension (any case)."""
+    m = archive_members(files).where(F.col("opened"))
+    return m.where(_extension(F.col("member")) == ext).select("path", "member", "content")
+
+
 def scan_archive_members(files: DataFrame) -> DataFrame:
     """(path, role, member, found): required members of approved-drug archives, or their tables."""
     m = classified_members(files).select("path", "has_txt", "member_pos", "member", "role")
@@ -402,7 +408,7 @@ def export_csv_tables(files: DataFrame) -> DataFrame:
     bare = a.where((F.col("kind") == "csv") & F.lower("path").contains("purple")).select(
         "path", F.lit(None).cast("string").alias("member"), "content"
     )
-    zipped = classified_members(files).where(F.col("role") == "csv").select("path", "member", "content")
+    zipped = _members_with_extension(files, "csv")
     both = bare.unionByName(zipped).select("path", "member", _csv_udf(_utf8_udf(F.col("content"))).alias("records"))
     return both.select("path", "member", _repair(F.col("records")).alias("t"))
 
@@ -439,7 +445,7 @@ def workbook_tables(files: DataFrame) -> DataFrame:
     """(path, member, sheet, t): every sheet of admitted workbooks, bare or inside archives."""
     a = admitted(files)
     bare = a.where(F.col("kind") == "xlsx").select("path", F.lit(None).cast("string").alias("member"), "content")
-    zipped = classified_members(files).where(F.col("role") == "xlsx").select("path", "member", "content")
+    zipped = _members_with_extension(files, "xlsx")
     sheets = bare.unionByName(zipped).mapInPandas(_open_workbooks, SHEETS_SCHEMA)
     return sheets.select("path", "member", "sheet", _repair(F.col("records")).alias("t"))
 
