@@ -10,6 +10,7 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -316,62 +317,87 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
-# Declared column types by column name, for loading concept tables.
+# Declared database column types of the concept tables, by column name; any other column is
+# NVARCHAR(400).
 DECLARED_TYPES = {
     "IngredientRxCUI": "VARCHAR(20)",
     "ProductRxCUI": "VARCHAR(20)",
     "NDC11": "VARCHAR(11)",
-    "OrphanFlag": "BOOLEAN",
-    "SpecialtyFlag": "BOOLEAN",
-    "RefrigeratedFlag": "BOOLEAN",
-    "IsCurrent": "BOOLEAN",
+    "OrphanFlag": "BIT",
+    "SpecialtyFlag": "BIT",
+    "IsCurrent": "BIT",
+    "RefrigeratedFlag": "BIT",
     "UnitsPerPack": "DECIMAL(18,4)",
-    "RxTTY": "VARCHAR(60)",
-    "GenericName": "VARCHAR(300)",
-    "PreferredName": "VARCHAR(300)",
-    "BrandName": "VARCHAR(300)",
-    "AtcClass": "VARCHAR(120)",
-    "DosageForm": "VARCHAR(120)",
-    "Route": "VARCHAR(120)",
-    "Strength": "VARCHAR(120)",
-    "PackSize": "VARCHAR(60)",
-    "UoM": "VARCHAR(60)",
-    "GTIN": "VARCHAR(60)",
+    "PackSize": "NVARCHAR(120)",
+    "UoM": "NVARCHAR(120)",
+    "GTIN": "NVARCHAR(120)",
+    "RxTTY": "NVARCHAR(120)",
+    "Strength": "NVARCHAR(120)",
+    "Route": "NVARCHAR(120)",
+    "BrandName": "NVARCHAR(300)",
+    "GenericName": "NVARCHAR(300)",
+    "PreferredName": "NVARCHAR(300)",
+    "DosageForm": "NVARCHAR(300)",
+    "AtcClass": "NVARCHAR(60)",
 }
-DEFAULT_DECLARED = "VARCHAR(400)"
+DEFAULT_DECLARED = "NVARCHAR(400)"
+DECLARED_DATABASE = "concepts"
 
 
 def declared_type(column: str) -> str:
     return DECLARED_TYPES.get(column, DEFAULT_DECLARED)
 
 
-def sink_declared_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every concept-table value against its declared type, parents first.
+def spark_type(declared: str) -> str:
+    """The catalog type that enforces a declared type: (N)VARCHAR(n) keeps its bound, BIT is boolean."""
+    if declared == "BIT":
+        return "boolean"
+    if declared.startswith("NVARCHAR"):
+        return declared[1:].lower()
+    return declared.lower()
 
-    Returns one row per (table, column): the declared type, rows that fit and rows rejected
-    (too long for a VARCHAR, or not a 0/1 flag for a BOOLEAN, or not a decimal for DECIMAL).
-    """
-    tables = curated.build_group(spark, data_dir, "rxnorm")
-    parts = []
-    for name in [n for n in load_order() if n in tables]:
+
+def _fits(column: str):
+    t = declared_type(column)
+    v = F.col(f"`{column}`")
+    if "VARCHAR" in t:
+        limit = int(t[t.index("(") + 1:-1])
+        return v.isNull() | (F.length(v.cast("string")) <= limit)
+    if t == "BIT":
+        return v.isNull() | v.cast("string").isin("0", "1")
+    return v.isNull() | v.cast("string").try_cast("decimal(18,4)").isNotNull()
+
+
+def _value_type(column: str) -> str:
+    """Type of the values written into a declared column (bounded text is written as string)."""
+    t = spark_type(declared_type(column))
+    return "string" if t.startswith("varchar") else t
+
+
+def load_declared(tables: dict, database: str = DECLARED_DATABASE) -> list[tuple]:
+    """Load concept tables parents first with declared types; rows with a value that does not fit
+    its declared type are rejected (counted, not loaded)."""
+    out = []
+    for name in [n for n in load_order() if n in tables and tables[n] is not None]:
         df = tables[name]
-        for col in df.columns:
-            t = declared_type(col)
-            v = F.col(f"`{col}`")
-            if t.startswith("VARCHAR"):
-                limit = int(t[t.index("(") + 1:-1])
-                bad = v.isNotNull() & (F.length(v.cast("string")) > limit)
-            elif t == "BOOLEAN":
-                bad = v.isNotNull() & ~v.cast("string").isin("0", "1")
-            else:
-                bad = v.isNotNull() & F.try_to_number(v.cast("string"), F.lit("9999999999999.9999")).isNull()
-            parts.append(
-                df.agg(F.count_if(~bad).alias("fits"), F.count_if(bad).alias("rejected")).select(
-                    F.lit(name).alias("table_name"), F.lit(col).alias("column_name"), F.lit(t).alias("declared_type"),
-                    F.col("fits").cast("bigint"), F.col("rejected").cast("bigint"),
-                )
-            )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        spark = df.sparkSession
+        fits = reduce(lambda a, b: a & b, [_fits(c) for c in df.columns])
+        marked = df.withColumn("_fits", fits).persist()
+        counts = marked.agg(F.count_if("_fits").alias("ok"), F.count_if(~F.col("_fits")).alias("bad")).first()
+        location = _ensure_namespace(spark, database)
+        ddl = ", ".join(f"`{c}` {spark_type(declared_type(c))}" for c in df.columns)
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({ddl}) USING parquet "
+            f"LOCATION '{os.path.join(location, name)}'"
+        )
+        good = marked.where("_fits").select(*[F.col(f"`{c}`").cast(_value_type(c)).alias(c) for c in df.columns])
+        good.write.insertInto(f"`{database}`.`{name}`", overwrite=True)
+        marked.unpersist()
+        out.append((name, int(counts["ok"]), int(counts["bad"])))
     return out
+
+
+def sink_declared_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the concept tables with declared column types; (table_name, rows_loaded, rows_rejected)."""
+    tables = curated.build_group(spark, data_dir, "rxnorm")
+    return spark.createDataFrame(load_declared(tables), "table_name string, rows_loaded bigint, rows_rejected bigint")

@@ -11,8 +11,21 @@ OUTPUT_DIR_CONF = "apothecary.output.dir"
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one delivered table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    """Read one delivered table ``<data_dir>/<name>.parquet``, spread over the cluster's cores."""
+    return spread(spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin an input that arrives in fewer splits than the cluster has cores.
+
+    A small delivery (one file, one row group) would otherwise run every per-row expression in a
+    single task. Large inputs already have many splits and pass through untouched, so no shuffle
+    is added where the data is big.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def _warehouse(spark: SparkSession) -> str:
