@@ -401,3 +401,38 @@ def sink_declared_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the concept tables with declared column types; (table_name, rows_loaded, rows_rejected)."""
     tables = curated.build_group(spark, data_dir, "rxnorm")
     return spark.createDataFrame(load_declared(tables), "table_name string, rows_loaded bigint, rows_rejected bigint")
+
+
+def load_jdbc(
+    df: DataFrame,
+    url: str,
+    table: str,
+    mode: str = "replace",
+    properties: dict | None = None,
+    batch_rows: int = 1000,
+    partitions: int | None = None,
+) -> int:
+    """Load a curated table into a JDBC database after the same cleaning as catalog loads.
+
+    Rows are inserted in batches of ``batch_rows`` by ``partitions`` parallel connections; the
+    created table uses the declared column types (bounded text as VARCHAR). Missing or empty
+    input loads nothing and leaves the target untouched. Returns rows loaded.
+    """
+    if df is None:
+        return 0
+    prepared = prepare_for_load(df)
+    rows = prepared.count()
+    if rows == 0:
+        return 0
+    if partitions:
+        prepared = prepared.repartition(partitions)
+    bounded = [
+        f"{c} {declared_type(c).replace('NVARCHAR', 'VARCHAR')}"
+        for c in prepared.columns
+        if "VARCHAR" in declared_type(c) and c in DECLARED_TYPES
+    ]
+    writer = prepared.write.mode("overwrite" if mode == "replace" else "append").option("batchsize", batch_rows)
+    if bounded and mode == "replace":
+        writer = writer.option("createTableColumnTypes", ", ".join(bounded))
+    writer.jdbc(url, table, properties=properties or {})
+    return rows
