@@ -846,3 +846,27 @@ def union_matching_tables(records: DataFrame) -> DataFrame:
         "path", "member", "rec_no",
         *[F.when(F.col(f"_{c}") > 0, F.get(F.col("cells"), F.col(f"_{c}") - 1)).alias(c) for c, _ in EXPORT_COLUMNS],
     )
+
+
+def adopted_tables(files: DataFrame, force: bool = False) -> dict[str, DataFrame]:
+    """Curated tables delivered ready-made in the landing zone, typed by their contracts.
+
+    Each adopted file's text cells are placed by header name onto the table's columns (missing
+    columns null) and cast with ``try_cast``, so a bad cell becomes null rather than failing.
+    """
+    from apothecary.contracts import TABLES
+
+    if force:
+        return {}
+    found = [r["table_name"] for r in curated_csv_files(files).select("table_name").distinct().collect()]
+    cells = scan_string_csv(files).join(curated_csv_files(files).select("path", "table_name"), "path")
+    out = {}
+    for name in found:
+        t = cells.where(F.col("table_name") == name)
+        cols = []
+        for field in TABLES[name].schema.fields:
+            pos = F.array_position(F.col("header"), F.lit(field.name)).cast("int")
+            text = F.when(pos > 0, F.get(F.col("cells"), pos - 1))
+            cols.append(text.try_cast(field.dataType).alias(field.name))
+        out[name] = t.select(*cols)
+    return out

@@ -150,3 +150,16 @@ def test_string_csv_and_curated_override(spark):
     adopted = [(r.table_name, r.row_count) for r in landing.scan_curated_override(files).collect()]
     assert adopted == [("pb_dim_product", 2)]
     assert landing.scan_curated_override(files, force=True).count() == 0
+
+
+def test_adopted_tables_replace_raw_ingest(spark):
+    from apothecary.plans import curated
+
+    text = "BLANumber,BLAApprovalDate,Extra\n100,2020-01-02,x\n101,not a date,y\n"
+    files = _files(spark, [("c/pb_dim_product.csv", text.encode())])
+    adopted = landing.adopted_tables(files)
+    assert list(adopted) == ["pb_dim_product"]
+    rows = sorted(tuple(r) for r in adopted["pb_dim_product"].select("BLANumber", "BLAApprovalDate", "Applicant").collect())
+    assert rows == [("100", dt.date(2020, 1, 2), None), ("101", None, None)]
+    assert list(curated.build_group(spark, "/nonexistent", "pb", adopted)) == ["pb_dim_product"]
+    assert landing.adopted_tables(files, force=True) == {}
