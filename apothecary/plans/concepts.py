@@ -48,13 +48,17 @@ class ConceptAnswers:
     ndc_lists: DataFrame
 
     @classmethod
-    def from_responses(cls, responses: DataFrame) -> "ConceptAnswers":
+    def from_responses(cls, responses: DataFrame, persist: bool = False) -> "ConceptAnswers":
+        """Flatten every endpoint from one pass that keeps each request's latest answer."""
+        latest = answers.counted_answers(responses, *answers.ENDPOINTS)
+        if persist:
+            latest = latest.persist()
         return cls(
-            name_index=answers.name_index(responses),
-            properties=answers.properties(responses),
-            edges=answers.edges(responses),
-            name_hits=answers.name_hits(responses),
-            ndc_lists=answers.ndc_lists(responses),
+            name_index=answers.name_index(latest, counted=True),
+            properties=answers.properties(latest, counted=True),
+            edges=answers.edges(latest, counted=True),
+            name_hits=answers.name_hits(latest, counted=True),
+            ndc_lists=answers.ndc_lists(latest, counted=True),
         )
 
     def persist(self) -> "ConceptAnswers":
@@ -324,7 +328,7 @@ class Expansion:
 
 def expand(seeds: DataFrame, responses: DataFrame, persist: bool = True) -> Expansion:
     """Run the whole expansion lazily; the flattened answers are persisted since every stage reuses them."""
-    a = ConceptAnswers.from_responses(responses)
+    a = ConceptAnswers.from_responses(responses, persist)
     if persist:
         a.persist()
     resolved = resolve_seeds(seeds, a.name_index)

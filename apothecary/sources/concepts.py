@@ -40,14 +40,18 @@ def counted_answers(responses: DataFrame, *endpoints: str) -> DataFrame:
     return latest
 
 
-def _parsed(responses: DataFrame, endpoint: str, schema: str) -> DataFrame:
-    answers = counted_answers(responses, endpoint)
+ENDPOINTS = ("rxcui", "properties", "allrelated", "drugs", "ndcs", "allndcs")
+
+
+def _parsed(responses: DataFrame, endpoint: str, schema: str, counted: bool = False) -> DataFrame:
+    """Parsed bodies of one endpoint; ``counted`` means ``responses`` already holds latest answers."""
+    answers = responses.where(F.col("endpoint") == endpoint) if counted else counted_answers(responses, endpoint)
     return answers.select("request_key", F.from_json("body", schema, {"mode": "PERMISSIVE"}).alias("j"))
 
 
-def name_index(responses: DataFrame) -> DataFrame:
+def name_index(responses: DataFrame, counted: bool = False) -> DataFrame:
     """(name, rank, rxcui) from name-to-id answers; empty ids are kept as null."""
-    j = _parsed(responses, "rxcui", NAME_INDEX_SCHEMA)
+    j = _parsed(responses, "rxcui", NAME_INDEX_SCHEMA, counted)
     return j.select(
         F.col("request_key").alias("name"),
         F.posexplode("j.idGroup.rxnormId").alias("p", "id"),
@@ -58,9 +62,9 @@ def name_index(responses: DataFrame) -> DataFrame:
     )
 
 
-def properties(responses: DataFrame) -> DataFrame:
+def properties(responses: DataFrame, counted: bool = False) -> DataFrame:
     """(rxcui, name, tty, rxstring), one row per answer holding a properties object."""
-    j = _parsed(responses, "properties", PROPERTIES_SCHEMA).where(F.col("j.properties").isNotNull())
+    j = _parsed(responses, "properties", PROPERTIES_SCHEMA, counted).where(F.col("j.properties").isNotNull())
     return j.select(
         F.col("request_key").alias("rxcui"),
         F.col("j.properties.name").alias("name"),
@@ -69,9 +73,9 @@ def properties(responses: DataFrame) -> DataFrame:
     )
 
 
-def edges(responses: DataFrame) -> DataFrame:
+def edges(responses: DataFrame, counted: bool = False) -> DataFrame:
     """(src, group_pos, item_pos, rxcui, name, tty): related concepts in answer order."""
-    j = _parsed(responses, "allrelated", RELATED_SCHEMA)
+    j = _parsed(responses, "allrelated", RELATED_SCHEMA, counted)
     groups = j.select(
         F.col("request_key").alias("src"),
         F.posexplode("j.allRelatedGroup.conceptGroup").alias("g", "grp"),
@@ -87,9 +91,9 @@ def edges(responses: DataFrame) -> DataFrame:
     )
 
 
-def name_hits(responses: DataFrame) -> DataFrame:
+def name_hits(responses: DataFrame, counted: bool = False) -> DataFrame:
     """(name, group_pos, item_pos, tty, rxcui): drug-search hits with their group's term type."""
-    j = _parsed(responses, "drugs", DRUGS_SCHEMA)
+    j = _parsed(responses, "drugs", DRUGS_SCHEMA, counted)
     groups = j.select(
         F.col("request_key").alias("name"),
         F.posexplode("j.drugGroup.conceptGroup").alias("g", "grp"),
@@ -106,10 +110,13 @@ def name_hits(responses: DataFrame) -> DataFrame:
     )
 
 
-def ndc_lists(responses: DataFrame) -> DataFrame:
+def ndc_lists(responses: DataFrame, counted: bool = False) -> DataFrame:
     """(rxcui, list, pos, ndc): current and all-time package codes as written."""
     endpoints = [e for e, _ in NDC_ENDPOINTS]
-    answers = counted_answers(responses, *endpoints)
+    if counted:
+        answers = responses.where(F.col("endpoint").isin(*endpoints))
+    else:
+        answers = counted_answers(responses, *endpoints)
     list_name = F.col("endpoint")
     for endpoint, label in NDC_ENDPOINTS:
         list_name = F.when(F.col("endpoint") == endpoint, F.lit(label)).otherwise(list_name)
