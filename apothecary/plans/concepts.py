@@ -235,7 +235,10 @@ def dim_product_with_order(owned: DataFrame, props: DataFrame, summary: DataFram
         summary, owned["ProductRxCUI"] == summary["src"], "left"
     )
     branded = F.col("p_tty") == "SBD"
-    has = lambda c: F.coalesce(F.col(c), F.lit(False))
+
+    def has(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(False))
+
     brand = F.when(branded, F.when(has("has_brand"), clean("first_brand")).otherwise(F.col("p_name")))
     generic = F.when(branded, F.col("ingredient_names")).otherwise(F.col("p_name"))
     form = F.when(has("has_form"), clean("first_form"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apothecary.contracts import conform
+from apothecary.functions import sql as _s
 from apothecary.functions import (
     clean_all,
     parse_dates,
@@ -256,7 +257,6 @@ def split_code_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB, over views named like the delivered tables) stating what each
 # builder returns; the tests compare the DataFrame results with these.
-from apothecary.functions import sql as _s  # noqa: E402
 
 _P = ", ".join(f"{_s.clean(c)} AS {c}" for c in PRODUCT_FILE_COLUMNS)
 

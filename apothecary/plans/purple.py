@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apothecary.contracts import conform
+from apothecary.functions import sql as _s
 from apothecary.functions import clean_all, parse_dates
 from apothecary.session import read_input
 
@@ -230,7 +231,6 @@ def dedupe_keep_first_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB, over a view ``pb_rows``) stating what each builder returns.
-from apothecary.functions import sql as _s  # noqa: E402
 
 _TEXT = ("nru", "bla_number", "applicant", "proprietary_name", "proper_name", "strength", "dosage_form",
          "route", "approval_date", "ref_proprietary_name", "ref_proper_name", "licensure", "marketing_status",

@@ -130,10 +130,9 @@ def pb_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the product serving table.
-from apothecary.plans.orange import DIM_APPLICATION_SQL, DIM_PRODUCT_SQL  # noqa: E402
 
 OB_PRODUCTS_SQL = f"""
-WITH p AS ({DIM_PRODUCT_SQL}), a AS ({DIM_APPLICATION_SQL})
+WITH p AS ({orange.DIM_PRODUCT_SQL}), a AS ({orange.DIM_APPLICATION_SQL})
 SELECT {", ".join("p." + c for c in PRODUCT_COLUMNS)},
        a.ApplicantName, a.ApplType, a.ApplStatus, a.FirstApprovalDate
 FROM p LEFT JOIN a ON p.ApplNo = a.ApplNo
