@@ -29,7 +29,7 @@ PATTERN = (
 #: of its results recur.
 CHUNKS = f"[{SPACE}]+(?![^{SPACE}])| ?[^{SPACE}]+|[{SPACE}]+"
 #: Entries that each of a task's caches may hold before it starts anew; longer strings are not cached.
-CACHE_ENTRIES, CACHE_LENGTH = 400_000, 64
+CACHE_ENTRIES, CACHE_LENGTH = 250_000, 64
 
 
 def read_ranks(path: str) -> list[bytes]:
