@@ -39,7 +39,7 @@ def principal_axes(vectors: DataFrame) -> np.ndarray:
             yield pd.DataFrame({"at": np.arange(total.size), "value": total.ravel()})
 
     sums = vectors.select("vector").mapInPandas(moments, "at long, value double").groupBy("at").agg(
-        F.sum("value").alias("value")).toPandas().sort_values("at")  # as many rows as squared dimensions
+        F.sum("value").alias("value")).toArrow().to_pandas().sort_values("at")  # as many rows as squared dimensions
     size = int(round(len(sums) ** 0.5))
     return np.linalg.eigh(sums["value"].to_numpy().reshape(size, size))[1][:, ::-1]
 

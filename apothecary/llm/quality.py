@@ -128,7 +128,7 @@ def learn_quality(documents: DataFrame, labels: DataFrame) -> np.ndarray:
         return texts.map(lambda text: text_features(text).tobytes())
 
     rows = sampled_texts(documents, materialise(chosen.distinct(), "quality-sample")).select("doc_id", "label", features("text").alias("x"))
-    sample = rows.toPandas().sort_values(["doc_id", "label"])  # bounded by POSITIVES and UNLABELLED
+    sample = rows.toArrow().to_pandas().sort_values(["doc_id", "label"])  # bounded by POSITIVES and UNLABELLED
     by_label = [np.array([np.frombuffer(x, np.float32) for x in sample["x"][sample["label"] == label]]) for label in (1, 0)]
     return train(*by_label) if all(map(len, by_label)) else np.zeros(WIDTH + 1)
 

@@ -222,7 +222,7 @@ def learn_tree(texts: DataFrame) -> SuffixTree:
     context = F.shiftright("gram", 8).alias("context")
     totals = levels.groupBy("depth", context).agg(F.sum("count").alias("total")).where(F.col("total") >= max(1, MIN_SHARE * positions))
     frequent = levels.withColumn("context", context).join(totals, ["depth", "context"]).select("depth", "gram", "count", "total")
-    return SuffixTree(frequent.toPandas())
+    return SuffixTree(frequent.toArrow().to_pandas())
 
 
 def score_texts(documents: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -237,7 +237,7 @@ def score_texts(documents: DataFrame, training: DataFrame, id_col: str = "doc_id
     counted = materialise(count_words(training.select(F.col(text_col).alias("text"))), "words")
     total, distinct = counted.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     below = total + 0.1 * (distinct + 1)
-    common = counted.where((F.col("count") >= COMMON_SHARE * total) | (F.octet_length("word") == 0)).toPandas()
+    common = counted.where((F.col("count") >= COMMON_SHARE * total) | (F.octet_length("word") == 0)).toArrow().to_pandas()
     terms = dict(zip(map(bytes, common["word"]), np.log10((common["count"] + 0.1) / below).tolist(), strict=True))
     ending = terms.pop(b"", math.log10(0.1 / below))
 

@@ -300,7 +300,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame) -> Network | None:
     short = documents.select("doc_id", "text").where(F.octet_length("text") <= LONGEST)
     usable = usable.join(short.select("doc_id"), "doc_id", "left_semi")
     chosen = some_ids(usable.where("label = 1"), TOXIC).union(some_ids(usable.where("label = 0"), OTHER))
-    sample = sampled_texts(short, materialise(chosen, "toxicity-sample")).toPandas()  # bounded: see TOXIC, OTHER, LONGEST
+    sample = sampled_texts(short, materialise(chosen, "toxicity-sample")).toArrow().to_pandas()  # bounded: see TOXIC, OTHER, LONGEST
     sample = sample.drop_duplicates("doc_id").sort_values("doc_id")
     toxic = sample["label"].to_numpy(int)
     return train(list(sample["text"]), toxic) if len(set(toxic)) == 2 else None
