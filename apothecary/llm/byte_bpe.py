@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apothecary.llm.storage import read_table
+from apothecary.llm.storage import limit_batches, read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: White space as Unicode defines it, which \\s in Python's re and regex modules only approaches.
@@ -185,6 +185,7 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
 
     Special tokens are not recognised: their strings are ordinary text.
     """
+    limit_batches()
     @F.pandas_udf("binary")
     def of_batch(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         ids, chunks = Encoder(vocabulary).__getitem__, re.compile(CHUNKS).findall
@@ -197,6 +198,7 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
 def decode(ids: Column, tokens: list[bytes]) -> Column:
     """The bytes that packed token ids stand for."""
 
+    limit_batches()
     @F.pandas_udf("binary")
     def of_batch(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for packed in batches:

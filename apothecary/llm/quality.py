@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apothecary.llm.sampling import consistent_labels, sampled_texts, some_ids
-from apothecary.llm.storage import fold, free_name, materialise, read_table
+from apothecary.llm.storage import fold, free_name, limit_batches, materialise, read_table
 
 #: Most positives and unlabelled texts that training uses.
 POSITIVES, UNLABELLED = 3_000, 6_000
@@ -123,6 +123,7 @@ def learn_quality(documents: DataFrame, labels: DataFrame) -> np.ndarray:
     chosen = some_ids(positive.join(ids, "doc_id", "left_semi").select("doc_id"), POSITIVES).withColumn("label", F.lit(1)).union(
         some_ids(unlabelled, UNLABELLED).withColumn("label", F.lit(0)))
 
+    limit_batches()
     @F.pandas_udf("binary")
     def features(texts: pd.Series) -> pd.Series:
         return texts.map(lambda text: text_features(text).tobytes())
@@ -136,6 +137,7 @@ def learn_quality(documents: DataFrame, labels: DataFrame) -> np.ndarray:
 def quality_score(text: Column, weights: np.ndarray) -> Column:
     """The probability, from 0 to 1, that a text is good; null texts count as empty."""
 
+    limit_batches()
     @F.pandas_udf("double")
     def of_batch(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:

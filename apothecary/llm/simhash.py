@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from apothecary.llm.components import connected_components
-from apothecary.llm.storage import materialise, read_table
+from apothecary.llm.storage import limit_batches, materialise, read_table
 
 BITS = 64
 SEED = 42
@@ -45,6 +45,7 @@ def text_fingerprint(text: str | None, shingle_words: int) -> int:
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
     """The SimHash fingerprint of a text column as a long."""
 
+    limit_batches()
     @F.pandas_udf("long")
     def of_batch(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:

@@ -36,3 +36,15 @@ def free_name(df: DataFrame, wanted: str) -> str:
     while wanted.lower() in taken:
         wanted += "_"
     return wanted
+
+
+#: Most rows that are handed to Python at once. Texts are long rows: Spark's default of 10,000 can take gigabytes.
+BATCH_ROWS = 1_000
+BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def limit_batches() -> None:
+    """Lower the session's Arrow batch size to BATCH_ROWS where it is larger."""
+    conf = SparkSession.active().conf
+    if not 0 < int(conf.get(BATCH_CONF)) <= BATCH_ROWS:
+        conf.set(BATCH_CONF, BATCH_ROWS)

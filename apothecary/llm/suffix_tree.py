@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apothecary.llm.storage import fold, materialise, read_table
+from apothecary.llm.storage import fold, limit_batches, materialise, read_table
 
 #: Longest context in bytes.
 DEPTH = 5
@@ -233,6 +233,7 @@ def score_texts(documents: DataFrame, training: DataFrame, id_col: str = "doc_id
     blank texts consist of their end. Without training texts the base knows no token and gives each
     the probability 1, and the tree gives each byte 1/256.
     """
+    limit_batches()
     tree = learn_tree(training.select(F.col(text_col).alias("text")))
     counted = materialise(count_words(training.select(F.col(text_col).alias("text"))), "words")
     total, distinct = counted.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apothecary.llm.sampling import consistent_labels, sampled_texts, some_ids
-from apothecary.llm.storage import fold, free_name, materialise, read_table
+from apothecary.llm.storage import fold, free_name, limit_batches, materialise, read_table
 
 #: Most toxic and other documents that training uses, and the longest text in bytes among them.
 TOXIC, OTHER, LONGEST = 800, 1_200, 10_000
@@ -285,6 +285,7 @@ class Scorer:
 def toxicity_score(text: Column, net: Network | None) -> Column:
     """The toxicity, from 0 to 1, of each whole text. Without a network (no labels) it is 0."""
 
+    limit_batches()
     @F.pandas_udf("double")
     def of_batch(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         scorer = Scorer(net) if net else None
