@@ -208,10 +208,19 @@ def decode(ids: Column, tokens: list[bytes]) -> Column:
     return of_batch(ids)
 
 
-def encode_documents(documents: DataFrame, vocabulary: Vocabulary, text_col: str = "text",
-                     ids_col: str = "token_ids") -> DataFrame:
-    """The documents with their packed token ids in column ``ids_col``, which must be new."""
-    return documents.select("*", encode(F.col(text_col), vocabulary).alias(ids_col))
+def round_trip(text: Column, vocabulary: Vocabulary) -> Column:
+    """``token_ids`` of each text and the bytes ``decoded`` from them, made by one Python worker a task."""
+    limit_batches()
+
+    @F.pandas_udf("token_ids binary, decoded binary")
+    def of_batch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        ids, chunks, tokens = Encoder(vocabulary).__getitem__, re.compile(CHUNKS).findall, vocabulary.tokens
+        for texts in batches:
+            packed = [b"".join(map(ids, chunks(t))) if t else b"" for t in texts]
+            back = [b"".join(map(tokens.__getitem__, memoryview(p).cast("I"))) for p in packed]
+            yield pd.DataFrame({"token_ids": packed, "decoded": back})
+
+    return of_batch(text)
 
 
 def default_vocabulary() -> Vocabulary:
@@ -222,8 +231,7 @@ def default_vocabulary() -> Vocabulary:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of the text decoded from them."""
     vocabulary = default_vocabulary()
-    encoded = encode_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
-    decoded = encoded.select("doc_id", "token_ids", decode(F.col("token_ids"), vocabulary.tokens).alias("decoded"))
-    return decoded.select(
-        "doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    texts = read_table(spark, data_dir, "documents").select("doc_id", round_trip(F.col("text"), vocabulary).alias("t"))
+    return texts.select(
+        "doc_id", (F.octet_length("t.token_ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("t.token_ids", 256).alias("ids_sha256"), F.sha2("t.decoded", 256).alias("decoded_sha256"))

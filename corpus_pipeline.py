@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apothecary.llm import byte_bpe, decontamination, quality, simhash, toxicity
-from apothecary.llm.storage import materialise, read_table
+from apothecary.llm.storage import free_name, materialise, read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,9 +35,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add packed token ids and the text decoded from them."""
-    vocabulary = byte_bpe.default_vocabulary()
-    encoded = byte_bpe.encode_documents(docs, vocabulary)
-    return encoded.select("*", byte_bpe.decode(F.col("token_ids"), vocabulary.tokens).cast("string").alias("decoded_text"))
+    both = free_name(docs, "both")
+    tokens = docs.select("*", byte_bpe.round_trip(F.col("text"), byte_bpe.default_vocabulary()).alias(both))
+    return tokens.select(*docs.columns, F.col(f"{both}.token_ids").alias(free_name(docs, "token_ids")),
+                         F.col(f"{both}.decoded").cast("string").alias(free_name(docs, "decoded_text")))
 
 
 STAGES = [

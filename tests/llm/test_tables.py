@@ -72,10 +72,13 @@ def test_tokens(spark, folder):
     library = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     vocabulary = byte_bpe.default_vocabulary()
-    encoded = byte_bpe.encode_documents(documents, vocabulary)
-    for r in encoded.select("text", "token_ids", byte_bpe.decode(encoded["token_ids"], vocabulary.tokens).alias("back")).collect():
-        assert list(memoryview(r["token_ids"]).cast("I")) == library.encode_ordinary(r["text"] or "")
+    text = documents["text"]
+    ids = byte_bpe.encode(text, vocabulary)
+    for r in documents.select("text", ids.alias("ids"), byte_bpe.decode(ids, vocabulary.tokens).alias("back"),
+                              byte_bpe.round_trip(text, vocabulary).alias("both")).collect():
+        assert list(memoryview(r["ids"]).cast("I")) == library.encode_ordinary(r["text"] or "")
         assert bytes(r["back"]).decode() == (r["text"] or "")
+        assert (r["both"]["token_ids"], r["both"]["decoded"]) == (r["ids"], r["back"])
 
 
 def test_conversations(spark, folder):
