@@ -12,10 +12,10 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from apothecary.contracts import GROUPS, TABLES, load_order
+from apothecary.contracts import FOREIGN_KEYS, GROUPS, TABLES, load_order
 from apothecary.functions import clean, yes_no_bool
 from apothecary.operators import profile, quality
 from apothecary.plans import concepts, curated, orange, purple, serving
@@ -104,7 +104,7 @@ def _built(spark: SparkSession, data_dir: str) -> dict:
 
 
 def table_row_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.row_census(_built(spark, data_dir)).select(
+    return quality.row_census(curated.build_all(spark, data_dir)).select(
         "table_name", F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count")
     )
 
@@ -124,11 +124,21 @@ def check_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.foreign_keys(_built(spark, data_dir))
+    """Orphans of every relation; only the columns that relations use are built."""
+    used: dict[str, set[str]] = {}
+    for fk in FOREIGN_KEYS:
+        used.setdefault(fk.child, set()).update(fk.columns)
+        used.setdefault(fk.parent, set()).update(fk.columns)
+    built = curated.build_all(spark, data_dir)
+    keys = {name: built[name].select(*sorted(columns)).persist() for name, columns in used.items() if built.get(name) is not None}
+    found = quality.foreign_keys(keys)
+    for table in keys.values():  # the findings are rows by now
+        table.unpersist()
+    return found
 
 
 def profile_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.profile_tables({k: v for k, v in _built(spark, data_dir).items() if v is not None})
+    return profile.profile_tables({k: v for k, v in curated.build_all(spark, data_dir).items() if v is not None})
 
 
 def findings(tables: dict, files: DataFrame | None) -> DataFrame:
@@ -226,10 +236,16 @@ def load_manifest(tables: dict, sources: tuple[str, ...] = GROUPS, database: str
 
 
 def sink_load_manifest(spark: SparkSession, data_dir: str, sources: tuple[str, ...] = GROUPS) -> DataFrame:
-    tables = {}
+    """Build and load the chosen groups; one whose input cannot be read fails alone."""
+    tables, failed = {}, set()
     for group in sources:
-        tables.update(curated.build_group(spark, data_dir, group))
-    return spark.createDataFrame(load_manifest(tables, sources), MANIFEST_SCHEMA)
+        try:
+            tables.update(curated.build_group(spark, data_dir, group))
+        except Exception:
+            failed.add(group)
+    rows = [(name, "failed", 0) if TABLES[name].group in failed else (name, status, count)
+            for name, status, count in load_manifest(tables, sources)]
+    return spark.createDataFrame(rows, MANIFEST_SCHEMA)
 
 
 def stage(spark: SparkSession, data_dir: str) -> tuple[dict, dict]:
@@ -266,8 +282,9 @@ def gated_publish(spark: SparkSession, data_dir: str, force: bool = False, skip_
 
 
 def sink_gated_publish(spark: SparkSession, data_dir: str, force: bool = False, skip_validate: bool = False) -> DataFrame:
-    summary, _, _ = gated_publish(spark, data_dir, force, skip_validate)
-    return spark.createDataFrame([summary], "errors bigint, warnings bigint, forced boolean, published boolean")
+    (errors, warnings, forced, _), loads, _ = gated_publish(spark, data_dir, force, skip_validate)
+    published = any(status == "loaded" for _, status, _ in loads)
+    return spark.createDataFrame([(errors, warnings, forced, published)], "errors bigint, warnings bigint, forced boolean, published boolean")
 
 
 def full_refresh_run(spark: SparkSession, data_dir: str, force: bool = False, skip_validate: bool = False) -> DataFrame:
@@ -294,11 +311,9 @@ def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, df in tables.items():
         if df is None:
             continue
-        write_csv(df, os.path.join(root, name))
-        back = spark.read.option("header", True).schema(
-            ", ".join(f"`{c}` string" for c in df.columns)
-        ).csv(os.path.join(root, name))
-        rows.append((name, back.count()))
+        written = Observation()
+        write_csv(df.observe(written, F.count(F.lit(1)).alias("rows")), os.path.join(root, name))
+        rows.append((name, written.get["rows"]))
     return spark.createDataFrame(rows, COUNTS_SCHEMA)
 
 

@@ -45,6 +45,7 @@ def csv_records(text: str | None) -> list[list[str]]:
     """RFC 4180 records; quoted cells keep commas, doubled quotes and line breaks."""
     if text is None:
         return []
+    csv.field_size_limit(max(csv.field_size_limit(), len(text) + 1))  # a cell may be as long as its file
     try:
         return [list(r) for r in csv.reader(io.StringIO(text, newline=""))]
     except csv.Error:

@@ -838,10 +838,11 @@ def union_matching_tables(records: DataFrame) -> DataFrame:
         | F.array_contains("norm", "propername")
     )
     positions = tables.where(looks).select(
-        "path", "member",
+        F.col("path").alias("_path"), F.col("member").alias("_member"),
         *[F.array_position("norm", F.lit(n)).cast("int").alias(f"_{c}") for c, n in EXPORT_COLUMNS],
     )
-    j = records.join(positions, ["path", "member"])
+    same = (F.col("path") == F.col("_path")) & F.col("member").eqNullSafe(F.col("_member"))  # bare files have no member
+    j = records.join(positions, same)
     return j.select(
         "path", "member", "rec_no",
         *[F.when(F.col(f"_{c}") > 0, F.get(F.col("cells"), F.col(f"_{c}") - 1)).alias(c) for c, _ in EXPORT_COLUMNS],

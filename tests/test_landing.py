@@ -163,3 +163,13 @@ def test_adopted_tables_replace_raw_ingest(spark):
     assert rows == [("100", dt.date(2020, 1, 2), None), ("101", None, None)]
     assert list(curated.build_group(spark, "/nonexistent", "pb", adopted)) == ["pb_dim_product"]
     assert landing.adopted_tables(files, force=True) == {}
+
+
+def test_long_cells_and_bare_files_keep_their_rows(spark):
+    long = "x" * 200_000
+    text = f'BLA Number,Applicant,Proper Name\n1,A,"{long}"\n2,B,b\n3,C,c\n'.encode()
+    records = landing.scan_preamble_csv(_files(spark, [("a/purple.csv", text)]))
+    assert records.count() == 3
+    stacked = landing.union_matching_tables(records).orderBy("rec_no").collect()
+    assert [(r["bla_number"], r["applicant"]) for r in stacked] == [("1", "A"), ("2", "B"), ("3", "C")]
+    assert stacked[0]["proper_name"] == long

@@ -42,3 +42,8 @@ def test_declared_types_reject_values_that_do_not_fit(spark):
     loaded = refresh.load_declared({"rxnorm_dim_ingredient": df}, database="declaredtest")
     assert loaded == [("rxnorm_dim_ingredient", 1, 2)]
     assert spark.table("declaredtest.rxnorm_dim_ingredient").count() == 1
+
+
+def test_manifest_goes_on_after_an_unreadable_group(spark, tmp_path):
+    loaded = {r["table_name"]: r["status"] for r in refresh.sink_load_manifest(spark, str(tmp_path)).collect()}
+    assert loaded == dict.fromkeys(TABLES, "failed")
