@@ -206,12 +206,11 @@ def quality_report(
     if file_signatures is not None:
         parts.append(_finding(
             file_signatures, severity="severity", check=F.lit("check_file_signatures"), table_name="path",
-            columns=_empty(), sample=F.array("signature"), n_bad=F.lit(1),
+            columns=_empty(), sample=F.array("signature"),
         ))
     if duplicate_headers is not None:
         parts.append(_finding(
-            duplicate_headers, severity="severity", check=F.lit("check_duplicate_headers"),
-            table_name=F.coalesce(F.concat_ws("!", "path", "member"), F.col("path")),
+            duplicate_headers, severity="severity", check=F.lit("check_duplicate_headers"), table_name="path",
             columns=F.array("name"), n_bad="occurrences", sample=F.array("name"),
         ))
     parts.append(_finding(
@@ -236,6 +235,11 @@ def quality_report(
     return _union(spark, parts, FINDINGS_SCHEMA)
 
 
+def passes(findings: DataFrame) -> bool:
+    """The verdict on a findings table: any error fails it, warnings never do."""
+    return findings.where(F.col("severity") == "ERROR").isEmpty()
+
+
 def error_count(findings: DataFrame) -> tuple[int, int]:
     """(errors, warnings) in a findings table."""
     row = findings.agg(

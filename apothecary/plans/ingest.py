@@ -76,5 +76,13 @@ def conform_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.conform_contract(_files(spark, data_dir))
 
 
+def conform_patent_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.conform_patent_members(_files(spark, data_dir))
+
+
+def missing_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.missing_members(_files(spark, data_dir))
+
+
 def union_matching_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.union_matching_tables(landing.landing_zone_records(_files(spark, data_dir)))

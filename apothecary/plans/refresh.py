@@ -98,9 +98,10 @@ def append_deliveries(deliveries: DataFrame, target: str) -> None:
 # ---------------------------------------------------------------- checks
 
 
-def _built(spark: SparkSession, data_dir: str) -> dict:
-    """Freshly built curated tables, persisted because every check reads them several times."""
-    return {k: (v.persist() if v is not None else None) for k, v in curated.build_all(spark, data_dir).items()}
+def _key_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Not cached: counting rows and grouping keys each compute only the few columns they need."""
+    tables = curated.build_all(spark, data_dir)
+    return quality.key_measures(tables, quality.table_contract(tables))
 
 
 def table_row_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,17 +111,15 @@ def table_row_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_table_contract(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.table_contract(_built(spark, data_dir))
+    return quality.table_contract(curated.build_all(spark, data_dir))
 
 
 def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _built(spark, data_dir)
-    return quality.duplicate_keys(quality.key_measures(t, quality.table_contract(t)))
+    return quality.duplicate_keys(_key_measures(spark, data_dir))
 
 
 def check_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _built(spark, data_dir)
-    return quality.null_keys(quality.key_measures(t, quality.table_contract(t)))
+    return quality.null_keys(_key_measures(spark, data_dir))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,11 +147,17 @@ def findings(tables: dict, files: DataFrame | None) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All findings over freshly built tables and the landing zone; the findings are published."""
+    """All findings over freshly built tables and the landing zone; the findings are published.
+
+    ``operators.quality.passes`` gives the verdict on them.
+    """
     files = read_input(spark, data_dir, "landed_files")
-    report = findings(_built(spark, data_dir), files)
+    built = {k: v if v is None else v.persist() for k, v in curated.build_all(spark, data_dir).items()}  # many checks read them
     root = _root(spark, FINDINGS)
-    publish({"quality_findings": report}, root)
+    publish({"quality_findings": findings(built, files)}, root)
+    for table in built.values():
+        if table is not None:
+            table.unpersist()
     return read_published(spark, root, "quality_findings")
 
 

@@ -113,8 +113,8 @@ def scan_landing_zone(files: DataFrame) -> DataFrame:
     return admitted(files).select("path", "length", "kind")
 
 
-def file_signatures(files: DataFrame) -> DataFrame:
-    """(path, signature, severity): .txt/.csv downloads that are really binary files or web pages."""
+def _signature() -> Column:
+    """What a file's first bytes say it is, or null where they look like text."""
     hexed = F.hex(F.substring("content", 1, 8))
     signature = F.lit(None).cast("string")
     for name, prefixes in reversed(MAGIC_PREFIXES):
@@ -122,11 +122,15 @@ def file_signatures(files: DataFrame) -> DataFrame:
         signature = F.when(hit, F.lit(name)).otherwise(signature)
     head = F.lower(F.regexp_replace(_head_text(HTML_PROBE_BYTES), f"^[{WHITE_SPACE}]+", ""))
     is_html = reduce(lambda a, b: a | b, [head.startswith(s) for s in HTML_STARTS])
-    signature = F.coalesce(signature, F.when(is_html, F.lit("html")))
+    return F.coalesce(signature, F.when(is_html, F.lit("html")))
+
+
+def file_signatures(files: DataFrame) -> DataFrame:
+    """(path, signature, severity): .txt/.csv downloads that are really binary files or web pages."""
     text_like = _extension(F.col("path")).isin("txt", "csv")
     return (
         files.where(text_like)
-        .select("path", signature.alias("signature"))
+        .select("path", _signature().alias("signature"))
         .where(F.col("signature").isNotNull())
         .withColumn("severity", F.lit("ERROR"))
     )
@@ -141,22 +145,19 @@ MEMBERS_SCHEMA = (
 
 
 def _open_archives(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["path", "opened", "has_txt", "member_pos", "member", "base_rank", "content"]
     for batch in batches:
-        rows = []
-        for path, content in zip(batch["path"], batch["content"]):
+        for path, content in zip(batch["path"], batch["content"]):  # one archive is held at a time
             members = decoders.zip_members(content)
             if members is None:
-                rows.append((path, False, False, None, None, None, None))
+                yield pd.DataFrame([(path, False, False, None, None, None, None)], columns=columns)
                 continue
             bases = [name.rsplit("/", 1)[-1].lower() for _, name, _ in members]
             has_txt = any(b.endswith(".txt") for b in bases)
             seen: dict[str, int] = {}
             for (pos, name, data), base in zip(members, bases):
                 seen[base] = seen.get(base, 0) + 1
-                rows.append((path, True, has_txt, pos, name, seen[base], data))
-        yield pd.DataFrame(
-            rows, columns=["path", "opened", "has_txt", "member_pos", "member", "base_rank", "content"]
-        )
+                yield pd.DataFrame([(path, True, has_txt, pos, name, seen[base], data)], columns=columns)
 
 
 def archive_members(files: DataFrame) -> DataFrame:
@@ -429,16 +430,15 @@ SHEETS_SCHEMA = "path string, member string, sheet_pos int, sheet string, record
 
 
 def _open_workbooks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["path", "member", "sheet_pos", "sheet", "records"]
     for batch in batches:
-        rows = []
         for path, member, content in zip(batch["path"], batch["member"], batch["content"]):
             try:
                 sheets = decoders.workbook_sheets(content)
             except Exception:
                 sheets = None
             for pos, name, records in sheets or []:
-                rows.append((path, member, pos, name, records))
-        yield pd.DataFrame(rows, columns=["path", "member", "sheet_pos", "sheet", "records"])
+                yield pd.DataFrame([(path, member, pos, name, records)], columns=columns)
 
 
 def workbook_tables(files: DataFrame) -> DataFrame:
@@ -481,8 +481,7 @@ def rejected_files(files: DataFrame) -> DataFrame:
 def loose_text_files(files: DataFrame) -> DataFrame:
     """Loose .txt files of at least the minimum size that carry no foreign signature."""
     txt = files.where((_extension(F.col("path")) == "txt") & (F.col("length") >= MIN_BYTES))
-    flagged = file_signatures(files).select("path")
-    return txt.join(flagged, "path", "left_anti")
+    return txt.where(_signature().isNull())
 
 
 def _sniff(line: Column) -> Column:
@@ -769,7 +768,7 @@ def conform_fuzzy(files: DataFrame) -> DataFrame:
 
     Aliases first; a column still unmapped takes, for each of its candidates in order, the
     header whose normalised form equals the candidate's, else the leftmost header containing it.
-    Headers already claimed by an alias are not considered.
+    Headers already claimed by an alias or by an earlier column are not considered.
     """
     named = conform_aliases(files)
     h = header_tables(files).where(F.col("source").isin(*FUZZY)).select("path", "member", "source")
@@ -778,27 +777,45 @@ def conform_fuzzy(files: DataFrame) -> DataFrame:
     )
     out = []
     for source, columns in FUZZY.items():
-        t = per_table.where(F.col("source") == source)
+        t = per_table.where(F.col("source") == source).withColumn("free", F.filter("cols", lambda c: c["target"].isNull()))
+        chosen = []
         for target, candidates in columns.items():
-            aliased = F.filter("cols", lambda c: c["target"] == target)
-            free = F.filter("cols", lambda c: c["target"].isNull())
+            aliased = F.get(F.filter("cols", lambda c: c["target"] == target), 0)
             picks = []
             for cand in candidates:
                 token = normalise_header_text(cand)
-                picks.append(F.get(F.filter(free, lambda c: c["normalised"] == token), 0))
-                picks.append(F.get(F.filter(free, lambda c: F.instr(c["normalised"], token) > 0), 0))
-            chosen = F.when(F.size(aliased) > 0, F.struct(F.get(aliased, 0).alias("c"), F.lit("alias").alias("m"))).otherwise(
-                F.struct(F.coalesce(*picks).alias("c"), F.lit("fuzzy").alias("m"))
-            )
-            out.append(t.select("path", "member", F.lit(target).alias("target"), chosen.alias("x")))
+                picks.append(F.get(F.filter("free", lambda c: c["normalised"] == token), 0))
+                picks.append(F.get(F.filter("free", lambda c: F.instr(c["normalised"], token) > 0), 0))
+            picked = f"picked_{target}"
+            t = t.withColumn(picked, F.when(aliased.isNull(), F.coalesce(*picks)))
+            t = t.withColumn("free", F.filter("free", lambda c: ~c["position"].eqNullSafe(F.col(picked)["position"])))
+            chosen.append(F.struct(
+                F.lit(target).alias("target"), F.coalesce(aliased, F.col(picked)).alias("c"),
+                F.when(aliased.isNull(), "fuzzy").otherwise("alias").alias("method"),
+            ))
+        out.append(t.select("path", "member", F.explode(F.array(*chosen)).alias("x")))
     both = reduce(lambda a, b: a.unionByName(b), out)
-    both = both.where(F.col("x.c").isNotNull())
-    return both.select(
-        "path", "member", "target", F.col("x.c.position").alias("position"), F.col("x.c.header").alias("header"),
-        F.col("x.m").alias("method"),
+    return both.where(F.col("x.c").isNotNull()).select(
+        "path", "member", "x.target", F.col("x.c.position").alias("position"), F.col("x.c.header").alias("header"), "x.method"
     )
 
 
+PATENT_TARGETS = (
+    "ApplNo", "ProductNo", "PatentNo", "PatentExpiration", "DrugSubstanceFlag", "DrugProductFlag", "PatentUseCode",
+    "DelistRequested", "PediatricExtension", "FileDate",
+)
+
+
+def conform_patent_members(files: DataFrame) -> DataFrame:
+    """Patent member records under the contract columns that ``conform_fuzzy`` picks; null where it picks none."""
+    picks = conform_fuzzy(files).groupBy("path", "member").agg(
+        F.map_from_entries(F.collect_list(F.struct("target", "position"))).alias("at"))
+    records = tilde_tables(files).where(F.col("role") == "patent").join(picks, ["path", "member"], "left")
+    return records.select(
+        "path", "member", "rec_no",
+        *[F.get("cells", F.try_element_at("at", F.lit(name)) - 1).alias(name) for name in PATENT_TARGETS])
+
+
 # Biologic export columns by the normalised header of the export.
 EXPORT_COLUMNS = (
     ("nru", "nru"),
