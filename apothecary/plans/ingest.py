@@ -86,3 +86,7 @@ def missing_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_matching_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.union_matching_tables(landing.landing_zone_records(_files(spark, data_dir)))
+
+
+def conform_biologic_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.conform_biologic_headers(landing.landing_zone_records(_files(spark, data_dir)))

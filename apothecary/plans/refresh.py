@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from apothecary.contracts import FOREIGN_KEYS, GROUPS, TABLES, load_order
 from apothecary.functions import clean, yes_no_bool
 from apothecary.operators import profile, quality
-from apothecary.plans import concepts, curated, orange, purple, serving
+from apothecary.plans import concepts, curated, landed, orange, purple, serving
 from apothecary.session import new_run_id, output_root, read_input
 from apothecary.sinks import COUNTS_SCHEMA, publish, read_published
 from apothecary.sources import landing
@@ -62,19 +62,59 @@ def serving_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(serving.serving_tables(spark, data_dir), _root(spark, SERVING))
 
 
+def _ingested(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Parse the landing zone, publish its records, rejected files and missing members; return one of them."""
+    files = read_input(spark, data_dir, "landed_files")
+    root = _root(spark, "landing")
+    publish({"raw_records": landing.landing_zone_records(files)}, root)
+    records = read_published(spark, root, "raw_records")
+    publish({"rejected_files": landing.rejected_files(files, records), "missing_members": landing.missing_members(files)}, root)
+    return read_published(spark, root, name)
+
+
 def landing_zone_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the landing zone, publish records, rejected files and missing members; return records."""
+    """Every record of the landing zone's tables, by path."""
+    return _ingested(spark, data_dir, "raw_records").orderBy("path", "member", "rec_no")
+
+
+def landing_zone_rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed file that gives no records, with the reason."""
+    return _ingested(spark, data_dir, "rejected_files")
+
+
+def orange_book_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and publish the six approved-drug tables from landed archives; returns (table_name, row_count).
+
+    Archives left out are published with their reason as ``left_out_archives``.
+    """
     files = read_input(spark, data_dir, "landed_files")
     root = _root(spark, "landing")
-    publish(
-        {
-            "raw_records": landing.landing_zone_records(files),
-            "rejected_files": landing.rejected_files(files),
-            "missing_members": landing.missing_members(files),
-        },
-        root,
-    )
-    return read_published(spark, root, "raw_records")
+    publish({"member_records": landing.tilde_tables(files), "member_headers": landing.tilde_headers(files)}, root)
+    records, headers = (read_published(spark, root, name) for name in ("member_records", "member_headers"))
+    publish({"left_out_archives": landed.left_out(headers, landing.missing_members(files))}, root)
+    return publish(orange.build_tables(**landed.drug_rows(records, headers)), _root(spark, CURATED))
+
+
+def _biologics_from_files(spark: SparkSession, files: DataFrame, force: bool) -> list[tuple[bool, str, str, int]]:
+    names = [name for name, table in TABLES.items() if table.group == "pb"]
+    tables = {name: t for name, t in landing.adopted_tables(files, force).items() if name in names}
+    status = "adopted" if tables else "built"
+    if not tables:
+        root = _root(spark, "landing")
+        publish({"biologic_rows": landing.biologic_rows(landing.landing_zone_records(files))}, root)
+        tables = purple.build_tables(read_published(spark, root, "biologic_rows"))
+    rows = dict(map(tuple, publish(tables, _root(spark, CURATED)).collect()))  # a row per table
+    return [(force, name, status if name in rows else "skipped", rows.get(name, 0)) for name in names]
+
+
+def purple_book_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adopt landed ready-made biologic tables, or build them from landed exports; then build them all by force.
+
+    Returns (force, table_name, status, row_count). Without force, one adopted table is enough to build none.
+    """
+    files = read_input(spark, data_dir, "landed_files")
+    rows = [row for force in (False, True) for row in _biologics_from_files(spark, files, force)]
+    return spark.createDataFrame(rows, "force boolean, table_name string, status string, row_count bigint")
 
 
 def snapshot_append_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,13 +15,6 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
-def _warehouse(spark: SparkSession) -> str:
-    path = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    return path
-
-
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs publish curated tables.
 
@@ -29,7 +22,7 @@ def output_root(spark: SparkSession) -> str:
     cluster is shared storage.
     """
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
-    return configured or os.path.join(_warehouse(spark), "apothecary")
+    return configured or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "apothecary")
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType
 
 from apothecary.contracts import CURATED_TABLES
 from apothecary.functions.text import WHITE_SPACE, normalise_header, normalise_header_text, trim_space
@@ -231,7 +231,7 @@ def decide_encoding(content: Column) -> Column:
             F.lit("utf-16le"),
         )
         .when(_byte_is_zero(hexed, 1) & _byte_is_zero(hexed, 3) & _byte_is_zero(hexed, 5), F.lit("utf-16be"))
-        .when(F.is_valid_utf8(content.cast("string")), F.lit("utf-8"))
+        .when(_is_utf8(content), F.lit("utf-8"))
         .otherwise(F.lit("cp1252"))
     )
 
@@ -342,6 +342,10 @@ def _utf8_udf(content: pd.Series) -> pd.Series:
     return pd.Series([decoders.decode_text(c, "utf-8-sig") for c in content], dtype=object)
 
 
+def _is_utf8(content: Column) -> Column:
+    return F.is_valid_utf8(content.cast("string"))
+
+
 def _is_export_header(r: Column) -> Column:
     cells = F.transform(r, lambda x: F.lower(_trim(x)))
     return reduce(lambda a, b: a & b, [F.array_contains(cells, F.lit(h)) for h in EXPORT_HEADER_CELLS])
@@ -404,14 +408,19 @@ def _kept_records(df: DataFrame, *keep: str) -> DataFrame:
 
 
 def export_csv_tables(files: DataFrame) -> DataFrame:
-    """(path, member, t) for every biologic CSV export: bare files and archive members."""
+    """(path, member, t) for every biologic CSV export: bare files and archive members.
+
+    Content that is neither valid UTF-8 nor has the export header is no text table and gives none.
+    """
     a = admitted(files)
     bare = a.where((F.col("kind") == "csv") & F.lower("path").contains("purple")).select(
         "path", F.lit(None).cast("string").alias("member"), "content"
     )
     zipped = _members_with_extension(files, "csv")
-    both = bare.unionByName(zipped).select("path", "member", _csv_udf(_utf8_udf(F.col("content"))).alias("records"))
-    return both.select("path", "member", _repair(F.col("records")).alias("t"))
+    both = bare.unionByName(zipped).select(
+        "path", "member", _is_utf8(F.col("content")).alias("is_text"), _csv_udf(_utf8_udf(F.col("content"))).alias("records"))
+    text = both.where(F.col("is_text") | F.exists("records", _is_export_header))
+    return text.select("path", "member", _repair(F.col("records")).alias("t"))
 
 
 def scan_preamble_csv(files: DataFrame) -> DataFrame:
@@ -468,11 +477,23 @@ def landing_zone_records(files: DataFrame) -> DataFrame:
     return tilde.unionByName(csvs).unionByName(sheets)
 
 
-def rejected_files(files: DataFrame) -> DataFrame:
-    """(path, reason) of every landed file that yields no records, and why."""
-    adm = admission(files).where(F.col("reason").isNotNull()).select("path", "reason")
-    broken = archive_members(files).where(~F.col("opened")).select("path", F.lit("unreadable_archive").alias("reason"))
-    return adm.unionByName(broken)
+@pandas_udf(BooleanType())
+def _opens_udf(content: pd.Series) -> pd.Series:
+    return content.map(lambda c: decoders.zip_members(c) is not None).astype(bool)
+
+
+def rejected_files(files: DataFrame, records: DataFrame) -> DataFrame:
+    """(path, reason) of every landed file without any row in ``records``, with the first reason that fits.
+
+    ``records`` are the files' ``landing_zone_records``, best read back from where they were written.
+    """
+    known = admission(files)
+    packed = F.col("reason").isNull() & F.col("kind").isin("zip", "xlsx")
+    not_text = F.when((F.col("kind") == "csv") & ~_is_utf8(F.col("content")), "not_text")
+    reasons = known.where(~packed).select("path", F.coalesce("reason", not_text).alias("reason")).unionByName(
+        known.where(packed).select("path", F.when(~_opens_udf("content"), "unreadable_archive").alias("reason")))
+    silent = reasons.join(records.select("path").distinct(), "path", "left_anti")
+    return silent.select("path", F.coalesce("reason", F.lit("no_records")).alias("reason"))
 
 
 # ---------------------------------------------------------------- loose text, string CSV
@@ -715,28 +736,37 @@ def _alias_map(source: Column) -> Column:
     return expr
 
 
-def header_tables(files: DataFrame) -> DataFrame:
-    """(path, member, source, header) of every tilde member and CSV export."""
-    tilde = tilde_members(files).select(
+def tilde_headers(files: DataFrame) -> DataFrame:
+    """(path, member, source, header) of every found products, patent and exclusivity member."""
+    return tilde_members(files).select(
         "path", "member", F.col("role").alias("source"),
         F.transform(F.split(F.get(_non_blank(_lines(F.col("text"))), 0), "~", -1), lambda h: _trim(h)).alias("header"),
     )
+
+
+def header_tables(files: DataFrame) -> DataFrame:
+    """(path, member, source, header) of every tilde member and CSV export."""
     exports = export_csv_tables(files).where(F.col("t").isNotNull()).select(
         "path", "member", F.lit("biologic").alias("source"), F.col("t.header").alias("header")
     )
-    return tilde.unionByName(exports)
+    return tilde_headers(files).unionByName(exports)
 
 
-def conform_aliases(files: DataFrame) -> DataFrame:
-    """(path, member, position, header, normalised, target) for every header name."""
-    h = header_tables(files).select("path", "member", "source", F.posexplode("header").alias("p", "header"))
+def alias_targets(headers: DataFrame) -> DataFrame:
+    """(path, member, source, position, header, normalised, target) for every name of header tables."""
+    h = headers.select("path", "member", "source", F.posexplode("header").alias("p", "header"))
     h = h.withColumn("normalised", normalise_header(F.col("header")))
     return h.select(
-        "path", "member", (F.col("p") + 1).cast("int").alias("position"), "header", "normalised",
+        "path", "member", "source", (F.col("p") + 1).cast("int").alias("position"), "header", "normalised",
         F.element_at(_alias_map(F.col("source")), F.col("normalised")).alias("target"),
     )
 
 
+def conform_aliases(files: DataFrame) -> DataFrame:
+    """(path, member, position, header, normalised, target) for every header name."""
+    return alias_targets(header_tables(files)).drop("source")
+
+
 EXCLUSIVITY_TARGETS = ("ApplNo", "ProductNo", "ExclusivityCode", "ExclusivityEndDate", "Notes", "FileDate")
 
 
@@ -764,15 +794,19 @@ def conform_contract(files: DataFrame) -> DataFrame:
 
 
 def conform_fuzzy(files: DataFrame) -> DataFrame:
-    """(path, member, target, position, header, method) resolving patent and exclusivity columns.
+    """(path, member, target, position, header, method) resolving patent and exclusivity columns."""
+    return fuzzy_picks(tilde_headers(files))
+
+
+def fuzzy_picks(headers: DataFrame) -> DataFrame:
+    """The header that each contract column takes in every patent and exclusivity member.
 
     Aliases first; a column still unmapped takes, for each of its candidates in order, the
     header whose normalised form equals the candidate's, else the leftmost header containing it.
     Headers already claimed by an alias or by an earlier column are not considered.
     """
-    named = conform_aliases(files)
-    h = header_tables(files).where(F.col("source").isin(*FUZZY)).select("path", "member", "source")
-    per_table = named.join(h, ["path", "member"]).groupBy("path", "member", "source").agg(
+    named = alias_targets(headers.where(F.col("source").isin(*FUZZY)))
+    per_table = named.groupBy("path", "member", "source").agg(
         F.sort_array(F.collect_list(F.struct("position", "header", "normalised", "target"))).alias("cols")
     )
     out = []
@@ -806,14 +840,17 @@ PATENT_TARGETS = (
 )
 
 
-def conform_patent_members(files: DataFrame) -> DataFrame:
-    """Patent member records under the contract columns that ``conform_fuzzy`` picks; null where it picks none."""
-    picks = conform_fuzzy(files).groupBy("path", "member").agg(
-        F.map_from_entries(F.collect_list(F.struct("target", "position"))).alias("at"))
-    records = tilde_tables(files).where(F.col("role") == "patent").join(picks, ["path", "member"], "left")
-    return records.select(
+def project_members(records: DataFrame, picks: DataFrame, targets: tuple[str, ...]) -> DataFrame:
+    """Member records with the cells under the headers picked for ``targets``; null where none is picked."""
+    at = picks.groupBy("path", "member").agg(F.map_from_entries(F.collect_list(F.struct("target", "position"))).alias("at"))
+    return records.join(at, ["path", "member"], "left").select(
         "path", "member", "rec_no",
-        *[F.get("cells", F.try_element_at("at", F.lit(name)) - 1).alias(name) for name in PATENT_TARGETS])
+        *[F.get("cells", F.try_element_at("at", F.lit(name)) - 1).alias(name) for name in targets])
+
+
+def conform_patent_members(files: DataFrame) -> DataFrame:
+    """Patent member records under the contract columns that ``conform_fuzzy`` picks."""
+    return project_members(tilde_tables(files).where(F.col("role") == "patent"), conform_fuzzy(files), PATENT_TARGETS)
 
 
 # Biologic export columns by the normalised header of the export.
@@ -846,41 +883,110 @@ def _normalise_array_udf(headers: pd.Series) -> pd.Series:
     )
 
 
-def union_matching_tables(records: DataFrame) -> DataFrame:
-    """Records of every biologic-looking table stacked by column name into the export's columns."""
+def _biologic_tables(records: DataFrame) -> DataFrame:
+    """(path, member, header, norm) of every table among the records that looks like a biologic listing."""
     tables = records.select("path", "member", "header").dropDuplicates(["path", "member"])
-    tables = tables.select("path", "member", _normalise_array_udf(F.col("header")).alias("norm"))
-    looks = F.array_contains("norm", "blanumber") & (
-        F.array_contains("norm", "applicant") | F.array_contains("norm", "proprietaryname")
-        | F.array_contains("norm", "propername")
-    )
-    positions = tables.where(looks).select(
-        F.col("path").alias("_path"), F.col("member").alias("_member"),
-        *[F.array_position("norm", F.lit(n)).cast("int").alias(f"_{c}") for c, n in EXPORT_COLUMNS],
-    )
+    tables = tables.withColumn("norm", _normalise_array_udf(F.col("header")))
+    return tables.where(F.array_contains("norm", "blanumber") & F.arrays_overlap(
+        "norm", F.array(F.lit("applicant"), F.lit("proprietaryname"), F.lit("propername"))))
+
+
+def _stacked(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """Records of the tables in ``positions`` (path, member, at), each export column taking the cell at its position."""
+    at = positions.select(F.col("path").alias("_path"), F.col("member").alias("_member"), "at")
     same = (F.col("path") == F.col("_path")) & F.col("member").eqNullSafe(F.col("_member"))  # bare files have no member
-    j = records.join(positions, same)
-    return j.select(
+    return records.join(at, same).select(
         "path", "member", "rec_no",
-        *[F.when(F.col(f"_{c}") > 0, F.get(F.col("cells"), F.col(f"_{c}") - 1)).alias(c) for c, _ in EXPORT_COLUMNS],
+        *[F.when(F.col("at")[i] > 0, F.get("cells", F.col("at")[i] - 1)).alias(c) for i, (c, _) in enumerate(EXPORT_COLUMNS)],
     )
 
 
+def union_matching_tables(records: DataFrame) -> DataFrame:
+    """Records of every biologic-looking table stacked by column name into the export's columns."""
+    exact = F.array(*[F.array_position("norm", F.lit(n)).cast("int") for _, n in EXPORT_COLUMNS])
+    return _stacked(records, _biologic_tables(records).withColumn("at", exact))
+
+
+# Names that a biologic column's normalised header may have, in the order in which columns choose.
+EXPORT_HEADERS = {
+    "nru": ("nru",),
+    "bla_number": ("blanumber",),
+    "applicant": ("applicant",),
+    "proprietary_name": ("proprietaryname",),
+    "proper_name": ("propername",),
+    "strength": ("strength",),
+    "dosage_form": ("dosageform",),
+    "route": ("routeofadministration", "route"),
+    "approval_date": ("approvaldate",),
+    "ref_proprietary_name": ("refproductproprietaryname", "referenceproductproprietaryname"),
+    "ref_proper_name": ("refproductpropername", "referenceproductpropername"),
+    "first_licensure_date": ("dateoffirstlicensure",),
+    "licensure": ("licensure",),
+    "marketing_status": ("marketingstatus",),
+    "exclusivity_exp_date": ("exclusivityexpirationdate",),
+    "first_interchangeable_excl_date": ("firstinterchangeableexclusivityexpdate",),
+    "ref_product_excl_date": ("refproductexclusivityexpdate",),
+    "orphan_excl_date": ("orphexclusivityexpdate", "orphanexclusivityexpdate"),
+}
+# Columns whose header must be one of the names; the others may also take a header that contains one.
+EXACT_ONLY = ("nru", "bla_number", "applicant", "proprietary_name", "proper_name", "strength", "dosage_form", "route")
+
+
+def pick_export_headers(normalised: list[str]) -> list[int]:
+    """The 1-based position of the header that each of ``EXPORT_COLUMNS`` takes; 0 where it takes none."""
+    taken: dict[str, int] = {}
+    for column, names in EXPORT_HEADERS.items():
+        equal = [i for i, header in enumerate(normalised, 1) if header in names]
+        if equal:
+            taken[column] = equal[0]
+    for column, names in EXPORT_HEADERS.items():
+        if column not in taken and column not in EXACT_ONLY:
+            free = [i for i, header in enumerate(normalised, 1)
+                    if i not in taken.values() and any(name in header for name in names)]
+            if free:
+                taken[column] = free[0]
+    return [taken.get(column, 0) for column, _ in EXPORT_COLUMNS]
+
+
+@pandas_udf(ArrayType(IntegerType()))
+def _pick_export_headers_udf(normalised: pd.Series) -> pd.Series:
+    return normalised.map(pick_export_headers)
+
+
+def biologic_headers(records: DataFrame) -> DataFrame:
+    """(path, member, header, at): which header each export column takes in every biologic-looking table."""
+    return _biologic_tables(records).select("path", "member", "header", _pick_export_headers_udf("norm").alias("at"))
+
+
+def conform_biologic_headers(records: DataFrame) -> DataFrame:
+    """(path, member, target, position, header) for every export column found in a biologic-looking table."""
+    targets = F.array(*[F.lit(c) for c, _ in EXPORT_COLUMNS])
+    picks = biologic_headers(records).select("path", "member", "header", F.explode(F.arrays_zip(targets.alias("target"), "at")).alias("x"))
+    return picks.where("x.at > 0").select(
+        "path", "member", "x.target", F.col("x.at").alias("position"), F.get("header", F.col("x.at") - 1).alias("header"))
+
+
+def biologic_rows(records: DataFrame) -> DataFrame:
+    """Biologic records as delivered export rows: ``ord`` (path, member and record), ``src_file`` and the export columns."""
+    rows = _stacked(records, biologic_headers(records))
+    return rows.select(F.struct("path", "member", "rec_no").alias("ord"), F.col("path").alias("src_file"), *[c for c, _ in EXPORT_COLUMNS])
+
+
 def adopted_tables(files: DataFrame, force: bool = False) -> dict[str, DataFrame]:
     """Curated tables delivered ready-made in the landing zone, typed by their contracts.
 
     Each adopted file's text cells are placed by header name onto the table's columns (missing
-    columns null) and cast with ``try_cast``, so a bad cell becomes null rather than failing.
+    columns null) and cast with ``try_cast``, so a bad cell becomes null rather than failing. Of
+    several files for one table, the one with the greatest path counts.
     """
     from apothecary.contracts import TABLES
 
     if force:
         return {}
-    found = [r["table_name"] for r in curated_csv_files(files).select("table_name").distinct().collect()]
-    cells = scan_string_csv(files).join(curated_csv_files(files).select("path", "table_name"), "path")
+    found = curated_csv_files(files).groupBy("table_name").agg(F.max("path").alias("path")).collect()  # a row per table
     out = {}
-    for name in found:
-        t = cells.where(F.col("table_name") == name)
+    for name, path in found:
+        t = scan_string_csv(files.where(F.col("path") == path))
         cols = []
         for field in TABLES[name].schema.fields:
             pos = F.array_position(F.col("header"), F.lit(field.name)).cast("int")
