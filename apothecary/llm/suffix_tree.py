@@ -3,30 +3,36 @@
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apothecary.llm.storage import fold, limit_batches, materialise, read_table
 
-#: Longest context in bytes.
-DEPTH = 5
-#: A context must make up this share of all training positions; so there are at most 1 / MIN_SHARE of each length.
-MIN_SHARE = 2e-6
+#: Longest context in bytes: with the byte after it, it fills a 64-bit number.
+DEPTH = 7
+#: Contexts seen less often in the training texts are not considered, however many texts there are.
+MIN_COUNT = 2
 #: A context is retained if its next-byte distribution, against that of the next shorter one, explains its own
 #: training bytes better by this many nats at least.
 MIN_GAIN = 2.0
 #: Weight of the shorter context's distribution, in observations for each different byte seen after a context.
 SMOOTHING = 4.0
+#: The tree is dealt out by the last bytes of its contexts. Shorter contexts form its trunk, which all parts need.
+TRUNK = 3
+#: Parts of the tree for every so many chunks of text, and about the bytes of text in a chunk.
+PARTS, PARTED_CHUNKS, CHUNK = 256, 2_048, 8 << 20
 #: Words of at least this share of the training tokens, at most 1 / COMMON_SHARE of them, are sent to all tasks.
 COMMON_SHARE = 2e-6
 FOLDS, HELD_OUT_FOLD = 10, 0
-#: Bytes handled at a time, distinct grams merged in memory, and distinct words counted before they are passed on.
-BLOCK, MERGED, COUNTED = 1 << 20, 4_000_000, 300_000
+#: Bytes handled at a time, and distinct words counted before they are passed on.
+BLOCK, COUNTED = 2 << 20, 300_000
 END = b"\n"
 
 
@@ -43,11 +49,12 @@ def _pieces(words: list[bytes]) -> Iterator[bytes]:
 
 
 def grams(pieces: list[bytes]) -> np.ndarray:
-    """Each byte of the pieces with the DEPTH bytes before it, as one number with the byte lowest."""
+    """Each byte of the pieces with the DEPTH bytes before it, as one number: the byte highest, then the nearest."""
     data = np.frombuffer(b"".join(pieces), np.uint8)
-    code = np.zeros(len(data) - DEPTH, np.int64)
+    code = np.zeros(len(data) - DEPTH, np.uint64)
     for i in range(DEPTH + 1):
-        code = (code << 8) | data[i:len(data) - DEPTH + i]
+        code <<= np.uint64(8)
+        code |= data[DEPTH - i:len(data) - i]
     sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
     real = np.ones(len(code), bool)
     for border in np.cumsum(sizes)[:-1]:  # what reaches back into the piece before
@@ -55,46 +62,71 @@ def grams(pieces: list[bytes]) -> np.ndarray:
     return code[real]
 
 
-def _blocks(batches: Iterator[pd.Series]) -> Iterator[list[bytes]]:
-    held, size = [], 0
-    for texts in batches:
-        for text in texts:
-            for piece in _pieces(split_words(text)):
-                held.append(piece)
-                size += len(piece)
-                if size >= BLOCK:
-                    yield held
-                    held, size = [], 0
+def _blocks(texts: Iterable[str | None]) -> Iterator[tuple[list[bytes], list[int]]]:
+    """Pieces of about BLOCK bytes together, and the number of the text that each belongs to."""
+    held, owners, size = [], [], 0
+    for i, text in enumerate(texts):
+        for piece in _pieces(split_words(text)):
+            held.append(piece)
+            owners.append(i)
+            size += len(piece)
+            if size >= BLOCK:
+                yield held, owners
+                held, owners, size = [], [], 0
     if held:
-        yield held
+        yield held, owners
 
 
-def count_grams(texts: DataFrame) -> DataFrame:
-    """(gram, count) over whole texts; tasks pass on sums, not single occurrences."""
+def _starts(ordered: np.ndarray) -> np.ndarray:
+    """Where runs of equal numbers start."""
+    return np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+
+
+def _summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes in order with the sums of their counts."""
+    order = np.argsort(codes, kind="stable")
+    codes, counts = codes[order], counts[order]
+    starts = _starts(codes)
+    return codes[starts], np.add.reduceat(counts, starts)
+
+
+def count_grams(texts: Iterable[str | None], size: int = DEPTH + 1) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams of ``size`` bytes of some texts in order, and how often each occurs."""
+    found, counts = [], []
+    for pieces, _ in _blocks(texts):
+        ordered = np.sort(grams(pieces) >> np.uint64(8 * (DEPTH + 1 - size)))
+        starts = _starts(ordered)
+        found.append(ordered[starts])
+        counts.append(np.diff(starts, append=len(ordered)))
+    return _summed(np.concatenate(found), np.concatenate(counts))
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found, counts, size = [], [], 0
-
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            keys, place = np.unique(np.concatenate(found), return_inverse=True)
-            return keys, np.bincount(place, np.concatenate(counts)).astype(np.int64)
-
-        for block in _blocks(batch["text"] for batch in batches):
-            keys, times = np.unique(grams(block), return_counts=True)
-            found.append(keys)
-            counts.append(times)
-            size += len(keys)
-            if size > MERGED:
-                keys, times = merged()
-                if len(keys) > MERGED // 2:
-                    yield pd.DataFrame({"gram": keys, "count": times})
-                    keys, times = keys[:0], times[:0]
-                found, counts, size = [keys], [times], len(keys)
-        if found:
-            keys, times = merged()
-            yield pd.DataFrame({"gram": keys, "count": times})
-
-    return texts.select("text").mapInPandas(count, "gram bigint, count bigint").groupBy("gram").agg(F.sum("count").alias("count"))
+
+def _dealt(codes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts codes by their part of the tree, and the borders of the parts."""
+    nearest = (codes >> np.uint64(8 * (DEPTH - TRUNK))) & np.uint64((1 << 8 * TRUNK) - 1)
+    part = ((nearest * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) % np.uint64(parts)
+    part = part.astype(np.uint16 if parts <= 1 << 16 else np.int64)
+    return np.argsort(part, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(part, minlength=parts))])
+
+
+def probabilities(codes: np.ndarray, counts: np.ndarray, depths: range, shorter: np.ndarray) -> np.ndarray:
+    """The probability of each gram's byte after the longest retained context before it.
+
+    ``codes`` are distinct grams in order with contexts of ``depths[-1]`` bytes, ``counts`` their training
+    occurrences (0 for those only to be scored), ``shorter`` their probabilities after contexts shorter than
+    ``depths``. All grams that share a context of one of the ``depths`` must be given together.
+    """
+    for depth in depths:
+        level = codes >> np.uint64(8 * (depths[-1] - depth))
+        starts = _starts(level)
+        count, before = np.add.reduceat(counts, starts), shorter[starts]
+        owner = np.unique(level[starts] & np.uint64((1 << 8 * depth) - 1), return_inverse=True)[1]
+        total, weight = np.bincount(owner, count), SMOOTHING * np.bincount(owner, count > 0)
+        smooth = (count + weight[owner] * before) / np.maximum(total + weight, 1)[owner]
+        gain = np.bincount(owner, count * np.log(np.where(count > 0, smooth / before, 1)))
+        kept = (total >= MIN_COUNT) & (gain >= MIN_GAIN) if depth else total > 0
+        shorter = np.repeat(np.where(kept[owner], smooth, before), np.diff(starts, append=len(codes)))
+    return shorter
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -118,156 +150,161 @@ class Lookup:
     """Numbers by 64-bit key, for whole arrays of keys at once: a hash table with linear probing."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
-        self.bits = max(4, math.ceil(math.log2(4 * len(keys) + 1)))
-        self.keys = np.full(1 << self.bits, -1, np.int64)
+        """Keys are distinct and not 0."""
+        self.bits = max(4, math.ceil(math.log2(2 * len(keys) + 1)))
+        self.keys = np.zeros(1 << self.bits, np.uint64)
         self.values = np.zeros(1 << self.bits, np.float32)
         slot = self.slot(keys)
         while len(keys):
-            free = self.keys[slot] == -1
+            free = self.keys[slot] == 0
             self.keys[slot[free]] = keys[free]
             placed = self.keys[slot] == keys
             self.values[slot[placed]] = values[placed]
             keys, values, slot = keys[~placed], values[~placed], (slot[~placed] + 1) & (len(self.keys) - 1)
 
     def slot(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
+        return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
 
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which keys are there, and their values (0 without)."""
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The values of keys that are all there."""
         slot = self.slot(keys)
-        there = self.keys[slot]
-        known = there == keys
-        values = np.where(known, self.values[slot], np.float32(0))
-        open_ = np.flatnonzero(~known & (there != -1))
-        while len(open_):
-            slot[open_] = (slot[open_] + 1) & (len(self.keys) - 1)
-            there = self.keys[slot[open_]]
-            hit = there == keys[open_]
-            known[open_[hit]] = True
-            values[open_[hit]] = self.values[slot[open_[hit]]]
-            open_ = open_[~hit & (there != -1)]
-        return known, values
-
-
-class SuffixTree:
-    """Retained contexts of every length with their smoothed next-byte probabilities."""
-
-    def __init__(self, counted: pd.DataFrame):
-        """From (depth, gram, count, total): next-byte counts of the frequent contexts."""
-        self.probabilities: list[Lookup] = []
-        self.shares: list[Lookup] = []
-        for depth in range(DEPTH + 1):
-            rows = counted[counted["depth"] == depth].sort_values("gram")
-            codes, count, total = (rows[c].to_numpy() for c in ("gram", "count", "total"))
-            shorter = 10.0 ** self.log10(codes, depth - 1)
-            contexts, owner = np.unique(codes >> 8, return_inverse=True)
-            weight = SMOOTHING * np.bincount(owner, minlength=len(contexts))
-            smooth = (count + weight[owner] * shorter) / (total + weight[owner])
-            gain = np.bincount(owner, count * np.log(np.maximum(smooth, 1e-30) / shorter), len(contexts))
-            kept = (gain >= MIN_GAIN) | (depth == 0)
-            self.probabilities.append(Lookup(codes[kept[owner]], np.log10(smooth[kept[owner]])))
-            totals = np.zeros(len(contexts))
-            totals[owner] = total
-            self.shares.append(Lookup(contexts[kept], np.log10(weight[kept] / (totals[kept] + weight[kept]))))
-
-    def log10(self, codes: np.ndarray, depth: int) -> np.ndarray:
-        """The log10 probability of each gram's last byte after the longest retained context before it."""
-        result, rest = np.zeros(len(codes)), np.arange(len(codes))
-        for size in range(depth, -1, -1):
-            own = codes[rest] & ((1 << 8 * (size + 1)) - 1)
-            known, value = self.probabilities[size].find(own)
-            result[rest[known]] += value[known]
-            rest, own = rest[~known], own[~known]
-            result[rest] += self.shares[size].find(own >> 8)[1]
-        result[rest] -= math.log10(256)
-        return result
-
-    def scores(self, texts: list[list[bytes]]) -> np.ndarray:
-        """The log10 probability of each text's words and end."""
-        out, held, owners = np.zeros(len(texts)), [], []
-
-        def flush() -> None:
-            sizes = np.fromiter(map(len, held), np.int64, len(held)) - DEPTH
-            sums = np.add.reduceat(self.log10(grams(held), DEPTH), np.cumsum(sizes) - sizes)
-            np.add.at(out, owners, sums)
-            held.clear()
-            owners.clear()
-
-        size = 0
-        for i, words in enumerate(texts):
-            for piece in _pieces(words):
-                held.append(piece)
-                owners.append(i)
-                size += len(piece)
-                if size >= BLOCK:
-                    flush()
-                    size = 0
-        if held:
-            flush()
-        return out
-
-
-def learn_tree(texts: DataFrame) -> SuffixTree:
-    """A suffix tree from all ``texts(text)``.
-
-    Counts of shorter contexts are sums of the longest ones'. Only contexts that reach MIN_SHARE leave
-    the cluster, so the tree's size is bounded however many texts there are.
+        missed = np.flatnonzero(self.keys[slot] != keys)
+        while len(missed):
+            slot[missed] = (slot[missed] + 1) & (len(self.keys) - 1)
+            missed = missed[self.keys[slot[missed]] != keys[missed]]
+        return self.values[slot]
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers compressed with their first bytes together, then their second and so on."""
+    return zlib.compress(numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes(), 1)
+
+
+def _unpacked(packed: list[bytes], kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.concatenate([np.ascontiguousarray(np.frombuffer(zlib.decompress(p), np.uint8).reshape(size, -1).T).view(kind).ravel() for p in packed])
+
+
+def chunk_grams(chunks: DataFrame, parts: int) -> DataFrame:
+    """(chunk, part, codes, counts): the distinct grams of each chunk of ``chunks(id, text, chunk)``, by part of the tree.
+
+    Chunks below 0 are not learned from: their counts are 0.
     """
-    counted = materialise(count_grams(texts), "grams")
-    positions = counted.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-    levels = counted.select("gram", "count", F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth"))
-    mask = F.expr("shiftleft(1L, 8 * (depth + 1)) - 1")
-    levels = levels.select("depth", F.col("gram").bitwiseAND(mask).alias("gram"), "count").groupBy("depth", "gram").agg(
-        F.sum("count").alias("count"))
-    context = F.shiftright("gram", 8).alias("context")
-    totals = levels.groupBy("depth", context).agg(F.sum("count").alias("total")).where(F.col("total") >= max(1, MIN_SHARE * positions))
-    frequent = levels.withColumn("context", context).join(totals, ["depth", "context"]).select("depth", "gram", "count", "total")
-    return SuffixTree(frequent.toArrow().to_pandas())
-
-
-def score_texts(documents: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+
+    def count(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        chunk = key[0].as_py()
+        codes, counts = count_grams(t.as_py() for t in rows["text"])
+        counts = (counts if chunk >= 0 else np.zeros_like(counts)).astype(np.int64)
+        order, borders = _dealt(codes, parts)
+        codes, counts = codes[order], counts[order]
+        out = [(part, _packed(codes[a:b]), _packed(counts[a:b])) for part, (a, b) in enumerate(zip(borders, borders[1:], strict=False)) if a < b]
+        part, packed, times = zip(*out, strict=True)
+        return pa.table({"chunk": pa.array([chunk] * len(out), pa.int64()), "part": pa.array(part, pa.int64()),
+                         "codes": pa.array(packed, pa.binary()), "counts": pa.array(times, pa.binary())})
+
+    return chunks.groupBy("chunk").applyInArrow(count, "chunk long, part long, codes binary, counts binary")
+
+
+def learn_trunk(chunks: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All grams of TRUNK bytes in order, with their probabilities; the alphabet bounds their number."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        codes, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        for batch in batches:
+            for learned, texts in batch.groupby("learned")["text"]:
+                more, times = count_grams(texts, TRUNK)
+                codes, counts = _summed(np.concatenate([codes, more]), np.concatenate([counts, times * learned]))
+        yield pd.DataFrame({"gram": codes.astype(np.int64), "count": counts})
+
+    rows = chunks.select("text", (F.col("chunk") >= 0).alias("learned")).mapInPandas(count, "gram long, count long").groupBy("gram").agg(
+        F.sum("count").alias("count")).toArrow().to_pandas().sort_values("gram")
+    codes = rows["gram"].to_numpy().astype(np.uint64)
+    start = np.full(len(codes), 1 / 256)
+    return codes, probabilities(codes, rows["count"].to_numpy(), range(TRUNK), start) if len(codes) else start
+
+
+def look_up(counted: DataFrame, trunk: np.ndarray, after_trunk: np.ndarray) -> DataFrame:
+    """(chunk, part, scores): the log10 probabilities of the grams of ``chunk_grams``, in their order.
+
+    Each part of the tree is built and asked in one task, from the grams of all chunks that belong to it.
+    """
+
+    def of_part(rows: pa.Table) -> pa.Table:
+        packed = [_unpacked([p], np.uint64) for p in rows["codes"].to_pylist()]
+        codes = np.concatenate(packed)
+        distinct, counts = _summed(codes, _unpacked(rows["counts"].to_pylist(), np.int64))
+        shorter = after_trunk[np.searchsorted(trunk, distinct >> np.uint64(8 * (DEPTH - TRUNK + 1)))]
+        found = np.log10(probabilities(distinct, counts, range(TRUNK, DEPTH + 1), shorter)).astype(np.float32)
+        scores = np.split(found[np.searchsorted(distinct, codes)], np.cumsum(list(map(len, packed)))[:-1])
+        return pa.table({"chunk": rows["chunk"], "part": rows["part"], "scores": pa.array(map(_packed, scores), pa.binary())})
+
+    return counted.groupBy("part").applyInArrow(of_part, "chunk long, part long, scores binary")
+
+
+def score_texts(documents: DataFrame, learned: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
-    Tokens are the words and one end. ``base_score`` sums the log10 of each token's smoothed share of the
-    training tokens, ``score`` is the suffix tree's log10 probability of the words and the end. Null and
-    blank texts consist of their end. Without training texts the base knows no token and gives each
-    the probability 1, and the tree gives each byte 1/256.
+    The training texts are those of the documents for which ``learned`` holds. Tokens are the words and one
+    end. ``base_score`` sums the log10 of each token's smoothed share of the training tokens, ``score`` is the
+    suffix tree's log10 probability of the words and the end. Null and blank texts consist of their end.
+    Without training texts the base knows no token and gives each the probability 1, and the tree gives
+    each byte 1/256.
+
+    The tree grows with the training texts and is never held in one place. Texts are dealt into chunks; the
+    distinct grams of each chunk are sent to the parts of the tree, and their probabilities come back.
     """
     limit_batches()
-    tree = learn_tree(training.select(F.col(text_col).alias("text")))
-    counted = materialise(count_words(training.select(F.col(text_col).alias("text"))), "words")
+    learned = F.coalesce(learned, F.lit(False))
+    counted = materialise(count_words(documents.where(learned).select(F.col(text_col).alias("text"))), "words")
     total, distinct = counted.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     below = total + 0.1 * (distinct + 1)
     common = counted.where((F.col("count") >= COMMON_SHARE * total) | (F.octet_length("word") == 0)).toArrow().to_pandas()
     terms = dict(zip(map(bytes, common["word"]), np.log10((common["count"] + 0.1) / below).tolist(), strict=True))
     ending = terms.pop(b"", math.log10(0.1 / below))
 
-    @F.pandas_udf("n_tokens bigint, known bigint, base double, score double, rare array<binary>")
-    def of_batch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            rows = []
-            split = list(map(split_words, texts))
-            for words in split:
-                found = list(map(terms.get, words))
-                rare = [w for w, term in zip(words, found, strict=True) if term is None]
-                rows.append((len(words) + 1, len(words) - len(rare) + (total > 0), ending + math.fsum(filter(None, found)), rare))
-            out = pd.DataFrame(rows, columns=["n_tokens", "known", "base", "rare"])
-            out.insert(3, "score", tree.scores(split))
-            yield out
-
-    scored = materialise(documents.select(
-        F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), of_batch(F.col(text_col)).alias("s")), "token-scores")
-    rare = scored.select("row", F.explode("s.rare").alias("word")).join(counted, "word", "left").groupBy("row").agg(
+    size = F.coalesce(F.octet_length(text_col), F.lit(0)) + 1
+    sizes = documents.agg(F.sum(F.when(learned, size)), F.sum(F.when(~learned, size))).first()
+    own, other = (-(-(n or 1) // CHUNK) for n in sizes)
+    parts = PARTS * -(-(own + other) // PARTED_CHUNKS)
+    place = F.xxhash64(id_col, text_col)
+    chunks = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                              F.when(learned, F.pmod(place, F.lit(own))).otherwise(-1 - F.pmod(place, F.lit(other))).alias("chunk"))
+    scores = look_up(chunk_grams(chunks, parts), *learn_trunk(chunks))  # one plan, in which the texts are dealt out once
+
+    def of_chunk(rows: pa.Table, found: pa.Table) -> pa.Table:
+        codes = count_grams(t.as_py() for t in rows["text"])[0]
+        values = _unpacked(found.sort_by("part")["scores"].to_pylist(), np.float32)
+        table, score = Lookup(codes[_dealt(codes, parts)[0]], values), np.zeros(len(rows))
+        for pieces, owners in _blocks(t.as_py() for t in rows["text"]):
+            lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)) - DEPTH
+            np.add.at(score, owners, np.add.reduceat(table.find(grams(pieces)).astype(np.float64), np.cumsum(lengths) - lengths))
+        del codes, values, table
+        n_tokens, known, base, rare = [], [], [], []
+        for text in rows["text"]:
+            words = split_words(text.as_py())
+            shares = list(map(terms.get, words))
+            rare.append([w for w, share in zip(words, shares, strict=True) if share is None])
+            n_tokens.append(len(words) + 1)
+            known.append(len(words) - len(rare[-1]) + (total > 0))
+            base.append(ending + math.fsum(filter(None, shares)))
+        return pa.table({"id": rows["id"], "n_tokens": pa.array(n_tokens, pa.int64()), "known": pa.array(known, pa.int64()),
+                         "base": pa.array(base, pa.float64()), "score": score, "rare": pa.array(rare, pa.list_(pa.binary()))})
+
+    kind = chunks.schema["id"].dataType.simpleString()
+    scored = materialise(chunks.groupBy("chunk").cogroup(scores.groupBy("chunk")).applyInArrow(
+        of_chunk, f"id {kind}, n_tokens long, known long, base double, score double, rare array<binary>").withColumn(
+        "row", F.monotonically_increasing_id()), "token-scores")
+    rare = scored.select("row", F.explode("rare").alias("word")).join(counted, "word", "left").groupBy("row").agg(
         F.count("count").alias("more_known"), F.sum(F.log10((F.coalesce("count", F.lit(0)) + 0.1) / F.lit(below))).alias("more"))
     return scored.join(rare, "row", "left").select(
-        F.col("id").alias(id_col), "s.n_tokens", (F.col("s.known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+        F.col("id").alias(id_col), "n_tokens", (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
-        (F.col("s.base") + F.coalesce("more", F.lit(0.0))).alias("base_score"), "s.score")
+        (F.col("base") + F.coalesce("more", F.lit(0.0))).alias("base_score"), "score")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both scores of every document, learned from all documents outside the held-out fold."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = fold("doc_id", FOLDS) == HELD_OUT_FOLD
-    scored = score_texts(documents, documents.where(~held_out))
+    scored = score_texts(documents, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

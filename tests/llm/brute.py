@@ -95,6 +95,36 @@ def base_scores(documents):
                   math.fsum(math.log10((known[t] + 0.1) / below) for t in own)) for doc, own in tokens.items()}
 
 
+def tree_scores(documents, learned):
+    """By (id, text): the log10 probability under a suffix tree with contexts of up to 7 bytes, seen twice or more."""
+    after, whole = defaultdict(Counter), {}
+    for doc, text in documents:
+        whole[doc] = b"\n" * 7 + " ".join(TOKEN.findall((text or "").translate(LOWER))).encode() + b"\n"
+        for i in range(7, len(whole[doc]) if learned(doc) else 0):
+            for depth in range(8):
+                after[whole[doc][i - depth:i]][whole[doc][i]] += 1
+    tree = {}
+
+    def probability(context, byte):
+        while context not in tree:
+            if not context:
+                return 1 / 256
+            context = context[1:]
+        return tree[context].get(byte) or tree[context][None] * probability(context[1:], byte) if context else tree[b""].get(
+            byte) or tree[b""][None] / 256
+
+    for context in sorted(after, key=len):
+        seen, total = after[context], after[context].total()
+        if total < 2 and context:
+            continue
+        weight = 4 * len(seen)
+        before = {b: probability(context[1:], b) if context else 1 / 256 for b in seen}
+        smooth = {b: (n + weight * before[b]) / (total + weight) for b, n in seen.items()}
+        if not context or sum(n * math.log(smooth[b] / before[b]) for b, n in seen.items()) >= 2:
+            tree[context] = smooth | {None: weight / (total + weight)}
+    return {doc: math.fsum(math.log10(probability(w[i - 7:i], w[i])) for i in range(7, len(w))) for doc, w in whole.items()}
+
+
 def verdict(url):
     found = re.match(r"(?s).*?://([^/?#]*)([^?#]*)", url or "")
     host, path = (found[1].translate(LOWER), found[2]) if found else ("", "")

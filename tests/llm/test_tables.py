@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from apothecary.llm import byte_bpe, chat, decontamination, embeddings, licences, simhash, suffix_tree, urls
 from tests.conftest import data_root
@@ -57,6 +58,24 @@ def test_word_baseline_and_suffix_tree(spark, folder):
     assert sum(r["base_score"] for r in held_out) < sum(r["score"] for r in held_out) < 0
 
 
+def test_suffix_tree_keeps_rare_contexts_of_large_corpora(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "CHUNK", 1 << 20)
+    passage = "zyx qwv jkp " * 2
+    filler = [(i, f"{i} the same few words again " * 2_000) for i in range(100)]  # 6 MB
+    texts = [*((-i, passage) for i in range(1, 6)), (-6, passage), *filler]
+    found = suffix_tree.score_texts(spark.createDataFrame(texts, "doc_id long, text string"), F.col("doc_id") != -6)
+    score = {r["doc_id"]: r["score"] for r in found.collect()}[-6]
+    assert score / len(passage) > -0.35  # five occurrences make each byte likely
+
+
+def test_suffix_tree_equals_plain_version(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "CHUNK", 20_000)
+    documents = rows(spark, os.path.join(data_root(), "sf0.001"), "documents", "doc_id", "text")[:60]
+    expected = brute.tree_scores(documents, lambda doc: doc % 3 > 0)
+    found = suffix_tree.score_texts(spark.createDataFrame(documents, "doc_id long, text string"), F.col("doc_id") % 3 > 0)
+    assert {r["doc_id"]: r["score"] for r in found.collect()} == pytest.approx(expected, rel=1e-5)
+
+
 def test_url_rules(spark, folder):
     given = dict(rows(spark, folder, "pages", "page_id", "url"))
     for r in urls.page_verdicts(spark, folder).collect():
