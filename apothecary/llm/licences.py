@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,20 +19,53 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-#: Usual licence notices, with the label that a text block containing one gets.
+_GNU = {"gpl": "gnu general public license", "lgpl": "gnu lesser general public license", "agpl": "gnu affero general public license"}
+#: Other names of licences, whose words also stand consecutively.
+NAMES = {
+    "apache license 2 0": "apache-2",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "cc by sa": "cc-by-sa",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "cc by nd": "cc-by-nd",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "mozilla public license v 2 0": "mpl-2",
+    "mozilla public license version 2": "mpl-2",
+    "mozilla public license 2 0": "mpl-2",
+    "bsd style license": "bsd",
+    "bsd license": "bsd",
+    "free and unencumbered software released into the public domain": "unlicense",
+} | {
+    name: f"{short}-{version}"
+    for short, version in (("gpl", 2), ("gpl", 3), ("lgpl", 3), ("agpl", 3))
+    for name in (f"{_GNU[short]} version {version}", f"{_GNU[short]} v{version}", f"{short} version {version}", f"{short} v{version}", f"{short}v{version}")
+}
+_GNU_NOTICE = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the {0} as published by the "
+    "Free Software Foundation, either version {1} of the License, or (at your option) any later version. This program is "
+    "distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
+    "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {0} for more details.")
+#: Licence notices: the label that a text block containing one gets, the words by which it differs from similar
+#: notices and which must stand there consecutively, and its text.
 TEMPLATES = [
-    ("mit", "Released under the MIT License"),
-    ("apache-2", "Licensed under the Apache License, Version 2.0"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
-    ("cc-by-nd", "Licensed under CC BY-ND 4.0"),
-    ("gpl-2", "This work is licensed under the GNU General Public License, version 2"),
-    ("gpl-3", "This work is licensed under the GNU General Public License, version 3"),
-    ("lgpl-3", "Licensed under the GNU Lesser General Public License, version 3"),
-    ("agpl-3", "Licensed under the GNU Affero General Public License, version 3"),
-    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("bsd", "Use of this source code is governed by a BSD-style license"),
-    ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("mit", [], "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+     "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights "
+     "to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to "
+     "whom the Software is furnished to do so, subject to the following conditions"),
+    ("apache-2", ["apache"], "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+     "compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless "
+     "required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" "
+     "BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language "
+     "governing permissions and limitations under the License."),
+    *((f"{short}-{version}", [_GNU[short], f"version {version}"], _GNU_NOTICE.format(_GNU[short], version))
+      for short, version in (("gpl", 2), ("gpl", 3), ("lgpl", 3), ("agpl", 3))),
+    ("mpl-2", ["mozilla"], "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
+     "was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    ("bsd", [], "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+     "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
+     "conditions and the following disclaimer."),
+    ("unlicense", [], "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
+     "publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any "
+     "purpose, commercial or non-commercial, and by any means."),
 ]
 #: The share of a template's distinct words that a block must hold.
 CONTAINMENT = 0.95
@@ -51,8 +86,13 @@ def phrase_places(tokens: Column, phrase: str) -> Column:
         F.array().cast("array<int>"))
 
 
-def _template_words(templates: list[tuple[str, str]]) -> list[tuple[str, list[str]]]:
-    return [(label, sorted(set(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())))) for label, text in templates]
+def spaced(tokens: Column) -> Column:
+    """The words with a blank before and after each."""
+    return F.concat(F.lit(" "), F.array_join(tokens, " "), F.lit(" "))
+
+
+def _template_words(templates: list[tuple[str, list[str], str]]) -> list[tuple[str, list[str], list[str]]]:
+    return [(label, own, sorted(set(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())))) for label, own, text in templates]
 
 
 def _needed(size: int, containment: float) -> int:
@@ -60,32 +100,33 @@ def _needed(size: int, containment: float) -> int:
 
 
 def template_blocks(documents: DataFrame, frequency: dict[str, int], id_col: str = "doc_id", text_col: str = "text",
-                    templates: list[tuple[str, str]] = TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
+                    templates: list[tuple[str, list[str], str]] = TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
     """(id, text_hash, line, label, contained): every line that holds enough of a template's words.
 
     An exact containment join. Words are ordered by ``frequency``, the number of documents that hold
     them, rarest first. A line that holds ``needed`` of a template's words must hold one of its rarest
     ``size - needed + 1`` (prefix filter), must have that many words (length filter), and the places of
     a common word in both orders must leave room for the rest (positional filter). What passes is
-    verified. Only lines' words that occur in templates take part, since no other can be shared.
+    verified, with the words that tell it from similar templates. Only lines' words that occur in templates take part, since no other can be shared.
     """
-    vocabulary = sorted({w for _, tokens in _template_words(templates) for w in tokens},
+    vocabulary = sorted({w for *_, tokens in _template_words(templates) for w in tokens},
                         key=lambda w: (frequency.get(w, 0), w))
     rank = {w: i for i, w in enumerate(vocabulary)}
     entries = []
-    for label, tokens in _template_words(templates):
+    for label, own, tokens in _template_words(templates):
         ordered = sorted(tokens, key=rank.__getitem__)
         needed = _needed(len(ordered), containment)
-        entries += [(w, i, label, needed, ordered) for i, w in enumerate(ordered[:len(ordered) - needed + 1])]
+        entries += [(w, i, label, own, needed, ordered) for i, w in enumerate(ordered[:len(ordered) - needed + 1])]
     index = documents.sparkSession.createDataFrame(
-        entries, "token string, place int, label string, needed int, template array<string>")
+        entries, "token string, place int, label string, own array<string>, needed int, template array<string>")
     # a cheap test that whole texts must pass before they are cut into lines and words
     rare = "(?i)" + "|".join(sorted({re.escape(e[0]) for e in entries}))
     lines = documents.where(F.col(text_col).rlike(rare)).select(
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.posexplode_outer(F.split(text_col, "\n")).alias("line", "block"))
     shared = F.array_intersect(F.array(*map(F.lit, vocabulary)), words(F.col("block")))  # keeps the first array's order
-    lines = lines.where(F.col("block").rlike(rare)).select("id", "text_hash", "line", shared.alias("shared"))
-    fewest = min(e[3] for e in entries)
+    lines = lines.where(F.col("block").rlike(rare)).select(
+        "id", "text_hash", "line", shared.alias("shared"), spaced(words(F.col("block"))).alias("block"))
+    fewest = min(e[4] for e in entries)
     tokens = lines.where(F.size("shared") >= fewest).select("*", F.posexplode_outer("shared").alias("at", "token"))
     common = F.size(F.array_intersect("template", "shared"))
     room = F.least("at", "place") + 1 + F.least(F.size("shared") - F.col("at") - 1, F.size("template") - F.col("place") - 1)
@@ -93,27 +134,35 @@ def template_blocks(documents: DataFrame, frequency: dict[str, int], id_col: str
         tokens.join(F.broadcast(index), "token")  # at most all words of the templates
         .where(F.size("shared") >= F.col("needed")).where(room >= F.col("needed"))
         .where(common >= F.col("needed"))
+        .where(F.forall("own", lambda phrase: F.col("block").contains(F.concat(F.lit(" "), phrase, F.lit(" ")))))
         .select("id", "text_hash", "line", "label", (common / F.size("template")).alias("contained")).distinct()
     )
 
 
 def scan_licences(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  phrases: dict[str, str] = PHRASES, templates: list[tuple[str, str]] = TEMPLATES,
+                  phrases: dict[str, str] = PHRASES, templates: list[tuple[str, list[str], str]] = TEMPLATES,
                   containment: float = CONTAINMENT) -> DataFrame:
     """One row per document with the licences it names.
 
     ``n_words``; ``n_base``, the places of all phrases, with ``first_word`` and ``last_word``, the
     smallest and largest word position among them (null without any); ``base_labels`` and ``labels``,
-    sorted arrays, the latter with those of matching templates; ``score``, 1 where a phrase stands, else
+    sorted arrays, the latter with those of other names and matching templates; ``score``, 1 where a phrase or name stands, else
     the largest share of a template found in one line, else 0. Null and blank texts have none.
     """
-    vocabulary = sorted({w for _, tokens in _template_words(templates) for w in tokens})
+    vocabulary = sorted({w for *_, tokens in _template_words(templates) for w in tokens})
     tokens = F.col("tokens")
     texts = documents.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), words(F.col(text_col)).alias("tokens"))
     places = [phrase_places(tokens, phrase) for phrase in phrases]
-    profile = materialise(texts.select(
+    by_label: dict[str, list[str]] = {}
+    for name, label in NAMES.items():
+        by_label.setdefault(label, []).append(name)
+    text = F.col("spaced")
+    named = F.array_compact(F.array(*(
+        F.when(reduce(or_, (text.contains(f" {name} ") for name in names)), F.lit(label)) for label, names in by_label.items())))
+    profile = materialise(texts.withColumn("spaced", spaced(tokens)).select(
         "id", "text_hash", F.size(tokens).cast("bigint").alias("n_words"), F.array(*places).alias("places"),
-        F.array_intersect(F.array(*map(F.lit, vocabulary)), tokens).alias("present")), "licence-words")
+        F.array_intersect(F.array(*map(F.lit, vocabulary)), tokens).alias("present"),
+        named.alias("named")), "licence-words")
     counted = profile.select(F.explode("present").alias("word")).groupBy("word").count().collect()  # template words only
     blocks = template_blocks(documents, {r["word"]: r["count"] for r in counted}, id_col, text_col, templates, containment)
     found = blocks.groupBy(F.col("id").alias("found_id"), F.col("text_hash").alias("found_hash")).agg(
@@ -127,8 +176,8 @@ def scan_licences(documents: DataFrame, id_col: str = "doc_id", text_col: str =
         F.col("id").alias(id_col), "n_words", F.size("all").cast("bigint").alias("n_base"),
         F.array_min("all").cast("bigint").alias("first_word"), F.array_max("all").cast("bigint").alias("last_word"),
         F.col("base").alias("base_labels"),
-        F.array_sort(F.array_union("base", F.coalesce("found", none))).alias("labels"),
-        F.when(F.size("all") > 0, 1.0).otherwise(F.coalesce("contained", F.lit(0.0))).alias("score"))
+        F.array_sort(F.array_union(F.array_union("base", "named"), F.coalesce("found", none))).alias("labels"),
+        F.when((F.size("all") > 0) | (F.size("named") > 0), 1.0).otherwise(F.coalesce("contained", F.lit(0.0))).alias("score"))
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

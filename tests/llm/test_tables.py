@@ -46,6 +46,22 @@ def test_phrases(spark, folder):
     assert all(("gpl-3" in r["labels"]) == (notice in (texts[r["doc_id"]] or "")) for r in found)
 
 
+def licence_labels(spark, texts):
+    found = licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return [r["labels"] for r in sorted(found)]
+
+
+def test_licence_notices_with_other_words(spark):
+    notices = {label: text for label, _, text in licences.TEMPLATES}
+    assert licence_labels(spark, [
+        "Licensed under the GNU General Public License v3",
+        notices["gpl-2"].replace("program", "library").replace("hope", "belief"),
+        notices["lgpl-3"].replace("useful, ", ""),
+        notices["mit"].replace("hereby ", "").replace("furnished", "given"),
+        "Any person may use a copy of the software without restriction",
+    ]) == [["gpl-3"], ["gpl-2"], ["lgpl-3"], ["mit"], []]
+
+
 def test_word_baseline_and_suffix_tree(spark, folder):
     expected = brute.base_scores(rows(spark, folder, "documents", "doc_id", "text"))
     found = suffix_tree.document_scores(spark, folder).collect()
