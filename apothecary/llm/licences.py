@@ -101,13 +101,16 @@ def _needed(size: int, containment: float) -> int:
 
 def template_blocks(documents: DataFrame, frequency: dict[str, int], id_col: str = "doc_id", text_col: str = "text",
                     templates: list[tuple[str, list[str], str]] = TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
-    """(id, text_hash, line, label, contained): every line that holds enough of a template's words.
+    """(id, text_hash, start, label, contained): every block that holds enough of a template's words.
+
+    Blocks are runs of words, whatever lines they stand on. They overlap so that any run as long as the
+    longest template lies within one.
 
     An exact containment join. Words are ordered by ``frequency``, the number of documents that hold
-    them, rarest first. A line that holds ``needed`` of a template's words must hold one of its rarest
+    them, rarest first. A block that holds ``needed`` of a template's words must hold one of its rarest
     ``size - needed + 1`` (prefix filter), must have that many words (length filter), and the places of
     a common word in both orders must leave room for the rest (positional filter). What passes is
-    verified, with the words that tell it from similar templates. Only lines' words that occur in templates take part, since no other can be shared.
+    verified, with the words that tell it from similar templates. Only blocks' words that occur in templates take part, since no other can be shared.
     """
     vocabulary = sorted({w for *_, tokens in _template_words(templates) for w in tokens},
                         key=lambda w: (frequency.get(w, 0), w))
@@ -119,15 +122,18 @@ def template_blocks(documents: DataFrame, frequency: dict[str, int], id_col: str
         entries += [(w, i, label, own, needed, ordered) for i, w in enumerate(ordered[:len(ordered) - needed + 1])]
     index = documents.sparkSession.createDataFrame(
         entries, "token string, place int, label string, own array<string>, needed int, template array<string>")
-    # a cheap test that whole texts must pass before they are cut into lines and words
+    # a cheap test that whole texts must pass before they are cut into blocks
     rare = "(?i)" + "|".join(sorted({re.escape(e[0]) for e in entries}))
-    lines = documents.where(F.col(text_col).rlike(rare)).select(
-        F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.posexplode_outer(F.split(text_col, "\n")).alias("line", "block"))
-    shared = F.array_intersect(F.array(*map(F.lit, vocabulary)), words(F.col("block")))  # keeps the first array's order
-    lines = lines.where(F.col("block").rlike(rare)).select(
-        "id", "text_hash", "line", shared.alias("shared"), spaced(words(F.col("block"))).alias("block"))
+    length = max(len(re.findall(r"\w+", text)) for *_, text in templates)
+    texts = documents.where(F.col(text_col).rlike(rare)).select(
+        F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), words(F.col(text_col)).alias("tokens"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("tokens"), F.lit(1)), F.lit(length))
+    blocks = texts.select("id", "text_hash", F.explode(F.transform(starts, lambda start: F.struct(
+        start.alias("start"), F.slice("tokens", start, 2 * length).alias("tokens")))).alias("block"))
+    shared = F.array_intersect(F.array(*map(F.lit, vocabulary)), F.col("block.tokens"))  # keeps the first array's order
+    blocks = blocks.select("id", "text_hash", "block.start", shared.alias("shared"), spaced(F.col("block.tokens")).alias("block"))
     fewest = min(e[4] for e in entries)
-    tokens = lines.where(F.size("shared") >= fewest).select("*", F.posexplode_outer("shared").alias("at", "token"))
+    tokens = blocks.where(F.size("shared") >= fewest).select("*", F.posexplode_outer("shared").alias("at", "token"))
     common = F.size(F.array_intersect("template", "shared"))
     room = F.least("at", "place") + 1 + F.least(F.size("shared") - F.col("at") - 1, F.size("template") - F.col("place") - 1)
     return (
@@ -135,7 +141,7 @@ def template_blocks(documents: DataFrame, frequency: dict[str, int], id_col: str
         .where(F.size("shared") >= F.col("needed")).where(room >= F.col("needed"))
         .where(common >= F.col("needed"))
         .where(F.forall("own", lambda phrase: F.col("block").contains(F.concat(F.lit(" "), phrase, F.lit(" ")))))
-        .select("id", "text_hash", "line", "label", (common / F.size("template")).alias("contained")).distinct()
+        .select("id", "text_hash", "start", "label", (common / F.size("template")).alias("contained")).distinct()
     )
 
 
@@ -147,7 +153,7 @@ def scan_licences(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     ``n_words``; ``n_base``, the places of all phrases, with ``first_word`` and ``last_word``, the
     smallest and largest word position among them (null without any); ``base_labels`` and ``labels``,
     sorted arrays, the latter with those of other names and matching templates; ``score``, 1 where a phrase or name stands, else
-    the largest share of a template found in one line, else 0. Null and blank texts have none.
+    the largest share of a template found in one block, else 0. Null and blank texts have none.
     """
     vocabulary = sorted({w for *_, tokens in _template_words(templates) for w in tokens})
     tokens = F.col("tokens")

@@ -1,6 +1,7 @@
 """The jobs on delivered tables equal plain-Python versions, on regular and on odd rows."""
 
 import os
+import textwrap
 from collections import defaultdict
 
 import pytest
@@ -62,6 +63,12 @@ def test_licence_notices_with_other_words(spark):
     ]) == [["gpl-3"], ["gpl-2"], ["lgpl-3"], ["mit"], []]
 
 
+def test_licence_notices_over_several_lines(spark):
+    wrapped = [textwrap.fill(text, 60, initial_indent="# ", subsequent_indent="# ") for *_, text in licences.TEMPLATES]
+    texts = ["word " * before + text.replace("Public License, v", "Public Licence, v") for before in (0, 150) for text in wrapped]
+    assert licence_labels(spark, texts) == [[label] for label, *_ in licences.TEMPLATES] * 2
+
+
 def test_word_baseline_and_suffix_tree(spark, folder):
     expected = brute.base_scores(rows(spark, folder, "documents", "doc_id", "text"))
     found = suffix_tree.document_scores(spark, folder).collect()
