@@ -73,14 +73,15 @@ def linked_pairs(left: np.ndarray, right: np.ndarray, unit_left: np.ndarray, uni
 def _compare(threshold: float, axes: np.ndarray | None):
     """Compares the vectors of two blocks and returns, per vector, its links and the smallest vector it hangs on."""
 
-    def compare(pair: pd.DataFrame) -> pd.DataFrame:
+    def compare(key: tuple, pair: pd.DataFrame) -> pd.DataFrame:
+        _, first, last = key
         pair = pair.sort_values(["block", "id"], ignore_index=True)
         unit = _unit(pair["vector"])
         turned = (unit @ axes if axes is not None and len(axes) == unit.shape[1] else unit).astype(np.float32)
         copies, block = pair["copies"].to_numpy(), pair["block"].to_numpy()
         links, hangs = np.zeros(len(pair), np.int64), np.arange(len(pair))
-        border = int(np.searchsorted(block, block[-1]))
-        same = border == 0
+        same = first == last
+        border = 0 if same else int(np.searchsorted(block, last))  # without vectors in either block, nothing is compared
         low, high = turned.min(axis=0), None
         for i in range(0, len(pair) if same else border, TILE_ROWS):
             rows = slice(i, min(i + TILE_ROWS, len(pair) if same else border))

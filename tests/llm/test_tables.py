@@ -32,6 +32,13 @@ def test_embedding_groups(spark, folder):
     assert got == brute.cosine_links(rows(spark, folder, "embeddings", "vec_id", "embedding"))
 
 
+def test_embedding_links_of_mixed_lengths(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK_ROWS", 4)
+    vectors = [(i, [1.0, i / 4, (i % 3) / 2]) for i in range(12)] + [(20 + i, [1.0, i / 100]) for i in range(3)]
+    found = embeddings.near_duplicates(spark.createDataFrame(vectors, "vec_id long, embedding array<double>")).collect()
+    assert {(*r, r[0] == r[2]) for r in found} == brute.cosine_links(vectors)
+
+
 def test_contamination(spark, folder):
     got = {tuple(r) for r in decontamination.document_contamination(spark, folder).collect()}
     assert got == brute.contamination(rows(spark, folder, "documents", "doc_id", "text"), rows(spark, folder, "benchmark", "item_id", "text"))
