@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from apothecary.llm.components import connected_components
-from apothecary.llm.storage import limit_batches, materialise, read_table
+from apothecary.llm.storage import free_name, limit_batches, materialise, read_table
 
 BITS = 64
 SEED = 42
@@ -89,6 +89,12 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     document's own included. Null and blank texts have fingerprint 0 and link like others. Rows
     that repeat an id are kept; a null id never names a component unless it stands alone.
     """
+    return _grouped(documents, id_col, text_col, shingle_words, max_bits).drop("group")
+
+
+def _grouped(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+             shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """``near_duplicates`` with ``group``, the smallest fingerprint of the component: ids may be in several."""
     marked = materialise(
         documents.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("fp")),
         "fingerprints")
@@ -97,23 +103,27 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     named = distinct.join(linked.withColumnRenamed("node", "fp"), "fp", "left").where(
         "component is not null or copies > 1").withColumn("component", F.coalesce("component", "fp"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = named.join(smallest, "component").select("fp", "component_id")
+    groups = named.join(smallest, "component").select("fp", "component_id", "component")
     return marked.join(groups, "fp", "left").select(
         F.col("id").alias(id_col), F.col("fp").alias("fingerprint"),
-        F.coalesce("component_id", "id").alias("component_id"))
+        F.coalesce("component_id", "id").alias("component_id"), F.coalesce("component", "fp").alias("group"))
 
 
 def keep_one_each(documents: DataFrame) -> DataFrame:
     """One document of each near-duplicate group, that with the smallest ``doc_id``; columns unchanged.
 
-    Of rows that repeat an id, one stays. Rows without an id cannot be told apart and all stay.
+    Of rows that repeat an id, one stays in each group. Rows without an id cannot be told apart and all stay.
     """
-    found = near_duplicates(documents.where("doc_id is not null"))
+    found = _grouped(documents.where("doc_id is not null"))
     others = found.where("component_id <> doc_id").select("doc_id").distinct()
     repeated = materialise(found.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
     kept = documents.join(materialise(others, "near-copies"), "doc_id", "left_anti").select(documents.columns)
     once = kept.join(repeated, "doc_id", "left_anti").select(documents.columns)
-    return once.union(kept.join(repeated, "doc_id", "left_semi").select(documents.columns).dropDuplicates(["doc_id"]))
+    fp, group = free_name(documents, "fp"), free_name(documents, "group")
+    first = found.where("component_id = doc_id").join(repeated, "doc_id", "left_semi").select(
+        "doc_id", F.col("fingerprint").alias(fp), F.col("group").alias(group)).distinct()
+    several = documents.join(repeated, "doc_id", "left_semi").withColumn(fp, fingerprint(F.col("text")))
+    return once.union(several.join(first, ["doc_id", fp]).dropDuplicates(["doc_id", group]).select(documents.columns))
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

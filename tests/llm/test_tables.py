@@ -27,6 +27,13 @@ def test_simhash_groups(spark, folder):
     assert got == brute.simhash(rows(spark, folder, "documents", "doc_id", "text"))
 
 
+def test_different_texts_under_one_id_stay(spark):
+    copied, other, third = "one text that is copied", "quite another text without a copy", "a third text of its own"
+    documents = [(1, copied), (2, copied), (2, other), (2, other), (3, third), (3, "and a fourth one"), (None, copied)]
+    kept = simhash.keep_one_each(spark.createDataFrame(documents, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted({*documents} - {(2, copied)}, key=str)
+
+
 def test_embedding_groups(spark, folder):
     got = {tuple(r) for r in embeddings.embedding_duplicates(spark, folder).collect()}
     assert got == brute.cosine_links(rows(spark, folder, "embeddings", "vec_id", "embedding"))
