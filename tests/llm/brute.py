@@ -138,3 +138,49 @@ def conversation(turns):
     """From (turn, role, text) in order."""
     loss = "".join(t or "" for _, role, t in turns if role == "assistant")
     return len(turns), sha("".join(f"{role or ''}\n{t or ''}\n" for _, role, t in turns)), len(loss), sha(loss)
+
+
+def shared_lines(documents):
+    """By plain loops: lines, dropped lines and the hash of what is left of each (id, text)."""
+    lines = {doc: (text or "").split("\n") for doc, text in documents}
+    keys = {doc: [line.strip(" \t\n\x0b\f\r").translate(LOWER) for line in own] for doc, own in lines.items()}
+    holders = defaultdict(set)
+    for doc, own in keys.items():
+        for key in own:
+            holders[key].add(doc)
+    for doc, own in lines.items():
+        kept = [line for line, key in zip(own, keys[doc], strict=True)
+                if len(key) < 40 or len(holders[key]) < 5 or doc == max(holders[key])]
+        yield doc, len(own), len(own) - len(kept), sha("\n".join(kept))
+
+
+def infilled(doc, text):
+    """Form, parts and the transformed text of one document."""
+    text = text or ""
+    digest = hashlib.sha256(f"1:{doc}".encode()).hexdigest()
+    h1, h2, h3, h4 = (int(digest[i:i + 8], 16) for i in range(0, 32, 8))
+    first, second = sorted((h1 % (len(text) + 1), h2 % (len(text) + 1)))
+    if not text or any(mark in text for mark in ("<P>", "<S>", "<M>")) or h3 % 100 >= 90:
+        return "plain", None, None, text
+    prefix, middle, suffix = text[:first], text[first:second], text[second:]
+    if h4 % 100 < 20:
+        return "spm", len(prefix), len(middle), f"<S>{suffix}<P>{prefix}<M>{middle}"
+    return "psm", len(prefix), len(middle), f"<P>{prefix}<S>{suffix}<M>{middle}"
+
+
+def clusters(vectors):
+    """(id, cluster, squared distance) and the centroids after ten rounds, in plain integers."""
+    whole = [(i, [math.floor(1024 * x) for x in v]) for i, v in vectors
+             if v is not None and len(v) == 64 and all(x is not None and math.isfinite(x) for x in v)]
+    centroids = [v for _, v in sorted(whole, key=lambda r: hashlib.sha256(f"3:{r[0]}".encode()).hexdigest())[:8]]
+
+    def nearest(v):
+        return min((sum((a - b) ** 2 for a, b in zip(v, c, strict=True)), k) for k, c in enumerate(centroids))
+
+    for _ in range(10):
+        members = defaultdict(list)
+        for _, v in whole:
+            members[nearest(v)[1]].append(v)
+        for k, own in members.items():
+            centroids[k] = [sum(column) // len(own) for column in zip(*own, strict=True)]
+    return {(i, k, distance) for i, v in whole for distance, k in [nearest(v)]}, centroids
