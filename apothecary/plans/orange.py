@@ -10,7 +10,7 @@ rows. The roll-up to applications uses only partially aggregatable functions (``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apothecary.contracts import conform
@@ -36,26 +36,27 @@ def cleaned(df: DataFrame) -> DataFrame:
     return clean_all(df, keep=POSITION_COLUMNS)
 
 
+def product_columns() -> dict[str, Column]:
+    """The product dimension's columns from cleaned product rows, by name."""
+    form, route = split_form_route("df_route")
+    return {
+        "ApplNo": F.col("appl_no"),
+        "ProductNo": F.col("product_no"),
+        "TradeName": F.col("trade_name"),
+        "ActiveIngredient": F.col("ingredient"),
+        "Strength": F.col("strength"),
+        "DosageForm": form,
+        "Route": route,
+        "ReferenceListedDrugFlag": yes_no("rld"),
+        "ReferenceStandardFlag": yes_no("rs"),
+        "MarketingStatus": F.col("type"),
+        "TECode": F.get(split_code_list("te_code"), 0),
+    }
+
+
 def dim_product(products: DataFrame) -> DataFrame:
     """One conformed row per product row; repeats across snapshots are kept."""
-    p = cleaned(products)
-    form, route = split_form_route("df_route")
-    return conform(
-        p.select(
-            F.col("appl_no").alias("ApplNo"),
-            F.col("product_no").alias("ProductNo"),
-            F.col("trade_name").alias("TradeName"),
-            F.col("ingredient").alias("ActiveIngredient"),
-            F.col("strength").alias("Strength"),
-            form.alias("DosageForm"),
-            route.alias("Route"),
-            yes_no("rld").alias("ReferenceListedDrugFlag"),
-            yes_no("rs").alias("ReferenceStandardFlag"),
-            F.col("type").alias("MarketingStatus"),
-            F.get(split_code_list("te_code"), 0).alias("TECode"),
-        ),
-        "ob_dim_product",
-    )
+    return conform(cleaned(products).select(*[c.alias(name) for name, c in product_columns().items()]), "ob_dim_product")
 
 
 def _first_filled(value: str):
