@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apothecary.plans.orange import PRODUCT_FILE_COLUMNS
@@ -36,9 +36,10 @@ EXCLUSIVITY_COLUMNS = {
 }
 
 
-def _lacks_product_headers():
+def _lacks_product_headers() -> Column:
+    """Whether a products member lacks a header name; one without any line lacks them all."""
     wanted = F.array(*map(F.lit, PRODUCT_HEADERS))
-    return (F.col("source") == "products") & (F.size(F.array_except(wanted, "header")) > 0)
+    return (F.col("source") == "products") & (F.size(F.array_except(wanted, F.coalesce("header", F.array().cast("array<string>")))) > 0)
 
 
 def left_out(headers: DataFrame, missing: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def drug_rows(records: DataFrame, headers: DataFrame) -> dict[str, DataFrame]:
     """
     usable = headers.groupBy("path").agg(
         F.count_distinct("source").alias("members"), F.bool_or(_lacks_product_headers()).alias("lacking"),
-    ).where((F.col("members") == len(landing.ARCHIVE_ROLES)) & ~F.col("lacking")).select("path")
+    ).where((F.col("members") == len(landing.ROLES)) & ~F.col("lacking")).select("path")
     given = records.join(usable, "path", "left_semi")
     picks = landing.fuzzy_picks(headers)
     position = [F.struct("path", "rec_no").alias("ord"), F.col("path").alias("src_file")]

@@ -62,24 +62,24 @@ def serving_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(serving.serving_tables(spark, data_dir), _root(spark, SERVING))
 
 
-def _ingested(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Parse the landing zone, publish its records, rejected files and missing members; return one of them."""
-    files = read_input(spark, data_dir, "landed_files")
+def _ingested(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """Open every landed file once; publish what is found, the rejected files and the missing members."""
     root = _root(spark, "landing")
-    publish({"raw_records": landing.landing_zone_records(files)}, root)
-    records = read_published(spark, root, "raw_records")
-    publish({"rejected_files": landing.rejected_files(files, records), "missing_members": landing.missing_members(files)}, root)
-    return read_published(spark, root, name)
+    publish({"parsed_files": landing.parsed_files(files)}, root)
+    parsed = read_published(spark, root, "parsed_files")
+    publish({"rejected_files": landing.rejected_files(files, parsed), "missing_members": landing.lacking_members(parsed)}, root)
+    return parsed
 
 
 def landing_zone_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the landing zone's tables, by path."""
-    return _ingested(spark, data_dir, "raw_records").orderBy("path", "member", "rec_no")
+    return landing.table_records(_ingested(spark, read_input(spark, data_dir, "landed_files"))).orderBy("path", "member", "rec_no")
 
 
 def landing_zone_rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed file that gives no records, with the reason."""
-    return _ingested(spark, data_dir, "rejected_files")
+    _ingested(spark, read_input(spark, data_dir, "landed_files"))
+    return read_published(spark, _root(spark, "landing"), "rejected_files")
 
 
 def orange_book_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,12 +87,13 @@ def orange_book_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Archives left out are published with their reason as ``left_out_archives``.
     """
-    files = read_input(spark, data_dir, "landed_files")
-    root = _root(spark, "landing")
-    publish({"member_records": landing.tilde_tables(files), "member_headers": landing.tilde_headers(files)}, root)
-    records, headers = (read_published(spark, root, name) for name in ("member_records", "member_headers"))
-    publish({"left_out_archives": landed.left_out(headers, landing.missing_members(files))}, root)
-    return publish(orange.build_tables(**landed.drug_rows(records, headers)), _root(spark, CURATED))
+    return publish(_drug_tables(spark, _ingested(spark, read_input(spark, data_dir, "landed_files"))), _root(spark, CURATED))
+
+
+def _drug_tables(spark: SparkSession, parsed: DataFrame) -> dict[str, DataFrame]:
+    headers = landing.member_headers(parsed)
+    publish({"left_out_archives": landed.left_out(headers, landing.lacking_members(parsed))}, _root(spark, "landing"))
+    return orange.build_tables(**landed.drug_rows(landing.tilde_records(parsed), headers))
 
 
 def _biologics_from_files(spark: SparkSession, files: DataFrame, force: bool) -> list[tuple[bool, str, str, int]]:

@@ -1,30 +1,29 @@
 """Landing-zone ingestion: raw downloads in, one long table of raw records out.
 
 Input is a DataFrame of landed files ``(path, modification_time, length, content)`` - the shape
-of Spark's ``binaryFile`` source (see ``read_landing_zone``). Every file is handled by the task
-that holds it:
-
-* admission, signature checks and encoding decisions are Spark expressions on the first bytes;
-* archives, RFC 4180 records and workbooks are opened by small Python decoders inside
-  ``mapInPandas`` / pandas UDFs (``sources.decoders``), Arrow batch by batch;
-* header search, ragged-row repair, padding and trimming are array expressions on each file's
-  records, so no file is ever regrouped through a shuffle.
+of Spark's ``binaryFile`` source (see ``read_landing_zone``). Admission and signature checks are
+Spark expressions on a file's first bytes. ``parsed_files`` then opens every file once, in the task
+that holds it, and streams out what it finds: archive members, table headers and records, each as a
+row of its own. All other functions select from these rows, so a job that needs several of
+them can write the rows once and read them back.
 
 Row order within a table is explicit (``rec_no``); order across files is by path.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from typing import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 from apothecary.contracts import CURATED_TABLES
+from apothecary.functions.batches import map_batches
 from apothecary.functions.text import WHITE_SPACE, normalise_header, normalise_header_text, trim_space
 from apothecary.sources import decoders
 
@@ -37,8 +36,8 @@ MIN_BYTES = 1024
 PAGE_MARKERS = ("<html", "<!doctype")
 PAGE_PROBE_BYTES = 200
 
-# Base names of the three approved-drug archive members, by role.
-ARCHIVE_ROLES = (("products", "products.txt"), ("patent", "patent.txt"), ("exclusivity", "exclusivity.txt"))
+# The three approved-drug archive members.
+ROLES = tuple(decoders.ARCHIVE_ROLES.values())
 
 # Magic numbers of files that are not text, as hex prefixes, by signature name.
 MAGIC_PREFIXES = (
@@ -51,13 +50,6 @@ MAGIC_PREFIXES = (
 HTML_PROBE_BYTES = 256
 HTML_STARTS = ("<!doctype html", "<html")
 
-# Header cells that identify the real header record of a biologic export.
-EXPORT_HEADER_CELLS = ("n/r/u", "bla number", "applicant")
-
-# Delimiters a loose text file may use, in order of preference when counts tie.
-SNIFF_DELIMITERS = ("~", "|", ",", "\t", ";", "^", ":")
-
-
 
 def read_landing_zone(spark: SparkSession, path: str) -> DataFrame:
     """A landing folder as landed files, read with Spark's ``binaryFile`` source."""
@@ -136,466 +128,196 @@ def file_signatures(files: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- archives
-
-MEMBERS_SCHEMA = (
-    "path string, opened boolean, has_txt boolean, member_pos int, member string, "
-    "base_rank int, content binary"
-)
-
-
-def _open_archives(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = ["path", "opened", "has_txt", "member_pos", "member", "base_rank", "content"]
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):  # one archive is held at a time
-            members = decoders.zip_members(content)
-            if members is None:
-                yield pd.DataFrame([(path, False, False, None, None, None, None)], columns=columns)
-                continue
-            bases = [name.rsplit("/", 1)[-1].lower() for _, name, _ in members]
-            has_txt = any(b.endswith(".txt") for b in bases)
-            seen: dict[str, int] = {}
-            for (pos, name, data), base in zip(members, bases):
-                seen[base] = seen.get(base, 0) + 1
-                yield pd.DataFrame([(path, True, has_txt, pos, name, seen[base], data)], columns=columns)
-
-
-def archive_members(files: DataFrame) -> DataFrame:
-    """One row per file member of every admitted archive (archive order kept in ``member_pos``).
-
-    ``has_txt`` tells whether the archive holds any .txt member; ``base_rank`` is the member's
-    occurrence number among members sharing its lower-cased base name. Archives that cannot be
-    opened give a single row with ``opened`` false.
-    """
-    zips = admitted(files).where(F.col("kind") == "zip").select("path", "content")
-    return zips.mapInPandas(_open_archives, MEMBERS_SCHEMA)
-
-
-def _member_role() -> Column:
-    base = F.lower(_base_name(F.col("member")))
-    role = F.lit(None).cast("string")
-    for name, file_name in ARCHIVE_ROLES:
-        role = F.when((base == file_name) & (F.col("base_rank") == 1), F.lit(name)).otherwise(role)
-    ext = _extension(F.col("member"))
-    other = F.when(ext.isin("csv", "xlsx"), ext)
-    return F.when(F.col("has_txt"), role).otherwise(other)
+# ---------------------------------------------------------------- opening files
 
+PARSED_SCHEMA = f"path string, {decoders.ROW_SCHEMA}"
+FORMATS = ("member", "tilde", "export", "sheet")
 
-def classified_members(files: DataFrame) -> DataFrame:
-    """Opened archive members with their role: products, patent, exclusivity, csv or xlsx."""
-    m = archive_members(files).where(F.col("opened"))
-    return m.withColumn("role", _member_role())
 
-
-def _members_with_extension(files: DataFrame, ext: str) -> DataFrame:
-    """(path, member, content) of every archive member with the given extension (any case)."""
-    m = archive_members(files).where(F.col("opened"))
-    return m.where(_extension(F.col("member")) == ext).select("path", "member", "content")
-
-
-def scan_archive_members(files: DataFrame) -> DataFrame:
-    """(path, role, member, found): required members of approved-drug archives, or their tables."""
-    m = classified_members(files).select("path", "has_txt", "member_pos", "member", "role")
-    found = m.where(F.col("role").isNotNull())
-    expected = (
-        m.where(F.col("has_txt")).select("path").distinct()
-        .select("path", F.explode(F.array(*[F.lit(r) for r, _ in ARCHIVE_ROLES])).alias("role"))
-    )
-    tilde = expected.join(found.select("path", "role", "member"), ["path", "role"], "left").select(
-        "path", "role", "member", F.col("member").isNotNull().alias("found")
-    )
-    tables = found.where(~F.col("has_txt")).select("path", "role", "member", F.lit(True).alias("found"))
-    return tilde.unionByName(tables)
-
-
-def missing_members(files: DataFrame) -> DataFrame:
-    """(path, role) of every approved-drug archive lacking a required member."""
-    return scan_archive_members(files).where(~F.col("found")).select("path", "role")
+def _reads() -> Column:
+    """As what a landed file is to be read: several kinds may fit, or none."""
+    path, kind = F.lower("path"), _extension(F.col("path"))
+    usable = F.col("reason").isNull()
+    loose = (kind == "txt") & (F.col("length") >= MIN_BYTES) & _signature().isNull()
+    return F.array_compact(F.array(
+        F.when(usable & (kind == "zip"), "archive"), F.when(usable & (kind == "xlsx"), "workbook"),
+        F.when(usable & (kind == "csv") & path.contains("purple"), "export"),
+        F.when(_curated_name().isin(*CURATED_TABLES), "string"), F.when(loose, "loose")))
 
 
-# ---------------------------------------------------------------- encodings and tilde text
-
+# The kinds of files in which each format is found.
+FOUND_IN = {
+    "member": ("archive",), "tilde": ("archive",), "export": ("archive", "export"), "sheet": ("archive", "workbook"),
+    "string": ("string",), "loose": ("loose",),
+}
 
-def _byte_is_zero(hexed: Column, i: int) -> Column:
-    return F.substring(hexed, 2 * i - 1, 2) == "00"
 
+def parsed_files(files: DataFrame, *formats: str) -> DataFrame:
+    """What is found in landed files, as rows of ``PARSED_SCHEMA``; see ``decoders.Row``.
 
-def decide_encoding(content: Column) -> Column:
-    """BOM first, then the NUL pattern of UTF-16 without BOM, then valid UTF-8, else cp1252."""
-    hexed = F.hex(F.substring(content, 1, 6))
-    return (
-        F.when(hexed.startswith("EFBBBF"), F.lit("utf-8-sig"))
-        .when(hexed.startswith("FFFE") | hexed.startswith("FEFF"), F.lit("utf-16"))
-        .when(
-            _byte_is_zero(hexed, 2) & _byte_is_zero(hexed, 4) & _byte_is_zero(hexed, 6) & ~_byte_is_zero(hexed, 1),
-            F.lit("utf-16le"),
-        )
-        .when(_byte_is_zero(hexed, 1) & _byte_is_zero(hexed, 3) & _byte_is_zero(hexed, 5), F.lit("utf-16be"))
-        .when(_is_utf8(content), F.lit("utf-8"))
-        .otherwise(F.lit("cp1252"))
-    )
+    Without ``formats`` these are the admitted files' tables and archive members. Each file is opened once
+    and read record by record; a file that cannot be opened gives a row ``unreadable``.
+    """
+    wanted = set(formats or FORMATS)
+    kinds = F.array(*[F.lit(kind) for kind in sorted({kind for name in wanted for kind in FOUND_IN[name]})])
+    called = admission(files).select("path", F.array_intersect(_reads(), kinds).alias("kinds"), "content").where(F.size("kinds") > 0)
 
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for path, kinds, content in zip(batch["path"], batch["kinds"], batch["content"], strict=True):
+                opened = partial(pa.BufferReader, content.as_buffer())
+                for row in decoders.file_rows(opened, kinds.as_py(), wanted):
+                    if row.format in wanted or row.format == "unreadable":
+                        yield path.as_py(), *row
 
-@pandas_udf(StringType())
-def _decode_udf(content: pd.Series, encoding: pd.Series) -> pd.Series:
-    return pd.Series([decoders.decode_text(c, e) for c, e in zip(content, encoding)], dtype=object)
+    return map_batches(called, rows, PARSED_SCHEMA)
 
 
-def decoded(df: DataFrame) -> DataFrame:
-    """Adds ``encoding`` and the decoded ``text`` of ``content``."""
-    enc = df.withColumn("encoding", decide_encoding(F.col("content")))
-    return enc.withColumn("text", _decode_udf(F.col("content"), F.col("encoding")))
+def _headers(parsed: DataFrame, name: str) -> DataFrame:
+    return parsed.where((F.col("format") == name) & (F.col("raw_no") == 0))
 
 
-def _with_context(arr: Column, ctx: Column) -> Column:
-    """Pair every element with a per-row value, so lambdas never re-evaluate outer expressions.
+def _records(parsed: DataFrame, *names: str) -> DataFrame:
+    """Kept records of some formats, numbered from 1 in each table."""
+    return parsed.where(F.col("format").isin(*names) & F.col("rec_no").isNotNull())
 
-    A lambda that refers to a column computed from the whole row would recompute it for each
-    element; the value is computed once here and carried inside the elements instead.
-    """
-    return F.zip_with(arr, F.array_repeat(ctx, F.size(arr)), lambda v, c: F.struct(v.alias("v"), c.alias("c")))
 
+# ---------------------------------------------------------------- archives
 
-def _lines(text: Column) -> Column:
-    return F.split(text, r"\r\n|\r|\n", -1)
 
+def scan_archive_members(files: DataFrame) -> DataFrame:
+    """(path, role, member, found): required members of approved-drug archives, or their tables."""
+    return archive_members(parsed_files(files, "member"))
 
-def _non_blank(lines: Column) -> Column:
-    return F.filter(lines, lambda l: _trim(l) != "")
 
+def archive_members(parsed: DataFrame) -> DataFrame:
+    members = parsed.where("format = 'member'").select("path", "role", "member", "action")
+    found = members.where("role is not null")
+    expected = members.where("action = 'drugs'").select("path").distinct().select(
+        "path", F.explode(F.array(*map(F.lit, ROLES))).alias("role"))
+    drugs = expected.join(found.select("path", "role", "member"), ["path", "role"], "left").select(
+        "path", "role", "member", F.col("member").isNotNull().alias("found"))
+    return drugs.unionByName(found.where("action = 'tables'").select("path", "role", "member", F.lit(True).alias("found")))
 
-def _aligned(cells: Column, n: Column) -> Column:
-    """Cells padded with null or cut to n, trimmed, blank to null."""
-    return F.when(
-        n > 0, F.transform(F.sequence(F.lit(0), n - 1), lambda i: _clean(F.get(cells, i)))
-    ).otherwise(F.array().cast("array<string>"))
 
+def missing_members(files: DataFrame) -> DataFrame:
+    """(path, role) of every approved-drug archive lacking a required member."""
+    return lacking_members(parsed_files(files, "member"))
 
-def _split_table(text: Column, split_line, min_header: int, ctx: Column | None = None) -> Column:
-    """struct(header, records) of a delimited text: long lines skipped, the rest kept in order.
 
-    ``split_line(line, ctx)`` splits one line; ``ctx`` is a per-file value (such as a sniffed
-    delimiter) handed to it through the elements rather than referenced from the lambda.
-    """
-    ctx = F.lit(None).cast("string") if ctx is None else ctx
-    lines = _non_blank(_lines(text))
-    with_ctx = _with_context(lines, ctx)
-    split = F.transform(with_ctx, lambda e: split_line(e["v"], e["c"]))
-    header = F.transform(F.get(split, 0), lambda h: _trim(h))
-    n = F.size(header)
-    data = F.slice(split, 2, F.greatest(F.size(split) - 1, F.lit(0)))
-    kept = F.transform(F.filter(_with_context(data, n), lambda e: F.size(e["v"]) <= e["c"]), lambda e: e["v"])
-    ok = (F.size(lines) >= 2) & (n >= min_header)
-    return F.when(ok, F.struct(header.alias("header"), kept.alias("records")))
-
-
-def _explode_records(df: DataFrame, table: str, *keep: str) -> DataFrame:
-    t = df.where(F.col(table).isNotNull())
-    return t.select(
-        *keep, F.col(f"{table}.header").alias("header"), F.posexplode(f"{table}.records").alias("p", "raw")
-    ).select(
-        *keep,
-        (F.col("p") + 1).cast("bigint").alias("rec_no"),
-        "header",
-        _aligned(F.col("raw"), F.size("header")).alias("cells"),
-    )
+def lacking_members(parsed: DataFrame) -> DataFrame:
+    return archive_members(parsed).where(~F.col("found")).select("path", "role")
 
 
-def tilde_members(files: DataFrame) -> DataFrame:
-    """Found products, patent and exclusivity members, decoded: path, member, role, encoding, text."""
-    m = classified_members(files).where(F.col("role").isin(*[r for r, _ in ARCHIVE_ROLES]))
-    return decoded(m).select("path", "member", "role", "encoding", "text")
+# ---------------------------------------------------------------- tables
 
 
 def scan_encoding_fallback(files: DataFrame) -> DataFrame:
-    """(path, member, encoding, header) of every found tilde member."""
-    t = tilde_members(files)
-    first = F.get(_lines(F.col("text")), 0)
-    return t.select(
-        "path", "member", "encoding",
-        F.transform(F.split(first, "~", -1), lambda h: _trim(h)).alias("header"),
-    )
+    """(path, member, encoding, header) of every found products, patent and exclusivity member."""
+    return _headers(parsed_files(files, "tilde"), "tilde").select("path", "member", "encoding", F.col("cells").alias("header"))
 
 
 def tilde_tables(files: DataFrame) -> DataFrame:
-    """(path, member, role, rec_no, header, cells) of every found tilde member."""
-    t = tilde_members(files).withColumn(
-        "table", _split_table(F.col("text"), lambda l, _: F.split(l, "~", -1), 3)
-    )
-    return _explode_records(t, "table", "path", "member", "role")
-
-
-def scan_tilde_text(files: DataFrame) -> DataFrame:
-    return tilde_tables(files).select("path", "member", "rec_no", "header", "cells")
-
-
-# ---------------------------------------------------------------- quoted CSV and workbooks
-
-
-@pandas_udf(ArrayType(ArrayType(StringType())))
-def _csv_udf(text: pd.Series) -> pd.Series:
-    return pd.Series([decoders.csv_records(t) for t in text], dtype=object)
+    """(path, member, role, rec_no, header, cells) of every found products, patent and exclusivity member."""
+    return tilde_records(parsed_files(files, "tilde"))
 
 
-@pandas_udf(StringType())
-def _utf8_udf(content: pd.Series) -> pd.Series:
-    return pd.Series([decoders.decode_text(c, "utf-8-sig") for c in content], dtype=object)
+def tilde_records(parsed: DataFrame) -> DataFrame:
+    return _records(parsed, "tilde").select("path", "member", "role", "rec_no", "header", "cells")
 
 
-def _is_utf8(content: Column) -> Column:
-    return F.is_valid_utf8(content.cast("string"))
-
-
-def _is_export_header(r: Column) -> Column:
-    cells = F.transform(r, lambda x: F.lower(_trim(x)))
-    return reduce(lambda a, b: a & b, [F.array_contains(cells, F.lit(h)) for h in EXPORT_HEADER_CELLS])
-
-
-def _repair(records: Column) -> Column:
-    """struct(raw_header, header, rows) for one table's records.
-
-    The header is the first export header record (else the first record); every later record
-    gets its repair action: dropped_blank, dropped_header, dropped_short, padded, truncated, kept.
-    """
-    flags = F.transform(records, _is_export_header)
-    found = F.array_position(flags, F.lit(True)).cast("int")
-    h = F.when(found > 0, found).otherwise(F.lit(1))
-    raw_header = F.get(records, h - 1)
-    header = F.transform(raw_header, lambda x: _trim(x))
-    n = F.size(header)
-    after = F.slice(records, h + 1, F.greatest(F.size(records) - h, F.lit(0)))
-
-    ctx = F.struct(n.alias("n"), F.transform(header, lambda x: F.coalesce(x, F.lit(""))).alias("key"))
-
-    def action(r: Column, c: Column) -> Column:
-        trimmed = F.transform(r, lambda x: F.coalesce(_trim(x), F.lit("")))
-        return (
-            F.when(F.forall(trimmed, lambda x: x == ""), F.lit("dropped_blank"))
-            .when(F.coalesce(trimmed == c["key"], F.lit(False)), F.lit("dropped_header"))
-            .when(F.size(r) * 2 < c["n"], F.lit("dropped_short"))
-            .when(F.size(r) < c["n"], F.lit("padded"))
-            .when(F.size(r) > c["n"], F.lit("truncated"))
-            .otherwise(F.lit("kept"))
-        )
-
-    rows = F.transform(
-        _with_context(after, ctx),
-        lambda e, i: F.struct(
-            (i + 1).cast("bigint").alias("raw_no"), action(e["v"], e["c"]).alias("action"), e["v"].alias("cells")
-        ),
-    )
-    return F.when(
-        F.size(records) > 0,
-        F.struct(raw_header.alias("raw_header"), header.alias("header"), rows.alias("rows")),
-    )
-
-
-KEPT_ACTIONS = ("padded", "truncated", "kept")
-
-
-def _kept_records(df: DataFrame, *keep: str) -> DataFrame:
-    """Kept rows of repaired tables, numbered 1.. among kept rows."""
-    t = df.where(F.col("t").isNotNull()).select(
-        *keep, F.col("t.header").alias("header"),
-        F.filter("t.rows", lambda r: r["action"].isin(*KEPT_ACTIONS)).alias("rows"),
-    )
-    return t.select(*keep, "header", F.posexplode("rows").alias("p", "r")).select(
-        *keep,
-        (F.col("p") + 1).cast("bigint").alias("rec_no"),
-        "header",
-        _aligned(F.col("r.cells"), F.size("header")).alias("cells"),
-    )
-
-
-def export_csv_tables(files: DataFrame) -> DataFrame:
-    """(path, member, t) for every biologic CSV export: bare files and archive members.
-
-    Content that is neither valid UTF-8 nor has the export header is no text table and gives none.
-    """
-    a = admitted(files)
-    bare = a.where((F.col("kind") == "csv") & F.lower("path").contains("purple")).select(
-        "path", F.lit(None).cast("string").alias("member"), "content"
-    )
-    zipped = _members_with_extension(files, "csv")
-    both = bare.unionByName(zipped).select(
-        "path", "member", _is_utf8(F.col("content")).alias("is_text"), _csv_udf(_utf8_udf(F.col("content"))).alias("records"))
-    text = both.where(F.col("is_text") | F.exists("records", _is_export_header))
-    return text.select("path", "member", _repair(F.col("records")).alias("t"))
+def scan_tilde_text(files: DataFrame) -> DataFrame:
+    return tilde_tables(files).drop("role")
 
 
 def scan_preamble_csv(files: DataFrame) -> DataFrame:
-    return _kept_records(export_csv_tables(files), "path", "member")
+    """Records of biologic CSV exports, bare or in archives, below their title lines."""
+    return _records(parsed_files(files, "export"), "export").select("path", "member", "rec_no", "header", "cells")
 
 
 def repair_ragged_rows(files: DataFrame) -> DataFrame:
     """(path, member, raw_no, action) for every record after the header of each CSV export."""
-    t = export_csv_tables(files).where(F.col("t").isNotNull())
-    return t.select("path", "member", F.explode("t.rows").alias("r")).select(
-        "path", "member", F.col("r.raw_no").alias("raw_no"), F.col("r.action").alias("action")
-    )
-
-
-SHEETS_SCHEMA = "path string, member string, sheet_pos int, sheet string, records array<array<string>>"
-
-
-def _open_workbooks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = ["path", "member", "sheet_pos", "sheet", "records"]
-    for batch in batches:
-        for path, member, content in zip(batch["path"], batch["member"], batch["content"]):
-            try:
-                sheets = decoders.workbook_sheets(content)
-            except Exception:
-                sheets = None
-            for pos, name, records in sheets or []:
-                yield pd.DataFrame([(path, member, pos, name, records)], columns=columns)
-
-
-def workbook_tables(files: DataFrame) -> DataFrame:
-    """(path, member, sheet, t): every sheet of admitted workbooks, bare or inside archives."""
-    a = admitted(files)
-    bare = a.where(F.col("kind") == "xlsx").select("path", F.lit(None).cast("string").alias("member"), "content")
-    zipped = _members_with_extension(files, "xlsx")
-    sheets = bare.unionByName(zipped).mapInPandas(_open_workbooks, SHEETS_SCHEMA)
-    return sheets.select("path", "member", "sheet", _repair(F.col("records")).alias("t"))
+    return parsed_files(files, "export").where("format = 'export' and raw_no > 0").select("path", "member", "raw_no", "action")
 
 
 def scan_workbook_sheets(files: DataFrame) -> DataFrame:
-    return _kept_records(workbook_tables(files), "path", "sheet")
+    return _records(parsed_files(files, "sheet"), "sheet").select("path", "sheet", "rec_no", "header", "cells")
 
 
-def _sheet_member(member: Column, sheet: Column) -> Column:
-    return F.when(member.isNull(), sheet).otherwise(F.concat_ws("!", member, sheet))
+def _member_name() -> Column:
+    """The member that a table stands in; for a sheet its name, after its archive member if it has one."""
+    return F.when(F.col("format") != "sheet", F.col("member")).when(F.col("member").isNull(), F.col("sheet")).otherwise(
+        F.concat_ws("!", "member", "sheet"))
 
 
 def landing_zone_records(files: DataFrame) -> DataFrame:
     """One long table of raw records of every parsed table in the landing zone."""
-    tilde = scan_tilde_text(files)
-    csvs = scan_preamble_csv(files)
-    sheets = _kept_records(workbook_tables(files), "path", "member", "sheet").select(
-        "path", _sheet_member(F.col("member"), F.col("sheet")).alias("member"), "rec_no", "header", "cells"
-    )
-    return tilde.unionByName(csvs).unionByName(sheets)
+    return table_records(parsed_files(files, "tilde", "export", "sheet"))
 
 
-@pandas_udf(BooleanType())
-def _opens_udf(content: pd.Series) -> pd.Series:
-    return content.map(lambda c: decoders.zip_members(c) is not None).astype(bool)
+def table_records(parsed: DataFrame) -> DataFrame:
+    return _records(parsed, "tilde", "export", "sheet").select("path", _member_name().alias("member"), "rec_no", "header", "cells")
 
 
-def rejected_files(files: DataFrame, records: DataFrame) -> DataFrame:
-    """(path, reason) of every landed file without any row in ``records``, with the first reason that fits.
+def rejected_files(files: DataFrame, parsed: DataFrame) -> DataFrame:
+    """(path, reason) of every landed file without any record, with the first reason that fits.
 
-    ``records`` are the files' ``landing_zone_records``, best read back from where they were written.
+    ``parsed`` are the files' ``parsed_files``, best read back from where they were written.
     """
-    known = admission(files)
-    packed = F.col("reason").isNull() & F.col("kind").isin("zip", "xlsx")
-    not_text = F.when((F.col("kind") == "csv") & ~_is_utf8(F.col("content")), "not_text")
-    reasons = known.where(~packed).select("path", F.coalesce("reason", not_text).alias("reason")).unionByName(
-        known.where(packed).select("path", F.when(~_opens_udf("content"), "unreadable_archive").alias("reason")))
-    silent = reasons.join(records.select("path").distinct(), "path", "left_anti")
-    return silent.select("path", F.coalesce("reason", F.lit("no_records")).alias("reason"))
+    not_text = F.when((_extension(F.col("path")) == "csv") & ~F.is_valid_utf8(F.col("content").cast("string")), "not_text")
+    reasons = admission(files).select("path", F.coalesce("reason", not_text).alias("reason"))
+    found = parsed.groupBy("path").agg(F.bool_or(F.col("rec_no").isNotNull()).alias("filled"),
+                                       F.bool_or((F.col("format") == "unreadable") & F.col("member").isNull()).alias("unreadable"))
+    unreadable = F.when(F.col("unreadable"), "unreadable_archive")
+    return reasons.join(found, "path", "left").where("filled is null or not filled").select(
+        "path", F.coalesce("reason", unreadable, F.lit("no_records")).alias("reason"))
 
 
 # ---------------------------------------------------------------- loose text, string CSV
 
 
-def loose_text_files(files: DataFrame) -> DataFrame:
-    """Loose .txt files of at least the minimum size that carry no foreign signature."""
-    txt = files.where((_extension(F.col("path")) == "txt") & (F.col("length") >= MIN_BYTES))
-    return txt.where(_signature().isNull())
-
-
-def _sniff(line: Column) -> Column:
-    """The most frequent listed delimiter of a line (ties in list order), or null if none occurs."""
-    n = len(SNIFF_DELIMITERS)
-    counts = [
-        F.struct(
-            (F.length(line) - F.length(F.replace(line, F.lit(d), F.lit("")))).alias("count"),
-            F.lit(n - i).alias("preference"),
-            F.lit(d).alias("delimiter"),
-        )
-        for i, d in enumerate(SNIFF_DELIMITERS)
-    ]
-    best = F.array_max(F.array(*counts))
-    return F.when(best["count"] > 0, best["delimiter"])
-
-
-def loose_text(files: DataFrame) -> DataFrame:
-    """Decoded loose text files with NUL removed, NBSP as space, and the sniffed delimiter."""
-    d = decoded(loose_text_files(files).select("path", "content"))
-    text = F.replace(F.replace(F.col("text"), F.lit("\u0000"), F.lit("")), F.lit("\u00a0"), F.lit(" "))
-    t = d.select("path", text.alias("text"))
-    first = F.get(_non_blank(_lines(F.col("text"))), 0)
-    return t.withColumn("delimiter", _sniff(first))
-
-
 def scan_sniffed_delimiter(files: DataFrame) -> DataFrame:
-    t = loose_text(files).where(F.col("delimiter").isNotNull())
-    pattern = F.concat(F.lit("\\Q"), F.col("delimiter"), F.lit("\\E"))
-    t = t.withColumn("table", _split_table(F.col("text"), lambda l, p: F.split(l, p, -1), 1, pattern))
-    return _explode_records(t, "table", "path", "delimiter")
+    """Records of loose text files that have a delimiter."""
+    return _records(parsed_files(files, "loose"), "loose").where("delimiter is not null").select("path", "delimiter", "rec_no", "header", "cells")
 
 
 def scan_whitespace_table(files: DataFrame) -> DataFrame:
-    t = loose_text(files).where(F.col("delimiter").isNull())
-    lines = F.transform(_non_blank(_lines(F.col("text"))), lambda l: F.split(_trim(l), f"[{WHITE_SPACE}]+", -1))
-    header = F.get(lines, 0)
-    n = F.size(header)
-    rest = F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0)))
-    rows = F.transform(F.filter(_with_context(rest, n), lambda e: F.size(e["v"]) == e["c"]), lambda e: e["v"])
-    t = t.select("path", F.when(n >= 2, F.struct(header.alias("header"), rows.alias("rows"))).alias("t"))
-    t = t.where(F.col("t").isNotNull())
-    return t.select("path", F.col("t.header").alias("header"), F.posexplode("t.rows").alias("p", "cells")).select(
-        "path", (F.col("p") + 1).cast("bigint").alias("rec_no"), "header", "cells"
-    )
+    """Records of loose text files whose columns are only aligned by white space."""
+    return _records(parsed_files(files, "loose"), "loose").where("delimiter is null").select("path", "rec_no", "header", "cells")
+
+
+def _curated_name() -> Column:
+    return F.regexp_extract(F.lower(_base_name(F.col("path"))), r"^(.*)\.csv$", 1)
 
 
 def curated_csv_files(files: DataFrame) -> DataFrame:
-    """Landed .csv files named like a curated table: path, table_name (lower case), content."""
-    base = F.lower(_base_name(F.col("path")))
-    name = F.regexp_extract(base, r"^(.*)\.csv$", 1)
-    return files.where(name.isin(*CURATED_TABLES)).select("path", name.alias("table_name"), "content")
+    """(path, table_name) of landed .csv files named like a curated table, in any case."""
+    return files.select("path", _curated_name().alias("table_name")).where(F.col("table_name").isin(*CURATED_TABLES))
 
 
 def scan_string_csv(files: DataFrame, null_tokens: tuple[str, ...] = ("",)) -> DataFrame:
     """Headered all-text CSV tables: nothing trimmed, cells equal to a null token become null."""
-    c = curated_csv_files(files).select("path", _csv_udf(_utf8_udf(F.col("content"))).alias("records"))
-    c = c.select("path", F.filter("records", lambda r: F.size(r) > 0).alias("records"))
-    c = c.where(F.size("records") > 0).select(
-        "path", F.get("records", 0).alias("header"), F.slice("records", 2, F.size("records")).alias("rows")
-    )
-    tokens = F.array(*[F.lit(t) for t in null_tokens]) if null_tokens else F.array().cast("array<string>")
-    n = F.size("header")
-    exploded = c.select("path", "header", F.posexplode("rows").alias("p", "r"))
-    cells = F.transform(
-        F.sequence(F.lit(0), n - 1),
-        lambda i: F.when(~F.array_contains(tokens, F.get(F.col("r"), i)), F.get(F.col("r"), i)),
-    )
-    return exploded.select("path", (F.col("p") + 1).cast("bigint").alias("rec_no"), "header", cells.alias("cells"))
+    tokens = F.array(*map(F.lit, null_tokens)).cast("array<string>")
+    cells = F.transform("cells", lambda c: F.when(~F.array_contains(tokens, c), c))
+    return _records(parsed_files(files, "string"), "string").select("path", "rec_no", "header", cells.alias("cells"))
 
 
 def scan_curated_override(files: DataFrame, force: bool = False) -> DataFrame:
     """(table_name, path, row_count) of landed files that already hold a curated table."""
     if force:
         return files.sparkSession.createDataFrame([], "table_name string, path string, row_count bigint")
-    names = curated_csv_files(files).select("path", "table_name")
     counts = scan_string_csv(files).groupBy("path").agg(F.count(F.lit(1)).alias("row_count"))
-    return names.join(counts, "path", "left").select(
+    return curated_csv_files(files).join(counts, "path", "left").select(
         "table_name", "path", F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count")
     )
 
 
 def duplicate_headers(files: DataFrame) -> DataFrame:
     """(path, member, name, occurrences, severity) for header names written more than once."""
-    exports = export_csv_tables(files).where(F.col("t").isNotNull()).select(
-        "path", "member", F.col("t.raw_header").alias("names")
-    )
-    plain = curated_csv_files(files).select(
-        "path", F.lit(None).cast("string").alias("member"), _csv_udf(_utf8_udf(F.col("content"))).alias("records")
-    ).select("path", "member", F.get(F.filter("records", lambda r: F.size(r) > 0), 0).alias("names"))
-    names = exports.unionByName(plain).select("path", "member", F.explode("names").alias("name"))
-    counted = names.groupBy("path", "member", "name").agg(F.count(F.lit(1)).alias("occurrences"))
-    return counted.where(F.col("occurrences") > 1).withColumn("severity", F.lit("ERROR"))
+    headers = parsed_files(files, "export", "string").where("raw_no = 0")
+    counted = headers.select("path", "member", "format", F.explode("cells").alias("name")).groupBy("path", "member", "format", "name").agg(
+        F.count(F.lit(1)).alias("occurrences"))
+    return counted.where(F.col("occurrences") > 1).drop("format").withColumn("severity", F.lit("ERROR"))
 
 
 # ---------------------------------------------------------------- header conformance
@@ -737,19 +459,18 @@ def _alias_map(source: Column) -> Column:
 
 
 def tilde_headers(files: DataFrame) -> DataFrame:
-    """(path, member, source, header) of every found products, patent and exclusivity member."""
-    return tilde_members(files).select(
-        "path", "member", F.col("role").alias("source"),
-        F.transform(F.split(F.get(_non_blank(_lines(F.col("text"))), 0), "~", -1), lambda h: _trim(h)).alias("header"),
-    )
+    """(path, member, source, header) of every found products, patent and exclusivity member; null without any line."""
+    return member_headers(parsed_files(files, "tilde"))
+
+
+def member_headers(parsed: DataFrame) -> DataFrame:
+    return _headers(parsed, "tilde").select("path", "member", F.col("role").alias("source"), "header")
 
 
 def header_tables(files: DataFrame) -> DataFrame:
     """(path, member, source, header) of every tilde member and CSV export."""
-    exports = export_csv_tables(files).where(F.col("t").isNotNull()).select(
-        "path", "member", F.lit("biologic").alias("source"), F.col("t.header").alias("header")
-    )
-    return tilde_headers(files).unionByName(exports)
+    parsed = parsed_files(files, "tilde", "export").where("raw_no = 0")
+    return parsed.select("path", "member", F.coalesce("role", F.lit("biologic")).alias("source"), "header")
 
 
 def alias_targets(headers: DataFrame) -> DataFrame:

@@ -25,12 +25,13 @@ def _save(files, folder):
 
 def test_archives_become_six_tables(spark, tmp_path):
     files = _files(spark, [
-        ("z/1.zip", _archive()), ("z/2.zip", _archive(patent=None)), ("z/3.zip", _archive(PRODUCTS.replace("RLD", "R.L.D.")))])
+        ("z/1.zip", _archive()), ("z/2.zip", _archive(patent=None)), ("z/3.zip", _archive(PRODUCTS.replace("RLD", "R.L.D."))),
+        ("z/4.zip", _archive(products=""))])
     counts = dict(map(tuple, refresh.orange_book_from_files(spark, _save(files, tmp_path)).collect()))
     assert counts == {name: 1 for name in counts} and len(counts) == 6
     headers = landing.tilde_headers(files)
     assert sorted(map(tuple, landed.left_out(headers, landing.missing_members(files)).collect())) == [
-        ("z/2.zip", "no patent member"), ("z/3.zip", "product headers missing")]
+        ("z/2.zip", "no patent member"), ("z/3.zip", "product headers missing"), ("z/4.zip", "product headers missing")]
     tables = orange.build_tables(**landed.drug_rows(landing.tilde_tables(files), headers))
     patent = tables["ob_fact_patent"].first()
     assert (patent.ApplNo, patent.PatentNo, str(patent.PatentExpiration), patent.PatentUseCode) == ("000001", "123", "2030-01-02", "U-1")
@@ -70,7 +71,7 @@ def test_every_file_gives_records_or_a_reason(spark):
         ("a/purple-cp1252.csv", _big(EXPORT).replace(b"Acme", b"Acm\xe9")), ("a/good.zip", _archive())])
     records = landing.landing_zone_records(files)
     assert {r.path for r in records.select("path").distinct().collect()} == {"a/purple-cp1252.csv", "a/good.zip"}
-    assert dict(map(tuple, landing.rejected_files(files, records).collect())) == {
+    assert dict(map(tuple, landing.rejected_files(files, landing.parsed_files(files)).collect())) == {
         "a/readme.md": "extension", "a/small.csv": "too_small", "a/page.csv": "web_page", "a/broken.zip": "unreadable_archive",
         "a/broken.xlsx": "unreadable_archive", "a/purple.csv": "not_text", "a/other.csv": "no_records", "a/old.xls": "no_records",
         "a/empty.zip": "no_records"}
