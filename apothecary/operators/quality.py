@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import _parse_datatype_string
 
@@ -125,54 +125,45 @@ def null_keys(measures: DataFrame) -> DataFrame:
 SAMPLE_SIZE = 3
 
 
+def _key_uses(name: str, df: DataFrame) -> DataFrame | None:
+    """(relation, is_child, key) for every row and every relation that the table has a part in; null keys stay."""
+    uses = []
+    for i, fk in enumerate(FOREIGN_KEYS):
+        if name in (fk.child, fk.parent) and set(fk.columns) <= set(df.columns):
+            filled = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in fk.columns])
+            key = F.when(filled, F.array(*[F.col(c).cast("string") for c in fk.columns]))
+            uses.append(F.struct(F.lit(i).alias("relation"), F.lit(name == fk.child).alias("is_child"), key.alias("key")))
+    return df.select(F.explode(F.array(*uses)).alias("use")).select("use.*") if uses else None
+
+
 def foreign_keys(tables: Tables) -> DataFrame:
     """Orphaned distinct child keys for every declared child-to-parent relation.
 
-    Three Spark jobs in all, whatever the number of relations: the row census (to skip
-    relations with an empty side), one union of per-relation orphan counts, and one union of
-    per-relation three-smallest samples.
+    Child and parent keys of all relations are stacked and grouped once, so every table is read once and
+    no table is joined. A key that a third of all rows share is one row per task when it is shuffled.
     """
     spark = _spark(tables)
-    counts = {r["table_name"]: r["row_count"] for r in row_census(tables).collect()}
-    usable, stats, samples = [], [], []
-    for i, fk in enumerate(FOREIGN_KEYS):
-        child, parent = tables.get(fk.child), tables.get(fk.parent)
-        cols = list(fk.columns)
-        if (
-            child is None or parent is None or not counts.get(fk.child) or not counts.get(fk.parent)
-            or not all(c in child.columns for c in cols) or not all(c in parent.columns for c in cols)
-        ):
-            continue
-        usable.append(i)
-        filled = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-        child_keys = child.select(*cols).where(filled).distinct()
-        parent_keys = parent.select(*cols).where(filled).distinct().withColumn("_in_parent", F.lit(True))
-        marked = child_keys.join(parent_keys, cols, "left")
-        stats.append(marked.agg(
-            F.lit(i).alias("rel"),
-            F.count(F.lit(1)).cast("bigint").alias("total"),
-            F.count_if(F.col("_in_parent").isNull()).cast("bigint").alias("orphans"),
-        ))
-        samples.append(
-            marked.where(F.col("_in_parent").isNull()).orderBy(*cols).limit(SAMPLE_SIZE)
-            .select(F.lit(i).alias("rel"), F.concat_ws("|", *cols).alias("s"), F.array(*cols).alias("k"))
-        )
-    by_rel = {}
-    if stats:
-        by_rel = {r["rel"]: (r["total"], r["orphans"]) for r in reduce(DataFrame.unionByName, stats).collect()}
-    picked: dict[int, list] = {}
-    if samples:
-        for r in reduce(DataFrame.unionByName, samples).collect():
-            picked.setdefault(r["rel"], []).append((tuple(r["k"]), r["s"]))
+    uses = [u for name, df in tables.items() if df is not None for u in [_key_uses(name, df)] if u is not None]
+    keys = _union(spark, uses, "relation int, is_child boolean, key array<string>").groupBy("relation", "key").agg(
+        F.bool_or("is_child").alias("in_child"), F.bool_or(~F.col("is_child")).alias("in_parent")).persist()
+    orphan = F.col("key").isNotNull() & ~F.col("in_parent")
+    found = {r["relation"]: r for r in keys.groupBy("relation").agg(
+        F.bool_or("in_child").alias("has_child"), F.bool_or("in_parent").alias("has_parent"),
+        F.count_if(F.col("in_child") & F.col("key").isNotNull()).alias("total"), F.count_if(orphan).alias("orphans")).collect()}
+    smallest = keys.where(orphan).withColumn("rank", F.row_number().over(Window.partitionBy("relation").orderBy("key"))).where(
+        F.col("rank") <= SAMPLE_SIZE)
+    samples: dict[int, list[str]] = {}
+    for r in smallest.orderBy("relation", "rank").collect():  # a few rows for each relation
+        samples.setdefault(r["relation"], []).append("|".join(r["key"]))
+    keys.unpersist()
     rows = []
     for i, fk in enumerate(FOREIGN_KEYS):
-        if i not in usable:
+        r = found.get(i)
+        if r is None or not (r["has_child"] and r["has_parent"]):
             rows.append((fk.child, fk.parent, None, None, None, None, None))
             continue
-        total, orphans = by_rel[i]
-        pct = math.floor(orphans * 1000.0 / total + 0.5) / 10 if total else None
-        sample = [s for _, s in sorted(picked.get(i, []), key=lambda x: x[0])]
-        rows.append((fk.child, fk.parent, total, orphans, pct, sample, "WARN" if orphans else None))
+        pct = math.floor(r["orphans"] * 1000.0 / r["total"] + 0.5) / 10 if r["total"] else None
+        rows.append((fk.child, fk.parent, r["total"], r["orphans"], pct, samples.get(i, []), "WARN" if r["orphans"] else None))
     return spark.createDataFrame(rows, FK_SCHEMA)
 
 
@@ -235,6 +226,21 @@ def quality_report(
     return _union(spark, parts, FINDINGS_SCHEMA)
 
 
+def table_findings(tables: Tables) -> DataFrame:
+    """(table_name, row_count, surplus_rows, null_key_rows, orphans, severity): one row per curated table.
+
+    A count is null where it does not apply: rows of a missing table, keys of a table without one or with an
+    error, orphans where the table is no child or either side is missing or empty.
+    """
+    contract = table_contract(tables)
+    measures = key_measures(tables, contract).select("table_name", "surplus_rows", "null_key_rows")
+    orphans = foreign_keys(tables).select(F.col("child").alias("table_name"), "orphans")  # a table is a child once at most
+    warned = F.greatest("surplus_rows", "null_key_rows", "orphans") > 0
+    return contract.join(measures, "table_name", "left").join(orphans, "table_name", "left").select(
+        "table_name", "row_count", "surplus_rows", "null_key_rows", "orphans",
+        F.when(F.col("status") == "error", "ERROR").when(warned, "WARN").alias("severity"))
+
+
 def passes(findings: DataFrame) -> bool:
     """The verdict on a findings table: any error fails it, warnings never do."""
     return findings.where(F.col("severity") == "ERROR").isEmpty()

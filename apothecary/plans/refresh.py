@@ -9,12 +9,14 @@
 
 from __future__ import annotations
 
+import logging
 import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from apothecary import catalog
 from apothecary.contracts import FOREIGN_KEYS, GROUPS, TABLES, load_order
 from apothecary.functions import clean, yes_no_bool
 from apothecary.operators import profile, quality
@@ -23,6 +25,8 @@ from apothecary.session import new_run_id, output_root, read_input
 from apothecary.sinks import COUNTS_SCHEMA, publish, read_published
 from apothecary.sources import landing
 
+logger = logging.getLogger(__name__)
+
 CURATED = "curated"
 STAGING = "staging"
 SERVING = "serving"
@@ -96,16 +100,10 @@ def _drug_tables(spark: SparkSession, parsed: DataFrame) -> dict[str, DataFrame]
     return orange.build_tables(**landed.drug_rows(landing.tilde_records(parsed), headers))
 
 
-def _biologics_from_files(spark: SparkSession, files: DataFrame, force: bool) -> list[tuple[bool, str, str, int]]:
-    names = [name for name, table in TABLES.items() if table.group == "pb"]
-    tables = {name: t for name, t in landing.adopted_tables(files, force).items() if name in names}
-    status = "adopted" if tables else "built"
-    if not tables:
-        root = _root(spark, "landing")
-        publish({"biologic_rows": landing.biologic_rows(landing.landing_zone_records(files))}, root)
-        tables = purple.build_tables(read_published(spark, root, "biologic_rows"))
-    rows = dict(map(tuple, publish(tables, _root(spark, CURATED)).collect()))  # a row per table
-    return [(force, name, status if name in rows else "skipped", rows.get(name, 0)) for name in names]
+def _biologic_tables(spark: SparkSession, files: DataFrame, parsed: DataFrame, force: bool) -> dict[str, DataFrame]:
+    """Biologic tables that landed ready-made; without any, or by force, those built from landed exports."""
+    adopted = {name: t for name, t in landing.adopted_tables(files, force).items() if TABLES[name].group == "pb"}
+    return adopted or purple.build_tables(landing.biologic_rows(landing.table_records(parsed)))
 
 
 def purple_book_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +112,14 @@ def purple_book_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns (force, table_name, status, row_count). Without force, one adopted table is enough to build none.
     """
     files = read_input(spark, data_dir, "landed_files")
-    rows = [row for force in (False, True) for row in _biologics_from_files(spark, files, force)]
-    return spark.createDataFrame(rows, "force boolean, table_name string, status string, row_count bigint")
+    parsed, out = _ingested(spark, files), []
+    names = [name for name, table in TABLES.items() if table.group == "pb"]
+    for force in (False, True):
+        tables = _biologic_tables(spark, files, parsed, force)
+        rows = dict(map(tuple, publish(tables, _root(spark, CURATED)).collect()))  # a row per table
+        status = "built" if force or not landing.adopted_names(files, names) else "adopted"
+        out += [(force, name, status if name in rows else "skipped", rows.get(name, 0)) for name in names]
+    return spark.createDataFrame(out, "force boolean, table_name string, status string, row_count bigint")
 
 
 def snapshot_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,11 +174,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         used.setdefault(fk.child, set()).update(fk.columns)
         used.setdefault(fk.parent, set()).update(fk.columns)
     built = curated.build_all(spark, data_dir)
-    keys = {name: built[name].select(*sorted(columns)).persist() for name, columns in used.items() if built.get(name) is not None}
-    found = quality.foreign_keys(keys)
-    for table in keys.values():  # the findings are rows by now
-        table.unpersist()
-    return found
+    return quality.foreign_keys({name: built[name].select(*sorted(columns)) for name, columns in used.items() if built.get(name) is not None})
 
 
 def profile_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,23 +238,33 @@ def _ensure_namespace(spark: SparkSession, database: str) -> str:
 
 def load_table(df: DataFrame | None, name: str, mode: str = "replace", database: str = DATABASE) -> int:
     """Load one table into ``database.name``; returns rows loaded (0 leaves the target untouched)."""
+    (_, status, rows), = load_tables({name: df}, mode, database)
+    if status == "failed":
+        raise RuntimeError(f"{name} could not be loaded")
+    return rows
+
+
+def load_tables(tables: dict[str, DataFrame | None], mode: str = "replace", database: str = DATABASE) -> list[tuple[str, str, int]]:
+    """Load tables in the given order as one change; returns (table_name, status, rows).
+
+    Missing and empty input is skipped and leaves its target untouched, and a table that fails does not stop the
+    rest. Readers see none of the new rows until all tables are written, then all of them.
+    """
     if mode not in ("replace", "append"):
         raise ValueError("mode must be 'replace' or 'append'")
-    if df is None:
-        return 0
-    spark = df.sparkSession
-    prepared = prepare_for_load(df)
-    rows = prepared.count()
-    if rows == 0:
-        return 0
-    location = _ensure_namespace(spark, database)
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in prepared.schema.fields)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({ddl}) USING parquet "
-        f"LOCATION '{os.path.join(location, name)}'"
-    )
-    prepared.write.insertInto(f"`{database}`.`{name}`", overwrite=(mode == "replace"))
-    return rows
+    out, load = [], None
+    for name, df in tables.items():
+        try:
+            if df is not None and load is None:
+                load = catalog.Load(df.sparkSession, database, _root(df.sparkSession, "catalog", database))
+            rows = 0 if df is None else load.write(name, prepare_for_load(df))
+            out.append((name, "loaded" if rows else "skipped", rows))
+        except Exception:
+            logger.exception("loading %s failed", name)
+            out.append((name, "failed", 0))
+    if load is not None:
+        load.commit(append=mode == "append")
+    return out
 
 
 def sink_table_load(spark: SparkSession, data_dir: str, table: str = "ob_dim_product", mode: str = "replace") -> DataFrame:
@@ -267,18 +277,9 @@ MANIFEST_SCHEMA = "table_name string, status string, rows bigint"
 
 
 def load_manifest(tables: dict, sources: tuple[str, ...] = GROUPS, database: str = DATABASE) -> list[tuple]:
-    """Load every chosen table in replace mode, parents first; a failure does not stop the rest."""
-    out = []
-    for name in load_order():
-        if TABLES[name].group not in sources:
-            out.append((name, "skipped", 0))
-            continue
-        try:
-            rows = load_table(tables.get(name), name, "replace", database)
-            out.append((name, "loaded" if rows > 0 else "skipped", rows))
-        except Exception:
-            out.append((name, "failed", 0))
-    return out
+    """Load every chosen table in replace mode, parents first, as one change; a failure does not stop the rest."""
+    chosen = {name: tables.get(name) for name in load_order() if TABLES[name].group in sources}
+    return load_tables(chosen, "replace", database) + [(name, "skipped", 0) for name in load_order() if name not in chosen]
 
 
 def sink_load_manifest(spark: SparkSession, data_dir: str, sources: tuple[str, ...] = GROUPS) -> DataFrame:
@@ -349,6 +350,64 @@ def full_refresh_run(spark: SparkSession, data_dir: str, force: bool = False, sk
     return spark.createDataFrame(rows, "table_name string, status string, row_count bigint")
 
 
+def _staged_from_files(spark: SparkSession, data_dir: str, files: DataFrame) -> tuple[dict, set[str]]:
+    """The curated tables of landed files and answers, staged out of readers' sight, and the names of those whose build failed."""
+    parsed = _ingested(spark, files)
+    builds = {
+        "ob": lambda: _drug_tables(spark, parsed),
+        "pb": lambda: _biologic_tables(spark, files, parsed, force=False),
+        "rxnorm": lambda: concepts.expand(*(read_input(spark, data_dir, t) for t in ("seed_names", "concept_responses")), persist=True).tables(),
+    }
+    staged, failed, root = {}, set(), _root(spark, STAGING, new_run_id())
+    for group, build in builds.items():
+        try:
+            built = {name: t for name, t in build().items() if name in TABLES}
+            publish(built, root)
+            staged |= {name: read_published(spark, root, name, t.schema) for name, t in built.items()}
+        except Exception:
+            logger.exception("building %s tables failed", group)
+            failed.update(name for name, t in TABLES.items() if t.group == group)
+    return staged, failed
+
+
+def run_from_files(spark: SparkSession, data_dir: str, database: str) -> list[tuple[bool, str, str, int]]:
+    """Build all tables from landed files, validate them, and load them into ``database`` if allowed, then by force.
+
+    Returns (force, table_name, status, row_count) for both runs. Tables whose build or load failed are ``failed``;
+    of the others all are ``blocked`` where an error forbids the load. What is loaded appears as one change.
+    """
+    files = read_input(spark, data_dir, "landed_files")
+    staged, failed = _staged_from_files(spark, data_dir, files)
+    root = _root(spark, FINDINGS)
+    publish({"quality_findings": findings({name: staged.get(name) for name in TABLES}, files)}, root)
+    errors, _ = quality.error_count(read_published(spark, root, "quality_findings"))
+    rows = []
+    for force in (False, True):
+        loads = {name: ("blocked", 0) for name in TABLES}
+        if force or not errors:
+            loads = {name: (status, count) for name, status, count in load_manifest(staged, database=database)}
+        rows += [(force, name, *(("failed", 0) if name in failed else loads[name])) for name in TABLES]
+    return rows
+
+
+def full_run_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``run_from_files`` into a database of its own, without earlier tables."""
+    rows = run_from_files(spark, data_dir, f"registry_{new_run_id()}")
+    return spark.createDataFrame(rows, "force boolean, table_name string, status string, row_count bigint")
+
+
+def check_loaded_tables(spark: SparkSession, database: str = DATABASE) -> DataFrame:
+    """Findings for each curated table as readers of ``database`` see it; the run fails if any is an ERROR."""
+    return quality.table_findings({name: catalog.loaded(spark, database, _root(spark, "catalog", database), name) for name in TABLES})
+
+
+def published_tables_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state of the tables that a full run from landed files leaves to readers."""
+    database = f"registry_{new_run_id()}"
+    run_from_files(spark, data_dir, database)
+    return check_loaded_tables(spark, database)
+
+
 def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every curated table as headered CSV, overwriting earlier output."""
     tables = curated.build_all(spark, data_dir)

@@ -693,6 +693,11 @@ def biologic_rows(records: DataFrame) -> DataFrame:
     return rows.select(F.struct("path", "member", "rec_no").alias("ord"), F.col("path").alias("src_file"), *[c for c, _ in EXPORT_COLUMNS])
 
 
+def adopted_names(files: DataFrame, names: list[str]) -> list[str]:
+    """Which of the named curated tables have landed ready-made."""
+    return [r["table_name"] for r in curated_csv_files(files).where(F.col("table_name").isin(names)).select("table_name").distinct().collect()]
+
+
 def adopted_tables(files: DataFrame, force: bool = False) -> dict[str, DataFrame]:
     """Curated tables delivered ready-made in the landing zone, typed by their contracts.
 
