@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import math
-import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,18 +41,23 @@ def split_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
-def _pieces(words: list[bytes]) -> Iterator[bytes]:
-    """A text in pieces of bounded size, each after the DEPTH bytes before it; words have one blank between."""
-    whole = END * DEPTH + b" ".join(words) + END
+def one_line(text: str | None) -> bytes:
+    """A text's words with one blank between."""
+    return b" ".join(split_words(text))
+
+
+def _pieces(line: bytes) -> Iterator[bytes]:
+    """A line and its end in pieces of bounded size, each after the DEPTH bytes before it."""
+    whole = END * DEPTH + line + END
     for start in range(0, len(whole) - DEPTH, BLOCK):
         yield whole[start:start + BLOCK + DEPTH]
 
 
-def grams(pieces: list[bytes]) -> np.ndarray:
-    """Each byte of the pieces with the DEPTH bytes before it, as one number: the byte highest, then the nearest."""
+def grams(pieces: list[bytes], size: int = DEPTH + 1) -> np.ndarray:
+    """Each byte of the pieces with the bytes before it, ``size`` in all, as one number: the byte highest, then the nearest."""
     data = np.frombuffer(b"".join(pieces), np.uint8)
     code = np.zeros(len(data) - DEPTH, np.uint64)
-    for i in range(DEPTH + 1):
+    for i in range(size):
         code <<= np.uint64(8)
         code |= data[DEPTH - i:len(data) - i]
     sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
@@ -62,11 +67,11 @@ def grams(pieces: list[bytes]) -> np.ndarray:
     return code[real]
 
 
-def _blocks(texts: Iterable[str | None]) -> Iterator[tuple[list[bytes], list[int]]]:
-    """Pieces of about BLOCK bytes together, and the number of the text that each belongs to."""
+def _blocks(lines: Iterable[bytes]) -> Iterator[tuple[list[bytes], list[int]]]:
+    """Pieces of about BLOCK bytes together, and the number of the line that each belongs to."""
     held, owners, size = [], [], 0
-    for i, text in enumerate(texts):
-        for piece in _pieces(split_words(text)):
+    for i, line in enumerate(lines):
+        for piece in _pieces(line):
             held.append(piece)
             owners.append(i)
             size += len(piece)
@@ -90,11 +95,11 @@ def _summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return codes[starts], np.add.reduceat(counts, starts)
 
 
-def count_grams(texts: Iterable[str | None], size: int = DEPTH + 1) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct grams of ``size`` bytes of some texts in order, and how often each occurs."""
+def count_grams(lines: Iterable[bytes], size: int = DEPTH + 1) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams of ``size`` bytes of some lines in order, and how often each occurs."""
     found, counts = [], []
-    for pieces, _ in _blocks(texts):
-        ordered = np.sort(grams(pieces) >> np.uint64(8 * (DEPTH + 1 - size)))
+    for pieces, _ in _blocks(lines):
+        ordered = np.sort(grams(pieces, size))
         starts = _starts(ordered)
         found.append(ordered[starts])
         counts.append(np.diff(starts, append=len(ordered)))
@@ -129,21 +134,38 @@ def probabilities(codes: np.ndarray, counts: np.ndarray, depths: range, shorter:
     return shorter
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """(word, count) over whole texts; the empty word counts the texts' ends."""
+def count_first(texts: DataFrame) -> DataFrame:
+    """(word, gram, count) over whole ``texts(text, learned)``, in one pass.
+
+    Words are those of learned texts; the empty word counts their ends. Grams of TRUNK bytes are those of all
+    texts, counted where they are learned from.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter = Counter()
+        seen, trunk = Counter(), {learned: np.zeros(1 << 8 * TRUNK, np.int64 if learned else bool) for learned in (True, False)}
         for batch in batches:
-            for text in batch["text"]:
-                seen.update(split_words(text))
-                seen[b""] += 1
-                if len(seen) > COUNTED:
-                    yield pd.DataFrame({"word": list(seen), "count": list(seen.values())})
-                    seen.clear()
-        yield pd.DataFrame({"word": list(seen), "count": list(seen.values())})
-
-    return texts.select("text").mapInPandas(count, "word binary, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
+            for learned, own in batch.groupby("learned")["text"]:
+                lines = [one_line(t) for t in own]
+                for pieces, _ in _blocks(lines):
+                    found = grams(pieces, TRUNK).astype(np.int64)
+                    if learned:
+                        order = np.sort(found)
+                        starts = _starts(order)
+                        trunk[True][order[starts]] += np.diff(starts, append=len(order))
+                    else:
+                        trunk[False][found] = True
+                for line in lines if learned else ():
+                    seen.update(line.split())
+                    seen[b""] += 1
+                    if len(seen) > COUNTED:
+                        yield pd.DataFrame({"word": list(seen), "gram": 0, "count": list(seen.values())})
+                        seen.clear()
+        yield pd.DataFrame({"word": list(seen), "gram": 0, "count": list(seen.values())})
+        codes = np.flatnonzero(trunk[False] | (trunk[True] > 0))
+        yield pd.DataFrame({"word": None, "gram": codes, "count": trunk[True][codes]})
+
+    return texts.select("text", "learned").mapInPandas(count, "word binary, gram long, count long").groupBy("word", "gram").agg(
+        F.sum("count").alias("count"))
 
 
 class Lookup:
@@ -177,12 +199,21 @@ class Lookup:
 
 def _packed(numbers: np.ndarray) -> bytes:
     """Numbers compressed with their first bytes together, then their second and so on."""
-    return zlib.compress(numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes(), 1)
+    return zstandard.compress(numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes(), 1)
 
 
 def _unpacked(packed: list[bytes], kind: type) -> np.ndarray:
     size = np.dtype(kind).itemsize
-    return np.concatenate([np.ascontiguousarray(np.frombuffer(zlib.decompress(p), np.uint8).reshape(size, -1).T).view(kind).ravel() for p in packed])
+    return np.concatenate([np.ascontiguousarray(np.frombuffer(zstandard.decompress(p), np.uint8).reshape(size, -1).T).view(kind).ravel() for p in packed])
+
+
+def _packed_codes(codes: np.ndarray) -> bytes:
+    """Codes in order, as steps from one to the next: most of their high bytes are 0."""
+    return _packed(np.diff(codes, prepend=np.uint64(0)))
+
+
+def _unpacked_codes(packed: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked([packed], np.uint64), dtype=np.uint64)
 
 
 def chunk_grams(chunks: DataFrame, parts: int) -> DataFrame:
@@ -193,11 +224,11 @@ def chunk_grams(chunks: DataFrame, parts: int) -> DataFrame:
 
     def count(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         chunk = key[0].as_py()
-        codes, counts = count_grams(t.as_py() for t in rows["text"])
+        codes, counts = count_grams(one_line(t.as_py()) for t in rows["text"])
         counts = (counts if chunk >= 0 else np.zeros_like(counts)).astype(np.int64)
         order, borders = _dealt(codes, parts)
         codes, counts = codes[order], counts[order]
-        out = [(part, _packed(codes[a:b]), _packed(counts[a:b])) for part, (a, b) in enumerate(zip(borders, borders[1:], strict=False)) if a < b]
+        out = [(part, _packed_codes(codes[a:b]), _packed(counts[a:b])) for part, (a, b) in enumerate(zip(borders, borders[1:], strict=False)) if a < b]
         part, packed, times = zip(*out, strict=True)
         return pa.table({"chunk": pa.array([chunk] * len(out), pa.int64()), "part": pa.array(part, pa.int64()),
                          "codes": pa.array(packed, pa.binary()), "counts": pa.array(times, pa.binary())})
@@ -205,19 +236,9 @@ def chunk_grams(chunks: DataFrame, parts: int) -> DataFrame:
     return chunks.groupBy("chunk").applyInArrow(count, "chunk long, part long, codes binary, counts binary")
 
 
-def learn_trunk(chunks: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """All grams of TRUNK bytes in order, with their probabilities; the alphabet bounds their number."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for batch in batches:
-            for learned, texts in batch.groupby("learned")["text"]:
-                more, times = count_grams(texts, TRUNK)
-                codes, counts = _summed(np.concatenate([codes, more]), np.concatenate([counts, times * learned]))
-        yield pd.DataFrame({"gram": codes.astype(np.int64), "count": counts})
-
-    rows = chunks.select("text", (F.col("chunk") >= 0).alias("learned")).mapInPandas(count, "gram long, count long").groupBy("gram").agg(
-        F.sum("count").alias("count")).toArrow().to_pandas().sort_values("gram")
+def learn_trunk(counted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All grams of TRUNK bytes in order, with their probabilities; there are at most 256**TRUNK."""
+    rows = counted.where("word is null").select("gram", "count").toArrow().sort_by("gram")
     codes = rows["gram"].to_numpy().astype(np.uint64)
     start = np.full(len(codes), 1 / 256)
     return codes, probabilities(codes, rows["count"].to_numpy(), range(TRUNK), start) if len(codes) else start
@@ -230,7 +251,7 @@ def look_up(counted: DataFrame, trunk: np.ndarray, after_trunk: np.ndarray) -> D
     """
 
     def of_part(rows: pa.Table) -> pa.Table:
-        packed = [_unpacked([p], np.uint64) for p in rows["codes"].to_pylist()]
+        packed = [_unpacked_codes(p) for p in rows["codes"].to_pylist()]
         codes = np.concatenate(packed)
         distinct, counts = _summed(codes, _unpacked(rows["counts"].to_pylist(), np.int64))
         shorter = after_trunk[np.searchsorted(trunk, distinct >> np.uint64(8 * (DEPTH - TRUNK + 1)))]
@@ -255,7 +276,8 @@ def score_texts(documents: DataFrame, learned: Column, id_col: str = "doc_id", t
     """
     limit_batches()
     learned = F.coalesce(learned, F.lit(False))
-    counted = materialise(count_words(documents.where(learned).select(F.col(text_col).alias("text"))), "words")
+    first = materialise(count_first(documents.select(F.col(text_col).alias("text"), learned.alias("learned"))), "first-counts")
+    counted = first.where("word is not null").select("word", "count")
     total, distinct = counted.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     below = total + 0.1 * (distinct + 1)
     common = counted.where((F.col("count") >= COMMON_SHARE * total) | (F.octet_length("word") == 0)).toArrow().to_pandas()
@@ -269,19 +291,20 @@ def score_texts(documents: DataFrame, learned: Column, id_col: str = "doc_id", t
     place = F.xxhash64(id_col, text_col)
     chunks = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                               F.when(learned, F.pmod(place, F.lit(own))).otherwise(-1 - F.pmod(place, F.lit(other))).alias("chunk"))
-    scores = look_up(chunk_grams(chunks, parts), *learn_trunk(chunks))  # one plan, in which the texts are dealt out once
+    scores = look_up(chunk_grams(chunks, parts), *learn_trunk(first))  # one plan, in which the texts are dealt out once
 
     def of_chunk(rows: pa.Table, found: pa.Table) -> pa.Table:
-        codes = count_grams(t.as_py() for t in rows["text"])[0]
+        lines = [one_line(t.as_py()) for t in rows["text"]]
+        codes = count_grams(lines)[0]
         values = _unpacked(found.sort_by("part")["scores"].to_pylist(), np.float32)
         table, score = Lookup(codes[_dealt(codes, parts)[0]], values), np.zeros(len(rows))
-        for pieces, owners in _blocks(t.as_py() for t in rows["text"]):
+        for pieces, owners in _blocks(lines):
             lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)) - DEPTH
             np.add.at(score, owners, np.add.reduceat(table.find(grams(pieces)).astype(np.float64), np.cumsum(lengths) - lengths))
         del codes, values, table
         n_tokens, known, base, rare = [], [], [], []
-        for text in rows["text"]:
-            words = split_words(text.as_py())
+        for line in lines:
+            words = line.split()
             shares = list(map(terms.get, words))
             rare.append([w for w, share in zip(words, shares, strict=True) if share is None])
             n_tokens.append(len(words) + 1)

@@ -2,6 +2,7 @@
 
 import os
 import textwrap
+import zlib
 from collections import defaultdict
 
 import pytest
@@ -91,8 +92,19 @@ def test_word_baseline_and_suffix_tree(spark, folder):
         *exact, base = expected[r["doc_id"]]
         assert [r["held_out"], r["n_tokens"], r["n_known"], r["train_tokens"]] == exact
         assert r["base_score"] == pytest.approx(base, rel=1e-9)
-    held_out = [r for r in found if r["held_out"]]
-    assert sum(r["base_score"] for r in held_out) < sum(r["score"] for r in held_out) < 0
+
+
+def test_suffix_tree_beats_the_word_baseline(spark, folder):
+    """On held-out texts of known words: the baseline prices an unknown word without spelling it."""
+    documents = rows(spark, folder, "documents", "doc_id", "text")
+    learned = [suffix_tree.split_words(text) for doc, text in documents if zlib.crc32(str(doc).encode()) % 10]
+    known = {word for text in learned for word in text}
+    given = [(doc, text if zlib.crc32(str(doc).encode()) % 10 else b" ".join(w for w in suffix_tree.split_words(text) if w in known).decode())
+             for doc, text in documents]
+    given = spark.createDataFrame(given, "doc_id long, text string")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    base, score = suffix_tree.score_texts(given, ~held_out).where(held_out).agg(F.sum("base_score"), F.sum("score")).first()
+    assert base < score < 0
 
 
 def test_suffix_tree_keeps_rare_contexts_of_large_corpora(spark, monkeypatch):
