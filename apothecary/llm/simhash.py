@@ -16,6 +16,8 @@ from apothecary.llm.storage import free_name, limit_batches, materialise, read_t
 
 BITS = 64
 SEED = 42
+#: Segments of a fingerprint, and most fingerprints that one segment value may return.
+SEGMENTS, CROWDED = 2, 32
 #: Shingles hashed at a time, so that a very long text needs no more memory than a short one.
 CHUNK = 100_000
 
@@ -54,19 +56,44 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
     return of_batch(text)
 
 
+def segment_values(fp: Column) -> list[Column]:
+    """The value of each segment, with the segment's number above its bits."""
+    width = BITS // SEGMENTS
+    return [F.shiftrightunsigned(fp, s * width).bitwiseAND(F.lit((1 << width) - 1)).bitwiseOR(F.lit(s << width)) for s in range(SEGMENTS)]
+
+
 def fingerprint_links(fingerprints: DataFrame, max_bits: int = 2) -> DataFrame:
     """Links (a, b) that connect all distinct ``fingerprints(fp)`` at ``max_bits`` or fewer differing bits.
 
-    A fingerprint has two 32-bit segments. It is filed in the index under every value within one bit
-    of it in either segment, the other segment unchanged. Two fingerprints differ by two bits or
-    fewer exactly if they meet under some value, wherever the bits lie. At most 65 distinct
-    fingerprints can meet under one value, so no bucket grows with the data, even within a large
-    group of near copies; linking neighbours within a bucket replaces all its pairs. Complete
-    distances are verified before a link counts.
+    Multi-index hashing: every fingerprint is filed in a table by the value of each of its two segments.
+    Fingerprints that differ by two bits differ by one at most in some segment, so each looks up all values within one
+    bit of its own, segment by segment, and what it finds there counts if the complete distance does.
+
+    A large group of near copies can crowd a value. The fingerprints that meet there are split by
+    the other segment too (``_crowded_links``), so that no lookup returns more than CROWDED of them.
     """
     if not 0 <= max_bits <= 2:
         raise ValueError("max_bits must be 0, 1 or 2")
     fp = F.col("fp")
+    table = fingerprints.select(fp.alias("other"), F.explode(F.array(*segment_values(fp))).alias("value"))
+    flips = [0, *(1 << bit for bit in range(BITS // SEGMENTS))] if max_bits >= SEGMENTS else [0]
+    lookups = fingerprints.select("fp", F.explode(F.array(*[v.bitwiseXOR(F.lit(flip)) for v in segment_values(fp) for flip in flips])).alias("value"))
+    crowded = materialise(table.groupBy("value").count().where(F.col("count") > CROWDED).select("value"), "crowded-segments")
+    found = lookups.join(table.join(crowded, "value", "left_anti"), "value").where(
+        F.bit_count(fp.bitwiseXOR(F.col("other"))).between(1, max_bits)).select(fp.alias("a"), F.col("other").alias("b"))
+    if crowded.isEmpty():
+        return found
+    return found.union(_crowded_links(materialise(lookups.join(crowded, "value", "left_semi").select("fp").distinct(), "crowded-fingerprints"), max_bits))
+
+
+def _crowded_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
+    """The links of fingerprints that share segments, looked up by both segments together.
+
+    Each is filed under every complete value within one bit of it. Two fingerprints differ by two bits or fewer
+    exactly if they meet under some value, and at most 65 can meet under one. Linking neighbours there
+    replaces all pairs.
+    """
+    fp = F.col("fp")
     ball = F.array(fp, *(fp.bitwiseXOR(F.lit(_signed(1 << bit))) for bit in range(BITS)))
     near = fingerprints.select("fp", F.explode(ball).alias("value"))
     if max_bits == 2:

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from apothecary.llm.sampling import consistent_labels, sampled_texts, some_ids
 from apothecary.llm.storage import fold, free_name, limit_batches, materialise, read_table
 
-#: Most toxic and other documents that training uses, and the longest text in bytes among them.
-TOXIC, OTHER, LONGEST = 800, 1_200, 10_000
+#: Most toxic and other documents that training uses.
+TOXIC, OTHER = 800, 1_200
+#: Training reads texts of up to so many characters whole, and of longer ones so many spans of so many words.
+LONGEST, SPANS, SPAN = 10_000, 12, 128
 FOLDS, HELD_OUT_FOLD = 5, 0
 #: Words in a window, and from one window's start to the next.
 WINDOW, STRIDE = 32, 16
@@ -23,6 +25,8 @@ HIDDEN, WORD, CHARS, ATTENTION, BUCKETS = 8, 8, 8, 8, 1 << 15
 GRAMS = (3, 5)
 #: Words a task remembers before it starts anew, and windows scored at a time.
 KNOWN_WORDS, BLOCK = 200_000, 4_096
+#: Windows in a training step, and the fewest rounds over the texts and steps in all.
+STEP, EPOCHS, STEPS = 256, 8, 100
 
 find_words = re.compile(r"[^\W\d_]+").findall
 
@@ -154,17 +158,59 @@ class Network:
         return g, np.einsum("btwg,wxg->btx", d_projected, p["inputs"], optimize=True)
 
 
-def _evidence(texts: list[list[str]], toxic: np.ndarray) -> np.ndarray:
+def _count_buckets(seen: np.ndarray, words: list[str], label: int) -> None:
+    """Add a text to ``seen``: a row for each label, a column for each n-gram bucket and a last one for all texts."""
+    seen[label, -1] += 1
+    if words:
+        seen[label, np.unique(character_grams(list(set(words)))[0])] += 1
+
+
+def _log_odds(seen: np.ndarray) -> np.ndarray:
     """How much likelier each n-gram bucket is to occur in a toxic text than in another, as log odds above 0."""
-    seen = np.zeros((2, BUCKETS))
-    for label, words in zip(toxic, texts, strict=True):
-        if words:
-            seen[int(label), np.unique(character_grams(list(set(words)))[0])] += 1
-    share = (seen + 0.5) / (np.array([[np.sum(toxic == 0)], [np.sum(toxic == 1)]]) + 1)
+    share = (seen[:, :-1] + 0.5) / (seen[:, -1:] + 1)
     return np.clip(np.log(share[1] / share[0]) - 1, 0, 4).astype(np.float32)
 
 
-def train(texts: list[str], toxic: np.ndarray, epochs: int = 8, seed: int = 7) -> Network:
+def _evidence(texts: list[list[str]], toxic: np.ndarray) -> np.ndarray:
+    seen = np.zeros((2, BUCKETS + 1))
+    for label, words in zip(toxic, texts, strict=True):
+        _count_buckets(seen, words, int(label))
+    return _log_odds(seen)
+
+
+def sample_evidence(sample: DataFrame) -> np.ndarray:
+    """The evidence of ``sample(text, label)``, counted over whole texts where they are."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = np.zeros((2, BUCKETS + 1), np.int64)
+        for batch in batches:
+            for text, label in zip(batch["text"], batch["label"], strict=True):
+                _count_buckets(seen, split_words(text), int(label))
+        yield pd.DataFrame({"at": np.arange(seen.size), "count": seen.ravel()})
+
+    sums = sample.select("text", "label").mapInPandas(count, "at long, count long").groupBy("at").agg(F.sum("count").alias("count"))
+    found, seen = sums.toArrow(), np.zeros(2 * (BUCKETS + 1))
+    seen[found["at"].to_numpy()] = found["count"].to_numpy()
+    return _log_odds(seen.reshape(2, -1))
+
+
+def excerpt(text: str | None, evidence: np.ndarray) -> str:
+    """A text as training sees it: a long one as its spans with the strongest evidence, in their order."""
+    if len(text or "") <= LONGEST:
+        return text or ""
+    words = split_words(text)
+    distinct = list(dict.fromkeys(words))
+    if len(words) <= SPANS * SPAN:
+        return " ".join(words)
+    grams, starts = character_grams(distinct)
+    level = dict(zip(distinct, np.maximum.reduceat(evidence[grams], starts).tolist(), strict=True))
+    borders = range(0, len(words), SPAN)
+    strength = np.add.reduceat([level[w] for w in words], borders)
+    chosen = np.sort(np.argsort(-strength, kind="stable")[:SPANS])
+    return " ".join(w for i in chosen for w in words[i * SPAN:(i + 1) * SPAN])
+
+
+def train(texts: list[str], toxic: np.ndarray, seed: int = 7) -> Network:
     """A network trained on labelled texts.
 
     A label says that some window of a text is toxic, not which. So toxic texts first teach with the
@@ -189,7 +235,7 @@ def train(texts: list[str], toxic: np.ndarray, epochs: int = 8, seed: int = 7) -
     strongest = np.append(0, np.maximum.reduceat(evidence[grams], starts) + np.add.reduceat(evidence[grams], starts) / sizes)
     level = strongest[rows].max(axis=1)
     moment = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in net.p.items()}
-    step = 0
+    step, epochs = 0, max(EPOCHS, -(-STEPS * STEP // (3 * len(texts))))
     for epoch in range(epochs):
         if epoch in (epochs // 2, epochs - 2):
             level = _window_logits(net, words, rows)
@@ -197,7 +243,7 @@ def train(texts: list[str], toxic: np.ndarray, epochs: int = 8, seed: int = 7) -
         clean = np.flatnonzero(toxic[owner] == 0)
         chosen = np.concatenate([best, rng.choice(clean, min(len(clean), 2 * len(texts)), replace=False)])
         rng.shuffle(chosen)
-        for part in np.array_split(chosen, max(1, len(chosen) // 256)):
+        for part in np.array_split(chosen, max(1, len(chosen) // STEP)):
             ids, wanted = rows[part], toxic[owner[part]].astype(np.float32)
             used, place = np.unique(ids, return_inverse=True)
             place = place.reshape(ids.shape)
@@ -259,7 +305,7 @@ class Scorer:
         return np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
 
     def scores(self, texts: list[str | None]) -> list[float]:
-        """Each text's score: the logistic of its highest window's logit above the cut."""
+        """Each text's score: the logistic of its highest window's logit above the cut; about 0 without words."""
         out: list[float] = []
         pending: list[np.ndarray] = []
         self.fresh: list[str] = []
@@ -278,6 +324,7 @@ class Scorer:
         logits = np.concatenate([self.net.run(self.table[rows[i:i + BLOCK]], rows[i:i + BLOCK] > 0) for i in range(0, len(rows), BLOCK)])
         if len(self.number) > KNOWN_WORDS:
             self.forget()
+        logits[rows[:, 0] == 0] = -np.inf  # without words
         highest = np.maximum.reduceat(logits, np.cumsum(sizes) - sizes)
         return _logistic(highest.astype(float) - self.net.offset).tolist()
 
@@ -298,10 +345,17 @@ def toxicity_score(text: Column, net: Network | None) -> Column:
 def learn_toxicity(documents: DataFrame, labels: DataFrame) -> Network | None:
     """A network learned from ``documents(doc_id, text)`` and ``labels(doc_id, toxic)``; None if a class is missing."""
     usable = consistent_labels(labels, "toxic").where(fold("doc_id", FOLDS) != HELD_OUT_FOLD)
-    short = documents.select("doc_id", "text").where(F.octet_length("text") <= LONGEST)
-    usable = usable.join(short.select("doc_id"), "doc_id", "left_semi")
+    usable = usable.join(documents.select("doc_id"), "doc_id", "left_semi")
     chosen = some_ids(usable.where("label = 1"), TOXIC).union(some_ids(usable.where("label = 0"), OTHER))
-    sample = sampled_texts(short, materialise(chosen, "toxicity-sample")).toArrow().to_pandas()  # bounded: see TOXIC, OTHER, LONGEST
+    texts = materialise(sampled_texts(documents, materialise(chosen, "toxicity-sample")), "toxicity-texts")
+    evidence = sample_evidence(texts)
+    limit_batches()
+
+    @F.pandas_udf("string")
+    def excerpts(given: pd.Series) -> pd.Series:
+        return given.map(lambda text: excerpt(text, evidence))
+
+    sample = texts.select("doc_id", excerpts("text").alias("text"), "label").toArrow().to_pandas()  # bounded in rows and in their length
     sample = sample.drop_duplicates("doc_id").sort_values("doc_id")
     toxic = sample["label"].to_numpy(int)
     return train(list(sample["text"]), toxic) if len(set(toxic)) == 2 else None

@@ -1,6 +1,7 @@
 """The jobs on delivered tables equal plain-Python versions, on regular and on odd rows."""
 
 import os
+import random
 import textwrap
 import zlib
 from collections import defaultdict
@@ -158,3 +159,17 @@ def test_conversations(spark, folder):
     for r in found:
         turns = sorted(expected[r["conv_id"]], key=lambda t: [(x is not None, x) if i == 0 else x or "" for i, x in enumerate(t)])
         assert tuple(r)[1:5] == brute.conversation(turns)
+
+
+@pytest.mark.parametrize("max_bits", [0, 1, 2])
+def test_large_groups_of_near_fingerprints(spark, max_bits):
+    rng = random.Random(6)
+    centres = [rng.getrandbits(64) for _ in range(3)]
+    prints = {c ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 4))) for c in centres for _ in range(500)}
+    prints |= {c ^ (1 << b) for c in centres[:1] for b in range(64)} | {rng.getrandbits(64) for _ in range(500)} | {0, 3}
+    signed = [simhash._signed(p) for p in prints]
+    links = [(r["a"], r["b"]) for r in simhash.fingerprint_links(spark.createDataFrame([(p,) for p in signed], "fp long"), max_bits).collect()]
+    assert all(((a ^ b) & (1 << 64) - 1).bit_count() <= max_bits for a, b in links)
+    near = [(a, b) for i, a in enumerate(signed) for b in signed[:i] if ((a ^ b) & (1 << 64) - 1).bit_count() <= max_bits]
+    assert brute.groups(signed, links) == brute.groups(signed, near)
+    assert len(links) < 200 * len(signed)
