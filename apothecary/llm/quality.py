@@ -15,6 +15,8 @@ from apothecary.llm.storage import fold, free_name, limit_batches, materialise,
 
 #: Most positives and unlabelled texts that training uses.
 POSITIVES, UNLABELLED = 3_000, 6_000
+#: The estimated prior bounds the true one from above, and too high a prior hides negatives; so much of it is used.
+PRIOR_SHARE = 0.9
 FOLDS, HELD_OUT_FOLD = 3, 1
 #: Bytes processed at a time, so that a very long text needs no more memory than a short one.
 CHUNK = 1 << 20
@@ -97,7 +99,7 @@ def train(positive: np.ndarray, unlabelled: np.ndarray, steps: int = 400, decay:
     The risk of negatives is that of unlabelled text less the share due to positives. Where that
     estimate falls below zero, the model overfits, and the step goes back up instead.
     """
-    prior = estimate_prior(positive, unlabelled)
+    prior = PRIOR_SHARE * estimate_prior(positive, unlabelled)
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         own, other = _margin(positive, weights), _margin(unlabelled, weights)

@@ -101,9 +101,10 @@ def test_risk_of_positive_and_unlabelled_texts():
     weights = quality.train(positive, unlabelled)
     assert np.mean((quality._margin(unlabelled, weights) > 0) == hidden) > 0.95
 
+    prior = quality.PRIOR_SHARE * quality.estimate_prior(positive, unlabelled)
+
     def risk(w):
         own, other = positive @ w[:-1] + w[-1], unlabelled @ w[:-1] + w[-1]
-        prior = quality.estimate_prior(positive, unlabelled)
         return prior * np.mean(np.log1p(np.exp(-own))) + max(0, np.mean(np.log1p(np.exp(other))) - prior * np.mean(np.log1p(np.exp(own))))
 
     assert all(risk(weights) <= risk(weights + rng.normal(0, 0.3, 5)) for _ in range(20))
