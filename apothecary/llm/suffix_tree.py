@@ -207,6 +207,11 @@ def _unpacked(packed: list[bytes], kind: type) -> np.ndarray:
     return np.concatenate([np.ascontiguousarray(np.frombuffer(zstandard.decompress(p), np.uint8).reshape(size, -1).T).view(kind).ravel() for p in packed])
 
 
+def _rounded(scores: np.ndarray) -> np.ndarray:
+    """Scores to 16 significant bits, so that the last of their four bytes is 0 and takes no space."""
+    return ((scores.astype(np.float32).view(np.uint32) + np.uint32(0x80)) & np.uint32(0xFFFFFF00)).view(np.float32)
+
+
 def _packed_codes(codes: np.ndarray) -> bytes:
     """Codes in order, as steps from one to the next: most of their high bytes are 0."""
     return _packed(np.diff(codes, prepend=np.uint64(0)))
@@ -255,7 +260,7 @@ def look_up(counted: DataFrame, trunk: np.ndarray, after_trunk: np.ndarray) -> D
         codes = np.concatenate(packed)
         distinct, counts = _summed(codes, _unpacked(rows["counts"].to_pylist(), np.int64))
         shorter = after_trunk[np.searchsorted(trunk, distinct >> np.uint64(8 * (DEPTH - TRUNK + 1)))]
-        found = np.log10(probabilities(distinct, counts, range(TRUNK, DEPTH + 1), shorter)).astype(np.float32)
+        found = _rounded(np.log10(probabilities(distinct, counts, range(TRUNK, DEPTH + 1), shorter)))
         scores = np.split(found[np.searchsorted(distinct, codes)], np.cumsum(list(map(len, packed)))[:-1])
         return pa.table({"chunk": rows["chunk"], "part": rows["part"], "scores": pa.array(map(_packed, scores), pa.binary())})
 
