@@ -16,7 +16,7 @@ from apothecary.llm.storage import fold, free_name, limit_batches, materialise,
 #: Most positives and unlabelled texts that training uses.
 POSITIVES, UNLABELLED = 3_000, 6_000
 #: The estimated prior bounds the true one from above, and too high a prior hides negatives; so much of it is used.
-PRIOR_SHARE = 0.9
+PRIOR_SHARE = 0.95
 FOLDS, HELD_OUT_FOLD = 3, 1
 #: Bytes processed at a time, so that a very long text needs no more memory than a short one.
 CHUNK = 1 << 20
