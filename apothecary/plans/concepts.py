@@ -92,7 +92,7 @@ def union_first_seen(name_hits: DataFrame) -> DataFrame:
     return first.select("name", "rxcui", F.row_number().over(w).cast("int").alias("pos"))
 
 
-def _first_brands(edges: DataFrame) -> DataFrame:
+def first_brands(edges: DataFrame) -> DataFrame:
     """(src, brand_rank, brand_name): the first three brand neighbours of each concept."""
     w = Window.partitionBy("src").orderBy("group_pos", "item_pos")
     ranked = edges.where(F.col("tty") == BRAND).select(
@@ -122,7 +122,7 @@ def candidates(resolved: DataFrame, edges: DataFrame, name_hits: DataFrame) -> D
         "src", "group_pos", "item_pos", F.col("rxcui").alias("id")
     )
     by_edge = tagged(pairs.join(related, F.col("seed_id") == F.col("src")), 2, F.lit(0))
-    brands = _first_brands(edges)
+    brands = first_brands(edges)
     by_brand = tagged(
         pairs.join(brands, F.col("seed_id") == F.col("src")).join(hits, F.col("brand_name") == F.col("hit_name")),
         3,
