@@ -22,6 +22,8 @@ UNWANTED = "unwanted"
 #: A mined rule must hold in at least this share of labelled URLs, and this share of the URLs it fits must be
 #: unwanted; it must also make that likelier than among all URLs by this factor.
 MIN_SUPPORT, MIN_CONFIDENCE, MIN_LIFT = 0.002, 0.6, 1.5
+#: A mined rule needs at least so many labelled URLs, both to be found and to be confirmed.
+MIN_URLS = 20
 
 
 def host(url: Column) -> Column:
@@ -58,21 +60,38 @@ def url_tokens(url: Column) -> Column:
 
 
 def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE,
-               min_lift: float = MIN_LIFT) -> DataFrame:
+               min_lift: float = MIN_LIFT, min_urls: int = MIN_URLS) -> DataFrame:
     """(antecedent, confidence): token combinations of unwanted URLs among ``labelled(url, unwanted)``.
 
-    Tokens below the support, such as page numbers, are dropped before combinations are formed.
+    One half of the distinct URLs gives the rules; only those that reach the same confidence and lift on
+    the other half are returned, so that chance alone blocks nothing. A rule goes if it still is one with
+    a token less. Tokens below the support, such as page numbers, are dropped before combinations are formed.
     """
-    baskets = labelled.where("url is not null and unwanted is not null").select(F.concat(
+    known = materialise(labelled.where("url is not null and unwanted is not null").groupBy("url").agg(
+        F.max("unwanted").alias("unwanted"), (F.pmod(F.xxhash64("url"), F.lit(2)) == 1).alias("held_back")), "labelled-urls")
+    sizes = {r["held_back"]: r for r in known.groupBy("held_back").agg(F.count("*").alias("urls"), F.avg(F.col("unwanted").cast("int")).alias("share")).collect()}
+    if any(half not in sizes or sizes[half]["urls"] < min_urls for half in (False, True)):
+        return known.sparkSession.createDataFrame([], "antecedent array<string>, confidence double")
+    baskets = known.where("not held_back").select(F.concat(
         url_tokens(F.col("url")), F.when(F.col("unwanted"), F.array(F.lit(UNWANTED))).otherwise(F.array().cast("array<string>"))
     ).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    return model.associationRules.where((F.element_at("consequent", 1) == UNWANTED) & (F.col("lift") >= min_lift)).select(
-        F.array_sort("antecedent").alias("antecedent"), "confidence")
-
-
-def matched_rules(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
-    """(id, url_hash, confidence): the pages whose URL holds all tokens of some rule.
+    support = max(min_support, min_urls * min_confidence / sizes[False]["urls"])
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, support), minConfidence=min_confidence).fit(baskets)
+    found = materialise(model.associationRules.where((F.element_at("consequent", 1) == UNWANTED) & (F.col("lift") >= min_lift)).select(
+        F.array_sort("antecedent").alias("antecedent"), "confidence"), "found-rules")
+    shorter = found.select("antecedent", F.explode(F.transform("antecedent", lambda t: F.array_remove("antecedent", t))).alias("less"))
+    longer = shorter.join(found.select(F.col("antecedent").alias("less")), "less", "left_semi").select("antecedent")
+    rules = materialise(found.join(longer, "antecedent", "left_anti"), "short-rules")
+    held_back = known.where("held_back").select("url", "unwanted")
+    confirmed = fitting_rules(held_back, rules, "url").join(held_back.withColumnRenamed("url", "id"), "id").groupBy("rule").agg(
+        F.count("*").alias("urls"), F.avg(F.col("unwanted").cast("int")).alias("share"))
+    least = max(min_confidence, min_lift * sizes[True]["share"])
+    confirmed = confirmed.where((F.col("urls") >= min_urls) & (F.col("share") >= least))
+    return rules.withColumn("rule", F.xxhash64("antecedent")).join(confirmed, "rule", "left_semi").drop("rule")
+
+
+def fitting_rules(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+    """(id, url_hash, rule, confidence): each page with each rule of which its URL holds all tokens.
 
     The rules form an inverted index from token to rule; a rule matches where all its tokens do. Their
     number is bounded by the support, not by the pages.
@@ -83,7 +102,12 @@ def matched_rules(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", u
                           F.explode_outer(url_tokens(F.col(url_col))).alias("token"))
     whole = tokens.join(index, "token").groupBy("id", "url_hash", "rule", "needed", "confidence").agg(
         F.countDistinct("token").alias("found")).where("found = needed")
-    return whole.groupBy("id", "url_hash").agg(F.max("confidence").alias("confidence"))
+    return whole.select("id", "url_hash", "rule", "confidence")
+
+
+def matched_rules(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+    """(id, url_hash, confidence): the pages that some rule fits, with the highest confidence among those rules."""
+    return fitting_rules(pages, rules, id_col, url_col).groupBy("id", "url_hash").agg(F.max("confidence").alias("confidence"))
 
 
 def judge_urls(pages: DataFrame, labelled: DataFrame, rules: list[tuple[str, str]] = RULES,
