@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apothecary.session import new_run_id
+from apothecary.session import append_records, new_run_id
 
 VERSIONS = "_versions"
 VERSION_SCHEMA = "version bigint, table_name string, bucket int, run string"
@@ -73,4 +73,4 @@ class BucketedTables:
         """Let readers see all changes."""
         changed = [(self.version, name, b, run) for (name, b), run in self.runs.items() if run == self.run]
         if changed:
-            self.spark.createDataFrame(changed, VERSION_SCHEMA).coalesce(1).write.mode("append").json(os.path.join(self.root, VERSIONS))
+            append_records(self.spark.createDataFrame(changed, VERSION_SCHEMA), os.path.join(self.root, VERSIONS))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apothecary.plans import orange
-from apothecary.session import checkpoint_dir, new_run_id, output_root
+from apothecary.session import append_records, checkpoint_dir, new_run_id, output_root
 
 SOURCE_SCHEMA = "ord bigint, src_file string, line_no bigint, " + ", ".join(f"{c} string" for c in orange.PRODUCT_FILE_COLUMNS)
 KEYS = ("ApplNo", "ProductNo")
@@ -65,7 +65,7 @@ def merge(batch: DataFrame, batch_id: int, root: str, buckets: int = BUCKETS) ->
         folder = os.path.join(root, f"batch-{batch_id:09d}-{new_run_id()}")
         merged.withColumn("bucket", place).repartition("bucket").write.partitionBy("bucket").parquet(folder)
         versions = [(b, batch_id, os.path.join(folder, f"bucket={b}")) for b in touched]
-        spark.createDataFrame(versions, VERSION_SCHEMA).coalesce(1).write.mode("append").json(os.path.join(root, VERSIONS))
+        append_records(spark.createDataFrame(versions, VERSION_SCHEMA), os.path.join(root, VERSIONS))
     arrived.unpersist()
 
 
