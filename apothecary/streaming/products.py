@@ -22,6 +22,8 @@ SOURCE_SCHEMA = "ord bigint, src_file string, line_no bigint, " + ", ".join(f"{c
 KEYS = ("ApplNo", "ProductNo")
 #: Parts in which the table is rewritten. A table keeps the number that it began with.
 BUCKETS = 32
+#: Size of the files that one batch merges. Many small files share a batch, so the table is not rewritten for each of them.
+BATCH_BYTES = 256 << 20
 VERSIONS = "_versions"
 VERSION_SCHEMA = "bucket int, batch_id bigint, path string"
 
@@ -69,9 +71,9 @@ def merge(batch: DataFrame, batch_id: int, root: str, buckets: int = BUCKETS) ->
     arrived.unpersist()
 
 
-def run_until_caught_up(spark: SparkSession, source: str, root: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame | None:
+def run_until_caught_up(spark: SparkSession, source: str, root: str, checkpoint: str, batch_bytes: int = BATCH_BYTES) -> DataFrame | None:
     """Merge every file of ``source`` that has not been merged; returns the stored table."""
-    stream = spark.readStream.schema(SOURCE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    stream = spark.readStream.schema(SOURCE_SCHEMA).option("maxBytesPerTrigger", batch_bytes).parquet(source)
     query = stream.writeStream.foreachBatch(lambda batch, batch_id: merge(batch, batch_id, root)).option(
         "checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()

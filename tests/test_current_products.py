@@ -81,3 +81,12 @@ def test_a_stop_before_the_record_leaves_the_table_as_it_was(spark, tmp_path, mo
     assert [r["TradeName"] for r in products.current_products(spark, root).collect()] == ["old"]
     products.merge(_rows(spark, (2, "2020-02", "1", "new")), 1, root)
     assert [r["TradeName"] for r in products.current_products(spark, root).collect()] == ["new"]
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    source, root, checkpoint = (str(tmp_path / name) for name in ("source", "root", "checkpoint"))
+    for i in range(5):
+        _rows(spark, (i, f"2020-0{i}", "1", f"name {i}")).coalesce(1).write.parquet(f"{source}/arrival={i}")
+    found = products.run_until_caught_up(spark, source, root, checkpoint)
+    assert [r["TradeName"] for r in found.collect()] == ["name 4"]
+    assert len([name for name in os.listdir(root) if name.startswith("batch-")]) == 1
