@@ -21,6 +21,8 @@ from apothecary.streaming.buckets import BucketedTables
 RESPONSES_SCHEMA = "response_id bigint, endpoint string, request_key string, fetched_at timestamp, body string"
 INGREDIENTS, PRODUCTS, PACKS = "rxnorm_dim_ingredient", "rxnorm_dim_product", "rxnorm_dim_productpack"
 REQUEST = ("endpoint", "request_key")
+#: Size of the files that one batch merges. A batch has a fixed cost, which many small files share.
+BATCH_BYTES = 256 << 20
 #: Columns and key of each stored table: the latest answers, the id and brand names of each resolved seed, the drugs it found.
 STORED = {
     "answers": (RESPONSES_SCHEMA, REQUEST),
@@ -141,20 +143,20 @@ def start(
     source: str,
     root: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    batch_bytes: int = BATCH_BYTES,
     available_now: bool = True,
 ):
-    stream = spark.readStream.schema(RESPONSES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    stream = spark.readStream.schema(RESPONSES_SCHEMA).option("maxBytesPerTrigger", batch_bytes).parquet(source)
     writer = stream.writeStream.foreachBatch(lambda batch, _: merge(seeds, batch, root)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def run_until_caught_up(
-    spark: SparkSession, seeds: DataFrame, source: str, root: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, seeds: DataFrame, source: str, root: str, checkpoint: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Process every answer file currently in ``source``; return the maintained product table."""
-    query = start(spark, seeds, source, root, checkpoint, files_per_batch, available_now=True)
+    query = start(spark, seeds, source, root, checkpoint, batch_bytes, available_now=True)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

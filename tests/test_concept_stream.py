@@ -86,3 +86,12 @@ def test_only_touched_buckets_are_written(spark, tmp_path):
     assert 1 <= len([name for name in os.listdir(tmp_path / "t" / f"run={second.run}") if name.startswith("bucket=")]) <= 2
     found = {r["k"]: r["v"] for r in buckets.BucketedTables(spark, str(tmp_path), tables).read("t").collect()}
     assert found == {i: "old" for i in range(100) if i != 2} | {1: "new"}
+
+
+def test_small_files_share_a_batch(spark, tmp_path, monkeypatch):
+    batches = []
+    monkeypatch.setattr(stream, "merge", lambda seeds, batch, root: batches.append(batch.count()))
+    for answer in FIRST:
+        made_up(spark, answer).coalesce(1).write.parquet(str(tmp_path / "source" / f"arrival={answer[0]}"))
+    stream.start(spark, None, str(tmp_path / "source"), str(tmp_path / "root"), str(tmp_path / "checkpoint")).awaitTermination()
+    assert batches == [len(FIRST)]
