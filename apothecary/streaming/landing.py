@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from apothecary.sources import landing
 
 LANDED_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
+#: Size of the files that one batch reads. A batch has a fixed cost, which many small files share.
+BATCH_BYTES = 1 << 30
 
 
 def _writer(target: str):
@@ -31,13 +33,13 @@ def start(
     source: str,
     target: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    batch_bytes: int = BATCH_BYTES,
     available_now: bool = True,
 ):
     """Start the ingest stream from ``source`` into ``target``; returns the StreamingQuery."""
     stream = (
         spark.readStream.schema(LANDED_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(source)
         .dropDuplicates(["path"])
     )
@@ -53,9 +55,9 @@ def records(spark: SparkSession, target: str) -> DataFrame:
     )
 
 
-def run_until_caught_up(spark: SparkSession, source: str, target: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+def run_until_caught_up(spark: SparkSession, source: str, target: str, checkpoint: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Process every file currently in ``source`` and return all records so far."""
-    query = start(spark, source, target, checkpoint, files_per_batch, available_now=True)
+    query = start(spark, source, target, checkpoint, batch_bytes, available_now=True)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
