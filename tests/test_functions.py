@@ -77,3 +77,7 @@ def test_normalise_header_text():
     assert normalise_header_text(" Patént No. ") == "patentno"
     assert normalise_header_text("N/R/U") == "nru"
     assert normalise_header_text(None) == ""
+
+
+def test_cells_are_cleaned_once_for_all_spellings(spark):
+    assert str(parse_dates("v")).count("approved prior to") == 1
