@@ -20,7 +20,7 @@ EXPORT = (
 
 def _landing(spark, folder, *more):
     for name in ("seed_names", "concept_responses"):
-        shutil.copy(os.path.join(data_root(), "sf0.001", f"{name}.parquet"), folder / f"{name}.parquet")
+        shutil.copyfile(os.path.join(data_root(), "sf0.001", f"{name}.parquet"), folder / f"{name}.parquet")
     _files(spark, [("z/1.zip", _archive()), ("p/purple.csv", _big(EXPORT)), *more]).write.parquet(str(folder / "landed_files.parquet"))
     return str(folder)
 
