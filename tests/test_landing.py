@@ -4,6 +4,7 @@ import datetime as dt
 import io
 import zipfile
 
+from apothecary.functions.batches import map_batches
 from apothecary.sources import landing
 
 SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
@@ -173,3 +174,10 @@ def test_long_cells_and_bare_files_keep_their_rows(spark):
     stacked = landing.union_matching_tables(records).orderBy("rec_no").collect()
     assert [(r["bla_number"], r["applicant"]) for r in stacked] == [("1", "A"), ("2", "B"), ("3", "C")]
     assert stacked[0]["proper_name"] == long
+
+
+def test_files_are_handed_to_python_in_small_batches(spark):
+    files = _files(spark, [(f"x/{i}.zip", bytes(3 << 20)) for i in range(4)]).coalesce(1)
+    landing.parsed_files(files)
+    batches = map_batches(files.select("content"), lambda found: ((len(batch),) for batch in found), "n bigint").collect()
+    assert sum(r["n"] for r in batches) == 4 and len(batches) > 1
