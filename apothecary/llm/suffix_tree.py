@@ -33,6 +33,8 @@ COMMON_SHARE = 2e-6
 FOLDS, HELD_OUT_FOLD = 10, 0
 #: Bytes handled at a time, and distinct words counted before they are passed on.
 BLOCK, COUNTED = 2 << 20, 300_000
+#: Grams sorted at a time: those of most chunks together.
+SORTED = 12 << 20
 END = b"\n"
 
 
@@ -55,11 +57,8 @@ def _pieces(line: bytes) -> Iterator[bytes]:
 
 def grams(pieces: list[bytes], size: int = DEPTH + 1) -> np.ndarray:
     """Each byte of the pieces with the bytes before it, ``size`` in all, as one number: the byte highest, then the nearest."""
-    data = np.frombuffer(b"".join(pieces), np.uint8)
-    code = np.zeros(len(data) - DEPTH, np.uint64)
-    for i in range(size):
-        code <<= np.uint64(8)
-        code |= data[DEPTH - i:len(data) - i]
+    data = b"".join(pieces)
+    code = np.ndarray(len(data) - DEPTH, "<u8", data, strides=1) >> np.uint64(8 * (DEPTH + 1 - size))  # a number starts at every byte
     sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
     real = np.ones(len(code), bool)
     for border in np.cumsum(sizes)[:-1]:  # what reaches back into the piece before
@@ -97,13 +96,23 @@ def _summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def count_grams(lines: Iterable[bytes], size: int = DEPTH + 1) -> tuple[np.ndarray, np.ndarray]:
     """The distinct grams of ``size`` bytes of some lines in order, and how often each occurs."""
-    found, counts = [], []
-    for pieces, _ in _blocks(lines):
-        ordered = np.sort(grams(pieces, size))
+    found, counts, held = [], [], []
+
+    def count_held() -> None:
+        ordered = np.concatenate(held)
+        held.clear()
+        ordered.sort()
         starts = _starts(ordered)
         found.append(ordered[starts])
         counts.append(np.diff(starts, append=len(ordered)))
-    return _summed(np.concatenate(found), np.concatenate(counts))
+
+    for pieces, _ in _blocks(lines):
+        held.append(grams(pieces, size))
+        if sum(map(len, held)) >= SORTED:
+            count_held()
+    if held:
+        count_held()
+    return (found[0], counts[0]) if len(found) == 1 else _summed(np.concatenate(found), np.concatenate(counts))
 
 
 def _dealt(codes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -147,7 +156,7 @@ def count_first(texts: DataFrame) -> DataFrame:
             for learned, own in batch.groupby("learned")["text"]:
                 lines = [one_line(t) for t in own]
                 for pieces, _ in _blocks(lines):
-                    found = grams(pieces, TRUNK).astype(np.int64)
+                    found = grams(pieces, TRUNK).astype(np.uint32)
                     if learned:
                         order = np.sort(found)
                         starts = _starts(order)

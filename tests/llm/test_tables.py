@@ -4,7 +4,7 @@ import os
 import random
 import textwrap
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 import tiktoken
@@ -118,6 +118,18 @@ def test_suffix_tree_keeps_rare_contexts_of_large_corpora(spark, monkeypatch):
     assert score / len(passage) > -0.35  # five occurrences make each byte likely
 
 
+def test_grams_are_counted_alike_in_one_sort_and_in_many(monkeypatch):
+    lines = [b"a tablet a day", b"", "ein Stück".encode(), b"a tablet a day", b"day a"] * 3
+    wholes = [b"\n" * 7 + line + b"\n" for line in lines]
+    for size in (3, 8):
+        plain = Counter(int.from_bytes(w[i - size:i], "little") for w in wholes for i in range(8, len(w) + 1))
+        for block, held in ((1 << 20, 1 << 20), (20, 1), (20, 50)):
+            monkeypatch.setattr(suffix_tree, "BLOCK", block)
+            monkeypatch.setattr(suffix_tree, "SORTED", held)
+            codes, counts = suffix_tree.count_grams(lines, size)
+            assert list(zip(codes.tolist(), counts.tolist(), strict=True)) == sorted(plain.items())
+
+
 def test_suffix_tree_equals_plain_version(spark, monkeypatch):
     monkeypatch.setattr(suffix_tree, "CHUNK", 20_000)
     documents = rows(spark, os.path.join(data_root(), "sf0.001"), "documents", "doc_id", "text")[:60]
