@@ -42,3 +42,9 @@ def test_cleaning_is_idempotent(spark, sf001):
     once = purple.clean_rows_job(spark, sf001)
     twice = purple.clean_rows(once)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+@pytest.mark.parametrize("job", [orange.dim_product_te_job, orange.dim_tecode_job], ids=["bridge", "vocabulary"])
+def test_codes_are_split_once_for_equal_cells(spark, sf001, job):
+    kind, keys = re.findall(r"(\w+Aggregate)\(keys=\[([^\]]*)\]", _plan(job(spark, sf001)))[-1]  # nearest to the scan
+    assert kind == "HashAggregate" and "te_code" in keys
