@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,14 +28,15 @@ SMOOTHING = 4.0
 TRUNK = 3
 #: Parts of the tree for every so many chunks of text, and about the bytes of text in a chunk.
 PARTS, PARTED_CHUNKS, CHUNK = 256, 2_048, 8 << 20
-#: Words of at least this share of the training tokens, at most 1 / COMMON_SHARE of them, are sent to all tasks.
-COMMON_SHARE = 2e-6
 FOLDS, HELD_OUT_FOLD = 10, 0
-#: Bytes handled at a time, and distinct words counted before they are passed on.
-BLOCK, COUNTED = 2 << 20, 300_000
+#: Bytes handled at a time.
+BLOCK = 2 << 20
 #: Grams sorted at a time: those of most chunks together.
 SORTED = 12 << 20
 END = b"\n"
+#: No UTF-8 text holds this byte, so that it can stand for END between texts that have line breaks of their own.
+BORDER = b"\xff"
+BLANKS = bytes.maketrans(b"\t\n\v\f\r" + BORDER, b"     " + END)
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -43,47 +44,58 @@ def split_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
-def one_line(text: str | None) -> bytes:
-    """A text's words with one blank between."""
-    return b" ".join(split_words(text))
-
-
-def _pieces(line: bytes) -> Iterator[bytes]:
-    """A line and its end in pieces of bounded size, each after the DEPTH bytes before it."""
-    whole = END * DEPTH + line + END
-    for start in range(0, len(whole) - DEPTH, BLOCK):
-        yield whole[start:start + BLOCK + DEPTH]
-
-
-def grams(pieces: list[bytes], size: int = DEPTH + 1) -> np.ndarray:
-    """Each byte of the pieces with the bytes before it, ``size`` in all, as one number: the byte highest, then the nearest."""
-    data = b"".join(pieces)
-    code = np.ndarray(len(data) - DEPTH, "<u8", data, strides=1) >> np.uint64(8 * (DEPTH + 1 - size))  # a number starts at every byte
-    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-    real = np.ones(len(code), bool)
-    for border in np.cumsum(sizes)[:-1]:  # what reaches back into the piece before
-        real[border - DEPTH:border] = False
-    return code[real]
-
-
-def _blocks(lines: Iterable[bytes]) -> Iterator[tuple[list[bytes], list[int]]]:
-    """Pieces of about BLOCK bytes together, and the number of the line that each belongs to."""
-    held, owners, size = [], [], 0
-    for i, line in enumerate(lines):
-        for piece in _pieces(line):
-            held.append(piece)
-            owners.append(i)
-            size += len(piece)
-            if size >= BLOCK:
-                yield held, owners
-                held, owners, size = [], [], 0
-    if held:
-        yield held, owners
+class Lines:
+    """The words of each text with one blank between, all in one array: DEPTH ends stand before each line and one after it."""
+
+    def __init__(self, texts: Iterable[bytes]):
+        joined = BORDER * DEPTH + (BORDER * (DEPTH + 1)).join(texts) + BORDER
+        data = np.frombuffer(joined.translate(BLANKS), np.uint8)
+        blank, end = data == 32, data == END[0]
+        kept = ~blank
+        kept[:-1] |= ~(blank | end)[1:]  # the last blank of a run, unless a line ends there
+        data = data[kept]
+        leading = np.flatnonzero((data[1:] == 32) & (data[:-1] == END[0])) + 1
+        self.data = np.delete(data, leading) if len(leading) else data
+        ends = np.flatnonzero(self.data == END[0]).reshape(-1, DEPTH + 1)
+        #: The place of each line's end, and its length with the end.
+        self.ends, self.lengths = ends[:, -1], ends[:, -1] - ends[:, -2]
+        #: What belongs to a line, not to the ends before it.
+        self.own = np.ones(len(self.data), bool)
+        self.own[ends[:, :-1]] = False
+
+    def grams(self, size: int = DEPTH + 1) -> Iterator[np.ndarray]:
+        """Each byte of the lines with the bytes before it, ``size`` in all, as one number: the byte highest, then the nearest."""
+        for start in range(0, len(self.data) - DEPTH, BLOCK):
+            block = self.data[start:start + BLOCK + DEPTH]
+            code = np.ndarray(len(block) - DEPTH, "<u8", block, strides=1)  # a number starts at every byte
+            code = code[self.own[start + DEPTH:start + BLOCK + DEPTH]]
+            yield code >> np.uint64(8 * (DEPTH + 1 - size)) if size <= DEPTH else code
+
+    def words(self) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """All words in order, each with a blank after it, and how many each line has."""
+        own = self.own.copy()
+        own[self.ends[self.lengths == 1]] = False
+        data = self.data[own]
+        data[data == END[0]] = 32
+        words = _cut(data)
+        lasts = np.cumsum(np.where(self.lengths > 1, self.lengths, 0))  # where the next line starts in data
+        return words.dictionary_encode(), np.diff(np.searchsorted(_offsets(words), lasts), prepend=0)
+
+
+def _cut(data: np.ndarray) -> pa.Array:
+    """Words, each with the blank after it."""
+    ends = np.flatnonzero(data == 32)
+    offsets = np.concatenate([[0], ends + 1]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _offsets(words: pa.Array) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(pc.binary_length(words).to_numpy())]).astype(np.int64)
 
 
 def _starts(ordered: np.ndarray) -> np.ndarray:
     """Where runs of equal numbers start."""
-    return np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    return np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[:len(ordered)])
 
 
 def _summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -94,33 +106,41 @@ def _summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return codes[starts], np.add.reduceat(counts, starts)
 
 
-def count_grams(lines: Iterable[bytes], size: int = DEPTH + 1) -> tuple[np.ndarray, np.ndarray]:
+def count_grams(lines: Lines | Iterable[bytes], size: int = DEPTH + 1) -> tuple[np.ndarray, np.ndarray]:
     """The distinct grams of ``size`` bytes of some lines in order, and how often each occurs."""
-    found, counts, held = [], [], []
-
-    def count_held() -> None:
-        ordered = np.concatenate(held)
-        held.clear()
-        ordered.sort()
-        starts = _starts(ordered)
-        found.append(ordered[starts])
-        counts.append(np.diff(starts, append=len(ordered)))
-
-    for pieces, _ in _blocks(lines):
-        held.append(grams(pieces, size))
-        if sum(map(len, held)) >= SORTED:
-            count_held()
-    if held:
-        count_held()
+    lines = lines if isinstance(lines, Lines) else Lines(lines)
+    found, counts, n = [], [], 0
+    left = int(lines.lengths.sum())
+    held = np.empty(min(left, SORTED + BLOCK), np.uint64)  # filled again and again, since new memory costs as much as the sort
+    for codes in lines.grams(size):
+        held[n:n + len(codes)] = codes
+        n, left = n + len(codes), left - len(codes)
+        if n >= SORTED or not left:
+            ordered = held[:n]
+            ordered.sort()
+            starts = _starts(ordered)
+            found.append(ordered[starts])
+            counts.append(np.diff(starts, append=n))
+            n = 0
     return (found[0], counts[0]) if len(found) == 1 else _summed(np.concatenate(found), np.concatenate(counts))
 
 
+def _places(part: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts things by their part of the tree, and the borders of the parts."""
+    part = part.astype(np.uint16 if parts <= 1 << 16 else np.int64)
+    return np.argsort(part, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(part, minlength=parts))])
+
+
 def _dealt(codes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts codes by their part of the tree, and the borders of the parts."""
+    """As ``_places``, for grams in order."""
     nearest = (codes >> np.uint64(8 * (DEPTH - TRUNK))) & np.uint64((1 << 8 * TRUNK) - 1)
     part = ((nearest * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) % np.uint64(parts)
-    part = part.astype(np.uint16 if parts <= 1 << 16 else np.int64)
-    return np.argsort(part, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(part, minlength=parts))])
+    return _places(part, parts)
+
+
+def _dealt_words(words: pa.Array, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """As ``_places``, for distinct words with a blank after each."""
+    return _places(np.fromiter(map(zlib.crc32, bytes(words.buffers()[2] or b"").split()), np.int64, len(words)) % parts, parts)
 
 
 def probabilities(codes: np.ndarray, counts: np.ndarray, depths: range, shorter: np.ndarray) -> np.ndarray:
@@ -143,38 +163,30 @@ def probabilities(codes: np.ndarray, counts: np.ndarray, depths: range, shorter:
     return shorter
 
 
-def count_first(texts: DataFrame) -> DataFrame:
-    """(word, gram, count) over whole ``texts(text, learned)``, in one pass.
+def _encoded(texts: pa.ChunkedArray) -> list[bytes]:
+    """Texts as bytes, A-Z lower-cased."""
+    return [(t or "").encode().lower() for t in texts.to_pylist()]
 
-    Words are those of learned texts; the empty word counts their ends. Grams of TRUNK bytes are those of all
-    texts, counted where they are learned from.
-    """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen, trunk = Counter(), {learned: np.zeros(1 << 8 * TRUNK, np.int64 if learned else bool) for learned in (True, False)}
+def count_trunk(texts: DataFrame) -> DataFrame:
+    """(gram, count): the grams of TRUNK bytes of whole ``texts(text, learned)``, counted where they are learned from."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, counts = np.zeros(1 << 8 * TRUNK, bool), np.zeros(1 << 8 * TRUNK, np.int64)
         for batch in batches:
-            for learned, own in batch.groupby("learned")["text"]:
-                lines = [one_line(t) for t in own]
-                for pieces, _ in _blocks(lines):
-                    found = grams(pieces, TRUNK).astype(np.uint32)
-                    if learned:
-                        order = np.sort(found)
-                        starts = _starts(order)
-                        trunk[True][order[starts]] += np.diff(starts, append=len(order))
-                    else:
-                        trunk[False][found] = True
-                for line in lines if learned else ():
-                    seen.update(line.split())
-                    seen[b""] += 1
-                    if len(seen) > COUNTED:
-                        yield pd.DataFrame({"word": list(seen), "gram": 0, "count": list(seen.values())})
-                        seen.clear()
-        yield pd.DataFrame({"word": list(seen), "gram": 0, "count": list(seen.values())})
-        codes = np.flatnonzero(trunk[False] | (trunk[True] > 0))
-        yield pd.DataFrame({"word": None, "gram": codes, "count": trunk[True][codes]})
-
-    return texts.select("text", "learned").mapInPandas(count, "word binary, gram long, count long").groupBy("word", "gram").agg(
-        F.sum("count").alias("count"))
+            for learned in (True, False):
+                texts = batch["text"].filter(batch["learned"] if learned else pc.invert(batch["learned"]))
+                if len(texts):
+                    for codes in Lines(_encoded(texts)).grams(TRUNK):
+                        codes = np.sort(codes.astype(np.uint32))
+                        starts = _starts(codes)
+                        seen[codes[starts]] = True
+                        if learned:
+                            counts[codes[starts]] += np.diff(starts, append=len(codes))
+        codes = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts[codes])], ["gram", "count"])
+
+    return texts.select("text", "learned").mapInArrow(count, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
 
 
 class Lookup:
@@ -208,7 +220,7 @@ class Lookup:
 
 def _packed(numbers: np.ndarray) -> bytes:
     """Numbers compressed with their first bytes together, then their second and so on."""
-    return zstandard.compress(numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes(), 1)
+    return zstandard.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T), 1)
 
 
 def _unpacked(packed: list[bytes], kind: type) -> np.ndarray:
@@ -230,50 +242,77 @@ def _unpacked_codes(packed: bytes) -> np.ndarray:
     return np.cumsum(_unpacked([packed], np.uint64), dtype=np.uint64)
 
 
-def chunk_grams(chunks: DataFrame, parts: int) -> DataFrame:
-    """(chunk, part, codes, counts): the distinct grams of each chunk of ``chunks(id, text, chunk)``, by part of the tree.
+def count_chunks(chunks: DataFrame, parts: int) -> DataFrame:
+    """(chunk, part, codes, counts, words, seen): each chunk's distinct grams and words with their counts, by part of the tree.
 
-    Chunks below 0 are not learned from: their counts are 0.
+    Chunks below 0 of ``chunks(id, text, chunk)`` are not learned from: their counts are 0.
     """
 
     def count(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        chunk = key[0].as_py()
-        codes, counts = count_grams(one_line(t.as_py()) for t in rows["text"])
-        counts = (counts if chunk >= 0 else np.zeros_like(counts)).astype(np.int64)
+        learned = key[0].as_py() >= 0
+        lines = Lines(sorted(_encoded(rows["text"])))  # words are dealt as they first occur: whoever asks for them sorts alike
+        codes, counts = count_grams(lines)
         order, borders = _dealt(codes, parts)
-        codes, counts = codes[order], counts[order]
-        out = [(part, _packed_codes(codes[a:b]), _packed(counts[a:b])) for part, (a, b) in enumerate(zip(borders, borders[1:], strict=False)) if a < b]
-        part, packed, times = zip(*out, strict=True)
-        return pa.table({"chunk": pa.array([chunk] * len(out), pa.int64()), "part": pa.array(part, pa.int64()),
-                         "codes": pa.array(packed, pa.binary()), "counts": pa.array(times, pa.binary())})
+        codes, counts = codes[order], (counts[order] * learned).astype(np.uint32)
+        words = lines.words()[0]
+        seen, words = np.bincount(words.indices, minlength=len(words.dictionary)), words.dictionary
+        order, limits = _dealt_words(words, parts)
+        words, seen = words.take(pa.array(order)), (seen[order] * learned).astype(np.uint32)
+        data, offsets = memoryview(words.buffers()[2] or b""), _offsets(words)
+        out = [(part, _packed_codes(codes[a:b]), _packed(counts[a:b]), zstandard.compress(data[offsets[c]:offsets[d]], 1), _packed(seen[c:d]))
+               for part, (a, b, c, d) in enumerate(zip(borders, borders[1:], limits, limits[1:], strict=False)) if a < b or c < d]
+        part, *packed = zip(*out, strict=True)
+        return pa.table({"chunk": pa.array([key[0].as_py()] * len(out), pa.int64()), "part": pa.array(part, pa.int64())} | {
+            name: pa.array(own, pa.binary()) for name, own in zip(("codes", "counts", "words", "seen"), packed, strict=True)})
 
-    return chunks.groupBy("chunk").applyInArrow(count, "chunk long, part long, codes binary, counts binary")
+    return chunks.groupBy("chunk").applyInArrow(count, "chunk long, part long, codes binary, counts binary, words binary, seen binary")
 
 
 def learn_trunk(counted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """All grams of TRUNK bytes in order, with their probabilities; there are at most 256**TRUNK."""
-    rows = counted.where("word is null").select("gram", "count").toArrow().sort_by("gram")
+    rows = counted.toArrow().sort_by("gram")
     codes = rows["gram"].to_numpy().astype(np.uint64)
     start = np.full(len(codes), 1 / 256)
     return codes, probabilities(codes, rows["count"].to_numpy(), range(TRUNK), start) if len(codes) else start
 
 
 def look_up(counted: DataFrame, trunk: np.ndarray, after_trunk: np.ndarray) -> DataFrame:
-    """(chunk, part, scores): the log10 probabilities of the grams of ``chunk_grams``, in their order.
+    """(chunk, part, scores, seen, n_distinct): the log10 probabilities of the grams of ``count_chunks`` and the counts of
+    its words in all training texts, in their order.
 
     Each part of the tree is built and asked in one task, from the grams of all chunks that belong to it.
+    ``n_distinct`` adds up to the number of different words that are learned from.
     """
 
     def of_part(rows: pa.Table) -> pa.Table:
         packed = [_unpacked_codes(p) for p in rows["codes"].to_pylist()]
         codes = np.concatenate(packed)
-        distinct, counts = _summed(codes, _unpacked(rows["counts"].to_pylist(), np.int64))
+        distinct, counts = _summed(codes, _unpacked(rows["counts"].to_pylist(), np.uint32).astype(np.int64))
         shorter = after_trunk[np.searchsorted(trunk, distinct >> np.uint64(8 * (DEPTH - TRUNK + 1)))]
         found = _rounded(np.log10(probabilities(distinct, counts, range(TRUNK, DEPTH + 1), shorter)))
         scores = np.split(found[np.searchsorted(distinct, codes)], np.cumsum(list(map(len, packed)))[:-1])
-        return pa.table({"chunk": rows["chunk"], "part": rows["part"], "scores": pa.array(map(_packed, scores), pa.binary())})
-
-    return counted.groupBy("part").applyInArrow(of_part, "chunk long, part long, scores binary")
+        seen = [_unpacked([p], np.uint32) for p in rows["seen"].to_pylist()]
+        word = _cut(np.frombuffer(b"".join(map(zstandard.decompress, rows["words"].to_pylist())), np.uint8)).dictionary_encode().indices.to_numpy()
+        total = np.bincount(word, np.concatenate(seen)).astype(np.int64)
+        n_distinct = np.zeros(len(rows), np.int64)
+        n_distinct[0] = np.count_nonzero(total)
+        totals = np.split(total[word], np.cumsum(list(map(len, seen)))[:-1])
+        return pa.table({"chunk": rows["chunk"], "part": rows["part"], "scores": pa.array(map(_packed, scores), pa.binary()),
+                         "seen": pa.array(map(_packed, totals), pa.binary()), "n_distinct": n_distinct})
+
+    return counted.groupBy("part").applyInArrow(of_part, "chunk long, part long, scores binary, seen binary, n_distinct long")
+
+
+def _line_scores(lines: Lines, table: Lookup) -> np.ndarray:
+    """The sum of the looked-up values of each line's grams."""
+    scores, firsts, done = np.zeros(len(lines.lengths)), np.cumsum(lines.lengths) - lines.lengths, 0
+    for codes in lines.grams():
+        if len(codes):
+            a = np.searchsorted(firsts, done, "right") - 1
+            b = np.searchsorted(firsts, done + len(codes))
+            scores[a:b] += np.add.reduceat(table.find(codes).astype(np.float64), np.maximum(firsts[a:b] - done, 0))
+            done += len(codes)
+    return scores
 
 
 def score_texts(documents: DataFrame, learned: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -286,17 +325,12 @@ def score_texts(documents: DataFrame, learned: Column, id_col: str = "doc_id", t
     each byte 1/256.
 
     The tree grows with the training texts and is never held in one place. Texts are dealt into chunks; the
-    distinct grams of each chunk are sent to the parts of the tree, and their probabilities come back.
+    distinct grams and words of each chunk are sent to the parts of the tree, and their probabilities and
+    counts come back.
     """
     limit_batches()
     learned = F.coalesce(learned, F.lit(False))
-    first = materialise(count_first(documents.select(F.col(text_col).alias("text"), learned.alias("learned"))), "first-counts")
-    counted = first.where("word is not null").select("word", "count")
-    total, distinct = counted.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    below = total + 0.1 * (distinct + 1)
-    common = counted.where((F.col("count") >= COMMON_SHARE * total) | (F.octet_length("word") == 0)).toArrow().to_pandas()
-    terms = dict(zip(map(bytes, common["word"]), np.log10((common["count"] + 0.1) / below).tolist(), strict=True))
-    ending = terms.pop(b"", math.log10(0.1 / below))
+    trunk = learn_trunk(count_trunk(documents.select(F.col(text_col).alias("text"), learned.alias("learned"))))
 
     size = F.coalesce(F.octet_length(text_col), F.lit(0)) + 1
     sizes = documents.agg(F.sum(F.when(learned, size)), F.sum(F.when(~learned, size))).first()
@@ -305,38 +339,39 @@ def score_texts(documents: DataFrame, learned: Column, id_col: str = "doc_id", t
     place = F.xxhash64(id_col, text_col)
     chunks = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                               F.when(learned, F.pmod(place, F.lit(own))).otherwise(-1 - F.pmod(place, F.lit(other))).alias("chunk"))
-    scores = look_up(chunk_grams(chunks, parts), *learn_trunk(first))  # one plan, in which the texts are dealt out once
+    scores = look_up(count_chunks(chunks, parts), *trunk)  # one plan, in which the texts are dealt out once
 
-    def of_chunk(rows: pa.Table, found: pa.Table) -> pa.Table:
-        lines = [one_line(t.as_py()) for t in rows["text"]]
+    def of_chunk(key: tuple[pa.Scalar, ...], rows: pa.Table, found: pa.Table) -> pa.Table:
+        texts, found = _encoded(rows["text"]), found.sort_by("part")
+        order = sorted(range(len(texts)), key=texts.__getitem__)
+        lines = Lines(texts[i] for i in order)
         codes = count_grams(lines)[0]
-        values = _unpacked(found.sort_by("part")["scores"].to_pylist(), np.float32)
-        table, score = Lookup(codes[_dealt(codes, parts)[0]], values), np.zeros(len(rows))
-        for pieces, owners in _blocks(lines):
-            lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)) - DEPTH
-            np.add.at(score, owners, np.add.reduceat(table.find(grams(pieces)).astype(np.float64), np.cumsum(lengths) - lengths))
-        del codes, values, table
-        n_tokens, known, base, rare = [], [], [], []
-        for line in lines:
-            words = line.split()
-            shares = list(map(terms.get, words))
-            rare.append([w for w, share in zip(words, shares, strict=True) if share is None])
-            n_tokens.append(len(words) + 1)
-            known.append(len(words) - len(rare[-1]) + (total > 0))
-            base.append(ending + math.fsum(filter(None, shares)))
-        return pa.table({"id": rows["id"], "n_tokens": pa.array(n_tokens, pa.int64()), "known": pa.array(known, pa.int64()),
-                         "base": pa.array(base, pa.float64()), "score": score, "rare": pa.array(rare, pa.list_(pa.binary()))})
+        score = _line_scores(lines, Lookup(codes[_dealt(codes, parts)[0]], _unpacked(found["scores"].to_pylist(), np.float32)))
+        del codes
+        words, n_words = lines.words()
+        seen = np.zeros(len(words.dictionary), np.int64)
+        seen[_dealt_words(words.dictionary, parts)[0]] = _unpacked(found["seen"].to_pylist(), np.int64)
+        seen = seen[words.indices.to_numpy()]
+        line = np.repeat(np.arange(len(rows)), n_words)
+        n_distinct = np.zeros(len(rows), np.int64)
+        n_distinct[0] = pc.sum(found["n_distinct"]).as_py()
+        return pa.table({
+            "id": rows["id"].take(pa.array(order, pa.int64())), "learned": np.full(len(rows), key[0].as_py() >= 0), "n_words": n_words.astype(np.int64),
+            "n_known": np.bincount(line[seen > 0], minlength=len(rows)),
+            "logs": np.bincount(line, np.log10(seen + 0.1), len(rows)), "score": score, "n_distinct": n_distinct})
 
     kind = chunks.schema["id"].dataType.simpleString()
     scored = materialise(chunks.groupBy("chunk").cogroup(scores.groupBy("chunk")).applyInArrow(
-        of_chunk, f"id {kind}, n_tokens long, known long, base double, score double, rare array<binary>").withColumn(
-        "row", F.monotonically_increasing_id()), "token-scores")
-    rare = scored.select("row", F.explode("rare").alias("word")).join(counted, "word", "left").groupBy("row").agg(
-        F.count("count").alias("more_known"), F.sum(F.log10((F.coalesce("count", F.lit(0)) + 0.1) / F.lit(below))).alias("more"))
-    return scored.join(rare, "row", "left").select(
-        F.col("id").alias(id_col), "n_tokens", (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+        of_chunk, f"id {kind}, learned boolean, n_words long, n_known long, logs double, score double, n_distinct long"), "token-scores")
+    ends, words, distinct = (n or 0 for n in scored.agg(
+        F.count_if("learned"), F.sum(F.when(F.col("learned"), F.col("n_words"))), F.sum("n_distinct")).first())
+    total, known_end = ends + words, int(ends > 0)  # an end is a token like any word
+    below = math.log10(total + 0.1 * (distinct + known_end + 1))
+    n_tokens = F.col("n_words") + 1
+    return scored.select(
+        F.col("id").alias(id_col), n_tokens.alias("n_tokens"), (F.col("n_known") + known_end).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more", F.lit(0.0))).alias("base_score"), "score")
+        (F.col("logs") + math.log10(ends + 0.1) - n_tokens * below).alias("base_score"), "score")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,6 +130,21 @@ def test_grams_are_counted_alike_in_one_sort_and_in_many(monkeypatch):
             assert list(zip(codes.tolist(), counts.tolist(), strict=True)) == sorted(plain.items())
 
 
+def test_lines_give_words_and_grams_in_blocks(monkeypatch):
+    texts = [b"", b" \n ", b"  a tablet\ta  day\r\n", "\vein Stück".encode(), b"day\x1ca", b"\n\na"]
+    plain = [text.split() for text in texts]
+    for block in (1 << 20, 5):
+        monkeypatch.setattr(suffix_tree, "BLOCK", block)
+        lines = suffix_tree.Lines(texts)
+        words, n_words = lines.words()
+        assert lines.data.tobytes() == b"".join(b"\n" * 7 + b" ".join(own) + b"\n" for own in plain)
+        assert [w.as_py() for w in words] == [word + b" " for own in plain for word in own]
+        assert n_words.tolist() == [len(own) for own in plain]
+        codes, _ = suffix_tree.count_grams(lines)
+        ones = suffix_tree.Lookup(codes, codes * 0 + 1)
+        assert suffix_tree._line_scores(lines, ones).tolist() == [len(b" ".join(own)) + 1 for own in plain]
+
+
 def test_suffix_tree_equals_plain_version(spark, monkeypatch):
     monkeypatch.setattr(suffix_tree, "CHUNK", 20_000)
     documents = rows(spark, os.path.join(data_root(), "sf0.001"), "documents", "doc_id", "text")[:60]
